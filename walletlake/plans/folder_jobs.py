@@ -493,3 +493,10 @@ LEFT JOIN alerted al ON al.day = f.day
 LEFT JOIN audited au ON au.day = f.day
 LEFT JOIN daily_transaction_summary d ON d.summary_date = f.day
 """
+
+
+def require_columns_job(spark: SparkSession, folder: str) -> DataFrame:
+    """(file_name, missing_column) for every landed file lacking a required column."""
+    from ..sources.landed import missing_columns
+
+    return missing_columns(Folder(spark, folder).drops())

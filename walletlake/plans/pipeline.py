@@ -17,7 +17,7 @@ stopped halfway and otherwise changes nothing.
 from __future__ import annotations
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field
 from datetime import datetime, timedelta
 
@@ -171,13 +171,19 @@ def run_batches(
     slices: DataFrame,
     stored_history_days: int | None = None,
     with_report: bool = True,
+    after_step: Callable[[str], None] | None = None,
 ) -> RunOutcome:
     """Apply the batches in ``slices`` (raw rows tagged ``_batch``, ``_as_of``) to ``store``.
 
     With ``stored_history_days`` a row's gap to its sender's previous
     transaction also considers fact rows stored before its batch, back to
-    that many days before the batch's run time.
+    that many days before the batch's run time. ``after_step(name)`` is
+    called after each table write ("audit", "facts", "daily", "alerts").
     """
+    def done(step: str) -> None:
+        if after_step is not None:
+            after_step(step)
+
     store.create_tables()
     batches = sorted(r[0] for r in slices.select(BATCH).distinct().collect())
     outcome = RunOutcome(batches)
@@ -188,6 +194,7 @@ def run_batches(
         outcome.report = validate(slices.drop(*BATCH_KEYS))
     # 1. Audit trail of the raw slices.
     store.write_batches("audit", _materialize(audit_rows(store, slices, first)))
+    done("audit")
     # 2. Transform, batch by batch in one plan.
     transformed = transform_rows(slices, batch_cols=BATCH_KEYS, keep=["ingest_seq", "prev_transaction_time"])
     transformed = _materialize(transformed)
@@ -195,11 +202,14 @@ def run_batches(
         transformed = _materialize(with_stored_history_gaps(store, transformed, first, stored_history_days))
     # 3. New facts with keys.
     store.write_batches("facts", new_fact_rows(store, transformed, first))
+    done("facts")
     # 4. Summaries of every touched day, over all facts now stored.
     dates = transformed.select("date_part_date").filter(F.col("date_part_date").isNotNull()).distinct()
     store.write_daily(daily_summary(store.read("facts"), dates))
+    done("daily")
     # 5. Alerts for qualifying facts that have none.
     store.write_batches("alerts", new_alert_rows(store, first))
+    done("alerts")
     outcome.summary = run_summary(transformed)
     return outcome
 

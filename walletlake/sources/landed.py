@@ -36,11 +36,15 @@ class MissingColumnsError(ValueError):
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """Text lines of the files under ``path`` as (file_name, line_no, line).
 
-    Line numbers restore file order from each split's start offset and the
-    row order inside the split, numbered with a distributed position.
+    A file's name is its own name or, when files are kept in per-name
+    folders (``file_name=<name>/``), that folder's name. Line numbers
+    restore file order from each split's start offset and the row order
+    inside the split, numbered with a distributed position.
     """
-    raw = spark.read.text(path).select(
-        F.col("_metadata.file_name").alias("file_name"),
+    text = spark.read.text(path)
+    name = F.col("file_name") if "file_name" in text.columns else F.col("_metadata.file_name")
+    raw = text.select(
+        name.alias("file_name"),
         F.col("_metadata.file_path").alias("_path"),
         F.col("_metadata.file_block_start").alias("_block"),
         F.monotonically_increasing_id().alias("_row"),
