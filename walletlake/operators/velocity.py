@@ -80,3 +80,45 @@ def sender_timeline(df: DataFrame, sender_col: str = "sender_phone", ts_col: str
     """Number rows 1..n by sender (NULL last), then time (NULL last), then sequence."""
     order = [F.col(sender_col).asc_nulls_last(), F.col(ts_col).asc_nulls_last(), F.col(seq_col).asc()]
     return with_global_position(df.select(seq_col, sender_col, ts_col), order, name="timeline_pos")
+
+
+def latest_earlier_of_lower_rank(candidates: DataFrame, queries: DataFrame, levels: int, chunk_unit: str = "hour") -> DataFrame:
+    """For each query, the latest candidate time not after it among candidates
+    of the same sender with a lower rank.
+
+    ``candidates``: (sender_phone, transaction_date, _rank);
+    ``queries``: (_qid, sender_phone, transaction_date, _rank), ranks in
+    [0, 2**levels). Returns (_qid, _latest).
+
+    The rank range [0, r) splits into at most ``levels`` aligned blocks of
+    sizes 2**l, one per set bit l of r. A candidate joins, at every level, the
+    one block holding its rank; a query joins, at each level where its rank
+    has a set bit, the block just below it. One window per (sender, level,
+    block) then gives the running maximum, cut into time chunks with a carry
+    from the earlier chunks so a very active sender is spread over many
+    tasks. Rows grow by the factor ``levels`` (the log of the rank count), not
+    by the number of ranks, and no candidate is paired with a query.
+    """
+    lvl = F.explode(F.sequence(F.lit(0), F.lit(levels - 1))).alias("_lvl")
+    cand = candidates.select("sender_phone", "transaction_date", "_rank", lvl).select(
+        "sender_phone", "transaction_date", "_lvl",
+        F.expr("shiftright(_rank, _lvl)").alias("_blk"),
+        F.lit(None).cast("long").alias("_qid"), F.lit(0).alias("_kind"),
+    )
+    qry = queries.select("_qid", "sender_phone", "transaction_date", "_rank", lvl).filter(
+        (F.expr("shiftright(_rank, _lvl)") % 2) == 1
+    ).select(
+        "sender_phone", "transaction_date", "_lvl",
+        (F.expr("shiftright(_rank, _lvl)") - 1).alias("_blk"),
+        F.col("_qid").cast("long"), F.lit(1).alias("_kind"),
+    )
+    keys = ["sender_phone", "_lvl", "_blk"]
+    rows = cand.unionByName(qry).withColumn("_chunk", F.date_trunc(chunk_unit, "transaction_date"))
+    cand_time = F.when(F.col("_kind") == 0, F.col("transaction_date"))
+    running = Window.partitionBy(*keys, "_chunk").orderBy("transaction_date", "_kind").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    rows = rows.withColumn("_run", F.max(cand_time).over(running))
+    chunks = rows.groupBy(*keys, "_chunk").agg(F.max(cand_time).alias("_chunk_max"))
+    earlier = Window.partitionBy(*keys).orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
+    carry = chunks.select(*keys, "_chunk", F.max("_chunk_max").over(earlier).alias("_carry"))
+    answered = rows.filter(F.col("_kind") == 1).join(carry, [*keys, "_chunk"], "left")
+    return answered.groupBy("_qid").agg(F.max(F.greatest("_run", "_carry")).alias("_latest"))

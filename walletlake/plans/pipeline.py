@@ -31,7 +31,7 @@ from ..operators.features import enrich
 from ..operators.ordering import with_global_position
 from ..operators.quality import validate
 from ..operators.summaries import alert_condition, daily_summary, run_summary
-from ..operators.velocity import minutes_between, velocity_flag
+from ..operators.velocity import latest_earlier_of_lower_rank, minutes_between, velocity_flag
 from ..session import checkpoint_root
 from ..sources.store import BATCH_COL, TableStore, batch_label
 
@@ -246,12 +246,13 @@ def with_stored_history_gaps(store: TableStore, transformed: DataFrame, first_ba
     For a row of batch b, candidates are the batch's own rows before it and
     the facts stored before b: rows of earlier runs and the new rows of
     earlier batches of this run, no older than ``days`` before b's run time.
-    On equal times stored rows come first, so they only matter through
-    their time. The stored candidate is found with running maxima over a
-    time-ordered union, one per batch of the run, cut into (sender, hour)
-    chunks like the in-batch gap.
+    On equal times stored rows come first, so they only matter through their
+    time. Stored rows get rank 0 and this run's batches ranks 1..k; a row of
+    a batch of rank r looks for the latest candidate of rank below r (see
+    ``latest_earlier_of_lower_rank``).
     """
     batches = sorted(r[0] for r in transformed.select(BATCH).distinct().collect())
+    rank_of = F.create_map(*[x for i, b in enumerate(batches) for x in (F.lit(b), F.lit(i + 1))])
     min_as_of = transformed.agg(F.min(AS_OF)).first()[0]
     lower = min_as_of - timedelta(days=days)
     senders = transformed.select("sender_phone").filter(F.col("sender_phone").isNotNull()).distinct()
@@ -259,46 +260,22 @@ def with_stored_history_gaps(store: TableStore, transformed: DataFrame, first_ba
         store.read("facts", before_batch=first_batch)
         .filter(F.col("transaction_date") >= ntz_literal(lower))
         .join(senders, "sender_phone", "left_semi")
-        .select("sender_phone", "transaction_date", F.lit(None).cast("string").alias("_src"))
+        .select("sender_phone", "transaction_date", F.lit(0).alias("_rank"))
     )
-    # New facts of this run, each a candidate for later batches only.
     inserted = _null_safe_anti(_first_batch_rows(transformed), store.read("facts", before_batch=first_batch))
-    inserted = inserted.select("sender_phone", "transaction_date", F.col(BATCH).alias("_src"))
-    queries = transformed.select(
-        "sender_phone", "transaction_date", F.lit("~query").alias("_src"), "ingest_seq", BATCH
+    inserted = inserted.select("sender_phone", "transaction_date", rank_of[F.col(BATCH)].alias("_rank"))
+    candidates = prior.unionByName(inserted).filter(F.col("transaction_date").isNotNull())
+    queries = transformed.filter(F.col("sender_phone").isNotNull() & F.col("transaction_date").isNotNull()).select(
+        F.col("ingest_seq").alias("_qid"), "sender_phone", "transaction_date", rank_of[F.col(BATCH)].alias("_rank")
     )
-    cand = prior.unionByName(inserted).withColumn("ingest_seq", F.lit(None).cast("long")).withColumn(BATCH, F.lit(None).cast("string"))
-    events = cand.unionByName(queries).filter(F.col("sender_phone").isNotNull() & F.col("transaction_date").isNotNull())
-    # Per source column: latest candidate time at or before each event; the
-    # prior facts are column "base". Queries sort after candidates of equal time.
-    sources = ["base", *batches]
-    def src_time(src):
-        is_src = F.col("_src").isNull() if src == "base" else (F.col("_src") == F.lit(src))
-        return F.when(is_src, F.col("transaction_date"))
-    events = events.withColumn("_chunk", F.date_trunc("hour", "transaction_date"))
-    order = [F.col("transaction_date").asc(), F.col("_src").asc()]
-    in_chunk = Window.partitionBy("sender_phone", "_chunk").orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    for i, src in enumerate(sources):
-        events = events.withColumn(f"_m{i}", F.max(src_time(src)).over(in_chunk))
-    chunk_max = events.groupBy("sender_phone", "_chunk").agg(*[F.max(src_time(src)).alias(f"_c{i}") for i, src in enumerate(sources)])
-    before = Window.partitionBy("sender_phone").orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
-    carry = chunk_max.select(
-        "sender_phone", "_chunk", *[F.max(f"_c{i}").over(before).alias(f"_p{i}") for i in range(len(sources))]
-    )
-    events = events.filter(F.col("_src") == "~query").join(carry, ["sender_phone", "_chunk"], "left")
-    valid = []
-    for i, src in enumerate(sources):
-        latest = F.greatest(F.col(f"_m{i}"), F.col(f"_p{i}"))
-        valid.append(latest if src == "base" else F.when(F.lit(src) < F.col(BATCH), latest))
-    stored_prev = events.select("ingest_seq", F.greatest(*valid).alias("_stored_prev"))
-    # In-batch previous row, as the transform computed it.
-    out = transformed.join(stored_prev, "ingest_seq", "left")
+    stored_prev = latest_earlier_of_lower_rank(candidates, queries, levels=(len(batches) + 1).bit_length())
+    out = transformed.join(stored_prev.withColumnRenamed("_qid", "ingest_seq"), "ingest_seq", "left")
     horizon = F.col(AS_OF) - F.make_dt_interval(F.lit(days))
-    stored_ok = F.when(F.col("_stored_prev") >= horizon, F.col("_stored_prev"))
+    stored_ok = F.when(F.col("_latest") >= horizon, F.col("_latest"))
     prev = F.when(F.col("sender_phone").isNull(), F.lit(None).cast("timestamp_ntz")).otherwise(
         F.greatest(F.col("prev_transaction_time"), stored_ok)
     )
     out = out.withColumn("prev_transaction_time", prev)
     out = out.withColumn("time_since_prev_transaction", minutes_between("prev_transaction_time", "transaction_date"))
     out = out.withColumn("is_suspicious_velocity", velocity_flag("time_since_prev_transaction"))
-    return out.drop("_stored_prev")
+    return out.drop("_latest")

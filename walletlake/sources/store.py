@@ -17,7 +17,6 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.errors import AnalysisException
 
 from .. import schemas
 
@@ -64,19 +63,14 @@ class TableStore:
             return T.StructType(schema.fields + [T.StructField(BATCH_COL, T.StringType())])
         return schema
 
-    def exists(self, name: str) -> bool:
-        try:
-            self.spark.read.schema(self._storage_schema(name)).parquet(self.path(name))
-            return True
-        except AnalysisException:
-            return False
-
     def create_tables(self) -> None:
-        """Create each of the four tables that is missing, empty."""
+        """Create each of the four tables that is missing, empty.
+
+        An empty write in dynamic partition overwrite mode replaces no
+        partition, so an existing table is left exactly as it is.
+        """
         for name in TABLE_SCHEMAS:
-            if not self.exists(name):
-                empty = self.spark.createDataFrame([], self._storage_schema(name))
-                self._write(name, empty)
+            self._write(name, self.spark.createDataFrame([], self._storage_schema(name)))
 
     def _write(self, name: str, df: DataFrame) -> None:
         part = BATCH_COL if name in BATCHED_TABLES else "summary_date"
