@@ -82,14 +82,16 @@ class Folder:
 # ---- scalar functions over the feed -------------------------------------
 
 def parse_timestamp_job(spark: SparkSession, folder: str) -> DataFrame:
-    """Parse the transaction_date field of every landed line; bad text fails the job."""
-    from ..sources.landed import landed_fields
-
-    fields = landed_fields(Folder(spark, folder).drops(), ["transaction_date"])
-    return fields.select(
-        "file_name", "line_no", F.col("transaction_date").alias("raw_text"),
-        C.parse_timestamp("transaction_date").alias("parsed"),
-    )
+    """Parse the transaction_date field of every landed line, as written, in
+    every file whose header names it; bad text fails the job."""
+    from ..sources.landed import headers, landed_fields
+
+    drops = Folder(spark, folder).drops()
+    with_dates = headers(drops).filter(F.array_contains("names", "transaction_date")).select("file_name")
+    lines = drops.join(with_dates, "file_name", "left_semi")
+    fields = landed_fields(lines, ["transaction_date"], missing_tokens=())
+    raw = F.coalesce(F.col("transaction_date"), F.lit(""))
+    return fields.select("file_name", "line_no", raw.alias("raw_text"), C.parse_timestamp(raw).alias("parsed"))
 
 
 def calendar_parts_job(spark: SparkSession, folder: str) -> DataFrame:
