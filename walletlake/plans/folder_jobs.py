@@ -74,9 +74,11 @@ class Folder:
         return self._read("drops", schemas.DROPS_SCHEMA)
 
     def new_store(self, name: str, tables: tuple = ("facts", "audit", "daily", "alerts")) -> TableStore:
-        """A fresh store below the checkpoint folder, started from this folder's tables."""
-        store = TableStore(self.spark, scratch_path(self.spark, name))
-        return store.bootstrap(**{t: getattr(self, t)() for t in tables})
+        """A fresh store below the checkpoint folder, layered over this folder's
+        tables, which it reads in place and never changes."""
+        store = TableStore(self.spark, scratch_path(self.spark, name), base={t: getattr(self, t)() for t in tables})
+        store.create_tables()
+        return store
 
 
 # ---- scalar functions over the feed -------------------------------------

@@ -4,9 +4,13 @@ Facts, audit rows and alerts are partitioned by ``load_batch``, the label of
 the run that wrote them. A run overwrites only its own partitions (dynamic
 partition overwrite), so rerunning or replaying a run rewrites the same
 partitions with the same rows instead of appending twice, and a run stopped
-halfway is repaired by running it again. Rows a store starts from sit in the
-base batch, which sorts before every run. The daily summary table is
+halfway is repaired by running it again. The daily summary table is
 partitioned by ``summary_date``, so an upsert replaces exactly the touched days.
+
+A store can start from existing tables without copying them: their rows are
+read in place as the base batch, which sorts before every run, and the
+store's own partitions are layered on top. A stored summary of the base is
+hidden once the store holds its own row for that date.
 """
 
 from __future__ import annotations
@@ -50,9 +54,10 @@ def batch_label_column(as_of_col) -> F.Column:
 class TableStore:
     """Reads and writes the stored tables under ``root``."""
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, base: dict[str, DataFrame] | None = None):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.base = {name: schemas.conform(df, TABLE_SCHEMAS[name]) for name, df in (base or {}).items()}
 
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
@@ -84,13 +89,18 @@ class TableStore:
 
     def read(self, name: str, before_batch: str | None = None, with_batch: bool = False) -> DataFrame:
         """The table, optionally only the rows of batches before ``before_batch``."""
-        df = self.spark.read.schema(self._storage_schema(name)).parquet(self.path(name))
-        if name in BATCHED_TABLES:
-            if before_batch is not None:
-                df = df.filter(F.col(BATCH_COL) < F.lit(before_batch))
-            if not with_batch:
-                df = df.drop(BATCH_COL)
-        return df.select(*(TABLE_SCHEMAS[name].fieldNames() + ([BATCH_COL] if with_batch and name in BATCHED_TABLES else [])))
+        own = self.spark.read.schema(self._storage_schema(name)).parquet(self.path(name))
+        if name == "daily":
+            if "daily" in self.base:
+                hidden = own.select("summary_date")
+                own = own.unionByName(self.base["daily"].join(hidden, "summary_date", "left_anti"))
+            return own.select(*TABLE_SCHEMAS[name].fieldNames())
+        if name in self.base:
+            own = own.unionByName(self.base[name].withColumn(BATCH_COL, F.lit(BASE_BATCH)))
+        if before_batch is not None:
+            own = own.filter(F.col(BATCH_COL) < F.lit(before_batch))
+        cols = TABLE_SCHEMAS[name].fieldNames() + ([BATCH_COL] if with_batch else [])
+        return own.select(*cols)
 
     def write_batches(self, name: str, df: DataFrame) -> None:
         """Write rows tagged with ``load_batch``, replacing those batches' partitions."""
@@ -101,7 +111,7 @@ class TableStore:
         self._write("daily", schemas.conform(summaries, schemas.DAILY_SUMMARY_SCHEMA))
 
     def bootstrap(self, facts: DataFrame | None = None, audit: DataFrame | None = None, daily: DataFrame | None = None, alerts: DataFrame | None = None) -> "TableStore":
-        """Start the store from existing tables; their rows form the base batch."""
+        """Copy existing tables into the store as its base batch."""
         for name, df in (("facts", facts), ("audit", audit), ("alerts", alerts)):
             if df is not None:
                 self.write_batches(name, df.withColumn(BATCH_COL, F.lit(BASE_BATCH)))
