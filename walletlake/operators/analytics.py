@@ -1,6 +1,6 @@
 """Dashboard datasets over stored facts: the analytics view and its aggregates.
 
-Every dataset is an aggregate over the view; no fact row reaches the driver.
+Every dataset is an aggregate over the view; no fact row reaches Spark's driver.
 """
 
 from __future__ import annotations

@@ -7,7 +7,7 @@ A folder holds the six tables of the product as Parquet files named
 files, one row per text line). Every job takes ``(spark, folder)`` and
 returns a DataFrame; run parameters are keywords.
 
-The default parameters are the reference clock of the store the folder
+The default parameters are the run clock of the store the folder
 holds: its feed runs up to ``AS_OF``, its hourly loads stopped on the night
 after ``REPORT_DAY``, and the freshness check runs half an hour after the
 last load. Pass other values for another store.
