@@ -38,12 +38,14 @@ def analytics_view(facts: DataFrame, daily: DataFrame, as_of: datetime, days: in
     recent = facts.select(*schemas.FACT_COLUMNS).filter(
         F.col("transaction_date") >= C.ntz_literal(view_start(as_of, days))
     )
+    # One row per date (the table's key); stating it lets the optimizer drop
+    # the join from datasets that use no daily column.
     totals = daily.select(
         F.col("summary_date").alias("_summary_date"),
         F.col("total_transactions").alias("daily_total"),
         F.col("total_amount").alias("daily_amount"),
         F.col("fraud_attempts").alias("daily_fraud_attempts"),
-    )
+    ).dropDuplicates(["_summary_date"])
     joined = recent.join(
         broadcast_if_small(totals, DAILY_BROADCAST_ROWS),
         recent["date_part_date"] == totals["_summary_date"],

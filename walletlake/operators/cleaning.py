@@ -18,7 +18,6 @@ from pyspark.sql import types as T
 from .. import rules, schemas
 from ..functions.columns import clip_risk, ntz_literal
 from ..session import checkpoint_root
-from .ordering import broadcast_if_small
 
 
 def dedup_keep_first(df: DataFrame, id_col: str = "transaction_id", seq_col: str = "ingest_seq", batch_cols: Sequence[str] = ()) -> DataFrame:
@@ -33,18 +32,22 @@ def dedup_keep_first(df: DataFrame, id_col: str = "transaction_id", seq_col: str
 
 
 def _fill_by_group(df: DataFrame, fills: DataFrame, cols: Sequence[str], batch_cols: Sequence[str]) -> DataFrame:
-    """Replace NULLs in ``cols`` by the per-group values of ``fills``."""
+    """Replace NULLs in ``cols`` by the per-group values of ``fills``.
+
+    The fill table has one row per batch, a bound the caller sets, so it is
+    collected once: without batches its values become literals, otherwise it
+    is broadcast back as a small table instead of being recomputed.
+    """
+    rows = fills.collect()
     if not batch_cols:
-        row = fills.first()
-        values = {c: (row[f"_fill_{c}"] if row is not None else None) for c in cols}
+        values = {c: (rows[0][f"_fill_{c}"] if rows else None) for c in cols}
         out = df
         for c in cols:
             if values[c] is not None:
-                dtype = df.schema[c].dataType
-                out = out.withColumn(c, F.coalesce(F.col(c), F.lit(values[c]).cast(dtype)))
+                out = out.withColumn(c, F.coalesce(F.col(c), F.lit(values[c]).cast(df.schema[c].dataType)))
         return out
-    # One row per batch: bounded by the number of batches in a run, checked.
-    joined = df.join(broadcast_if_small(fills), list(batch_cols), "left")
+    small = df.sparkSession.createDataFrame(rows, fills.schema)
+    joined = df.join(F.broadcast(small), list(batch_cols), "left")
     for c in cols:
         joined = joined.withColumn(c, F.coalesce(F.col(c), F.col(f"_fill_{c}").cast(df.schema[c].dataType)))
     return joined.drop(*[f"_fill_{c}" for c in cols])
@@ -59,7 +62,7 @@ def _from_cents(cents: Column, dtype: T.DataType) -> Column:
     return (F.round(cents, 0).cast("decimal(38,0)") / F.lit(100)).cast(dtype)
 
 
-def median_fills(df: DataFrame, cols: Sequence[str] = schemas.MEDIAN_FILLED_COLUMNS, batch_cols: Sequence[str] = (), exact: bool = True, accuracy: int = 10000) -> DataFrame:
+def median_fills(df: DataFrame, cols: Sequence[str] = schemas.MEDIAN_FILLED_COLUMNS, batch_cols: Sequence[str] = (), exact: bool = True, accuracy: int = 10000, extra: Sequence[Column] = ()) -> DataFrame:
     """Per group, the median of each column as ``_fill_<col>``.
 
     The exact median interpolates between the two middle values of an even
@@ -73,7 +76,7 @@ def median_fills(df: DataFrame, cols: Sequence[str] = schemas.MEDIAN_FILLED_COLU
         else:
             med = F.percentile_approx(_cents(c), 0.5, accuracy).cast("double")
         aggs.append(_from_cents(med, df.schema[c].dataType).alias(f"_fill_{c}"))
-    return df.groupBy(*batch_cols).agg(*aggs)
+    return df.groupBy(*batch_cols).agg(*aggs, *extra)
 
 
 def impute_median(df: DataFrame, cols: Sequence[str] = schemas.MEDIAN_FILLED_COLUMNS, batch_cols: Sequence[str] = (), exact: bool = True) -> DataFrame:
@@ -184,9 +187,17 @@ def clean(df: DataFrame, batch_cols: Sequence[str] = (), exact_median: bool = Tr
     if materialize:
         checkpoint_root(kept.sparkSession)
         kept = kept.checkpoint(eager=True)
-    filled = impute_median(kept, batch_cols=batch_cols, exact=exact_median)
+    # One pass gives the median fills and tells which text columns hold NULLs.
+    text_cols = [c for c in schemas.MODE_FILLED_COLUMNS if c not in set(mode_exclude)]
+    medians = median_fills(kept, batch_cols=batch_cols, exact=exact_median, extra=[
+        F.count_if(F.col(c).isNull()).alias(f"_nulls_{c}") for c in text_cols])
+    median_rows = medians.collect()
+    with_nulls = [c for c in text_cols if any(r[f"_nulls_{c}"] for r in median_rows)]
+    fills = kept.sparkSession.createDataFrame(median_rows, medians.schema).drop(*[f"_nulls_{c}" for c in text_cols])
+    filled = _fill_by_group(kept, fills, schemas.MEDIAN_FILLED_COLUMNS, batch_cols)
     filled = impute_risk_zero(filled)
-    filled = impute_mode(filled, batch_cols=batch_cols, exclude=mode_exclude)
+    if with_nulls:
+        filled = _fill_by_group(filled, mode_fills(kept, with_nulls, batch_cols), with_nulls, batch_cols)
     out = drop_negative_amounts(filled).withColumn("fraud_risk_score", clip_risk("fraud_risk_score"))
     if report:
         out = out.observe(rows_out, F.count(F.lit(1)).alias("rows"))
