@@ -19,6 +19,7 @@ from __future__ import annotations
 import logging
 from collections.abc import Callable
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -36,9 +37,17 @@ def process_arrivals(
     stored_history_days: int | None = None,
     after_step: Callable[[str], None] | None = None,
 ) -> None:
-    """Apply one micro-batch of arrived rows to the store, hour by hour."""
-    slices = hourly_batches(arrivals.select(*schemas.FEED_COLUMNS), days)
-    run_batches(store, slices, stored_history_days=stored_history_days, with_report=False, after_step=after_step)
+    """Apply one micro-batch of arrived rows to the store, hour by hour.
+
+    The micro-batch is read several times (batch list, audit, transform), so
+    it is persisted for the duration of the run; a lost block is recomputed
+    from the arrived files.
+    """
+    slices = hourly_batches(arrivals.select(*schemas.FEED_COLUMNS), days).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        run_batches(store, slices, stored_history_days=stored_history_days, with_report=False, after_step=after_step)
+    finally:
+        slices.unpersist()
 
 
 def run_ingest_stream(
