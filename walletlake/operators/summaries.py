@@ -34,15 +34,17 @@ def daily_measures(status_col: str = "status", score_col: str = "fraud_risk_scor
     ]
 
 
-def daily_summary(facts: DataFrame, dates: DataFrame | None = None) -> DataFrame:
+def daily_summary(facts: DataFrame, dates=None) -> DataFrame:
     """One summary row per non-NULL transaction date.
 
-    With ``dates`` (a frame with a ``date_part_date`` column), only those
-    dates are summarised; the restriction is a semi join applied before the
-    aggregate, so the scan and the shuffle see only the touched days.
+    With ``dates``, only those dates are summarised: a list of dates becomes
+    an IN filter pushed to the scan, a frame with a ``date_part_date`` column
+    a semi join; either way the aggregate sees only the touched days.
     """
     rows = facts.filter(F.col("date_part_date").isNotNull())
-    if dates is not None:
+    if isinstance(dates, list):
+        rows = rows.filter(F.col("date_part_date").isin(dates))
+    elif dates is not None:
         rows = rows.join(dates.select("date_part_date").distinct(), "date_part_date", "left_semi")
     out = rows.groupBy(F.col("date_part_date").alias("summary_date")).agg(*daily_measures())
     return schemas.conform(out, schemas.DAILY_SUMMARY_SCHEMA)

@@ -28,7 +28,9 @@ def backfill_date(store: TableStore, feed: DataFrame, day: date, as_of: datetime
     label = f"{batch_label(as_of)}-backfill-{day:%Y%m%d}"
     slices = day_rows.withColumn(P.BATCH, F.lit(label)).withColumn(P.AS_OF, ntz_literal(as_of))
     transformed = P._materialize(P.transform_rows(slices, batch_cols=P.BATCH_KEYS, keep=["ingest_seq"]))
-    store.write_batches("facts", P.new_fact_rows(store, transformed, label))
+    top = store.top_ids(label)
+    store.write_batches("facts", P.new_fact_rows(store, transformed, label, top[0]))
     facts = store.read("facts").filter(F.col("date_part_date") == date_literal(day))
     store.write_daily(daily_summary(facts))
+    store.log_run(label, [label], top)
     return True

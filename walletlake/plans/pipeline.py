@@ -102,7 +102,7 @@ def audit_rows(store: TableStore, slices: DataFrame, first_batch: str) -> DataFr
     return fresh.select(*schemas.TRANSACTION_COLUMNS, F.col(AS_OF).alias("load_timestamp"), F.col(BATCH).alias(BATCH_COL))
 
 
-def new_fact_rows(store: TableStore, transformed: DataFrame, first_batch: str) -> DataFrame:
+def new_fact_rows(store: TableStore, transformed: DataFrame, first_batch: str, top_key: int | None = None) -> DataFrame:
     """Transformed rows whose id is stored neither before this run nor by an
     earlier batch of it, with surrogate keys above the stored maximum.
 
@@ -110,23 +110,28 @@ def new_fact_rows(store: TableStore, transformed: DataFrame, first_batch: str) -
     distributed (see ``with_global_position``).
     """
     prior = store.read("facts", before_batch=first_batch)
-    top = prior.agg(F.max("transaction_key")).first()[0] or 0
+    top = store.top_ids(first_batch)[0] if top_key is None else top_key
     fresh = _null_safe_anti(_first_batch_rows(transformed), prior)
     order = [F.col(BATCH).asc(), F.col("transaction_date").asc_nulls_last(), F.col("transaction_id").asc_nulls_last()]
     keyed = with_global_position(fresh, order, name="transaction_key", start=top + 1)
     return keyed.withColumn("load_timestamp", F.col(AS_OF)).withColumn(BATCH_COL, F.col(BATCH))
 
 
-def new_alert_rows(store: TableStore, first_batch: str) -> DataFrame:
+def new_alert_rows(store: TableStore, first_batch: str, top_alert: int | None = None, scope: list[str] | None = None) -> DataFrame:
     """One open alert per qualifying transaction id that has none.
 
     Runs over the fact table after this run's fact append. An alert is
     tagged with the batch in which its transaction first qualified: this run's
     first batch for facts stored earlier, the loading batch for new facts.
+    With ``scope`` only those fact batches are read (partition pruning): a
+    batch an earlier alert step checked holds no qualifying id without an
+    alert, since alerts are never removed.
     """
     facts = store.read("facts", with_batch=True)
+    if scope is not None:
+        facts = facts.filter(F.col(BATCH_COL).isin(scope))
     prior = store.read("alerts", before_batch=first_batch)
-    top = prior.agg(F.max("alert_id")).first()[0] or 0
+    top = store.top_ids(first_batch)[1] if top_alert is None else top_alert
     qualifying = facts.filter(alert_condition() & F.col("transaction_id").isNotNull())
     per_id = qualifying.groupBy("transaction_id").agg(
         F.min_by(
@@ -200,20 +205,35 @@ def run_batches(
     transformed = _materialize(transformed)
     if stored_history_days is not None:
         transformed = _materialize(with_stored_history_gaps(store, transformed, first, stored_history_days))
-    # 3. New facts with keys.
-    store.write_batches("facts", new_fact_rows(store, transformed, first))
+    # 3. New facts with keys above the logged maximum.
+    top_key, top_alert = store.top_ids(first)
+    store.write_batches("facts", new_fact_rows(store, transformed, first, top_key))
     done("facts")
     # 4. Summaries of every touched day, over all facts now stored.
-    dates = transformed.select("date_part_date").filter(F.col("date_part_date").isNotNull()).distinct()
-    store.write_daily(daily_summary(store.read("facts"), dates))
+    store.write_daily(daily_summary(store.read("facts"), touched_days(transformed)))
     done("daily")
-    # 5. Alerts for qualifying facts that have none.
-    store.write_batches("alerts", new_alert_rows(store, first))
+    # 5. Alerts for qualifying facts that have none, in fact batches not yet checked.
+    scope = [b for b in store.fact_batches() if b not in store.checked_fact_batches(first)]
+    store.write_batches("alerts", new_alert_rows(store, first, top_alert, scope))
+    store.mark_checked(scope, first)
     done("alerts")
+    store.log_run(batches[-1], batches, (top_key, top_alert))
     outcome.summary = run_summary(transformed)
     return outcome
 
 
+# Touched days are passed to the fact scan as a literal list up to this many,
+# where Parquet statistics can skip row groups; beyond it, as a semi join.
+MAX_LITERAL_DAYS = 1000
+
+
+def touched_days(transformed: DataFrame) -> DataFrame | list:
+    """The distinct non-NULL dates of a transformed batch, as a list when short."""
+    dates = transformed.select("date_part_date").filter(F.col("date_part_date").isNotNull()).distinct()
+    few = dates.limit(MAX_LITERAL_DAYS + 1).collect()
+    return [r[0] for r in few] if len(few) <= MAX_LITERAL_DAYS else dates
+
+
 def recent_slice(feed: DataFrame, as_of: datetime, days: int = rules.RECENT_DAYS) -> DataFrame:
     """The feed rows a run at ``as_of`` processes, tagged as one batch."""
     return filter_recent(feed, as_of, days).withColumn(BATCH, F.lit(batch_label(as_of))).withColumn(AS_OF, ntz_literal(as_of))

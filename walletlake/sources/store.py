@@ -35,6 +35,20 @@ TABLE_SCHEMAS = {
 }
 BATCHED_TABLES = ("facts", "audit", "alerts")
 
+# Bookkeeping kept beside the tables. ``runs``: after each run, the largest
+# fact key and alert id stored so far, so the next run needs no scan of the
+# fact table. ``alert_scope``: which fact batches an alert step has checked,
+# so later runs look only at fact batches nobody has checked yet.
+RUNS_SCHEMA = T.StructType([
+    T.StructField("max_transaction_key", T.LongType()),
+    T.StructField("max_alert_id", T.LongType()),
+    T.StructField(BATCH_COL, T.StringType()),
+])
+ALERT_SCOPE_SCHEMA = T.StructType([
+    T.StructField("fact_batch", T.StringType()),
+    T.StructField("checked_by", T.StringType()),
+])
+
 # Names the store accepts for a table: letters, digits and underscore.
 SAFE_TABLE_NAME = re.compile(r"^[A-Za-z0-9_]+$")
 
@@ -76,6 +90,8 @@ class TableStore:
         """
         for name in TABLE_SCHEMAS:
             self._write(name, self.spark.createDataFrame([], self._storage_schema(name)))
+        self._write_book("runs", self.spark.createDataFrame([], RUNS_SCHEMA), BATCH_COL)
+        self._write_book("alert_scope", self.spark.createDataFrame([], ALERT_SCOPE_SCHEMA), "checked_by")
 
     def _write(self, name: str, df: DataFrame) -> None:
         part = BATCH_COL if name in BATCHED_TABLES else "summary_date"
@@ -120,6 +136,58 @@ class TableStore:
         self.create_tables()
         return self
 
+    # ---- bookkeeping --------------------------------------------------------
+
+    def _read_book(self, name: str, schema: T.StructType) -> DataFrame:
+        return self.spark.read.schema(schema).parquet(self.path(name))
+
+    def _write_book(self, name: str, df: DataFrame, part: str) -> None:
+        df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(part).parquet(self.path(name))
+
+    def top_ids(self, before_batch: str) -> tuple[int, int]:
+        """Largest fact key and alert id stored by batches before ``before_batch``.
+
+        Read from the run log of the latest earlier run; only a store without
+        one scans the key columns (once).
+        """
+        logged = (
+            self._read_book("runs", RUNS_SCHEMA)
+            .filter(F.col(BATCH_COL) < F.lit(before_batch))
+            .orderBy(F.desc(BATCH_COL))
+            .limit(1)
+            .collect()
+        )
+        if logged:
+            return logged[0]["max_transaction_key"] or 0, logged[0]["max_alert_id"] or 0
+        key = self.read("facts", before_batch=before_batch).agg(F.max("transaction_key")).first()[0]
+        alert = self.read("alerts", before_batch=before_batch).agg(F.max("alert_id")).first()[0]
+        return key or 0, alert or 0
+
+    def log_run(self, last_batch: str, batches: list[str], prior: tuple[int, int]) -> None:
+        """Record the largest key and id after a run (scanning only its own partitions)."""
+        own = F.col(BATCH_COL).isin(batches)
+        key = self.read("facts", with_batch=True).filter(own).agg(F.max("transaction_key")).first()[0]
+        alert = self.read("alerts", with_batch=True).filter(own).agg(F.max("alert_id")).first()[0]
+        row = (max(prior[0], key or 0), max(prior[1], alert or 0), last_batch)
+        self._write_book("runs", self.spark.createDataFrame([row], RUNS_SCHEMA), BATCH_COL)
+
+    def fact_batches(self) -> list[str]:
+        """Labels of the fact batches present, from the file listing (no data read)."""
+        files = self.spark.read.schema(self._storage_schema("facts")).parquet(self.path("facts")).inputFiles()
+        labels = {part.split("=", 1)[1] for f in files for part in f.split("/") if part.startswith(f"{BATCH_COL}=")}
+        if "facts" in self.base:
+            labels.add(BASE_BATCH)
+        return sorted(labels)
+
+    def checked_fact_batches(self, before_batch: str) -> set[str]:
+        """Fact batches an alert step of an earlier run has already checked."""
+        rows = self._read_book("alert_scope", ALERT_SCOPE_SCHEMA).filter(F.col("checked_by") < F.lit(before_batch)).select("fact_batch").distinct().collect()
+        return {r[0] for r in rows}
+
+    def mark_checked(self, fact_batches: list[str], checked_by: str) -> None:
+        rows = [(b, checked_by) for b in fact_batches]
+        self._write_book("alert_scope", self.spark.createDataFrame(rows, ALERT_SCOPE_SCHEMA), "checked_by")
+
     def register_views(self) -> None:
         """Register the tables as temporary views for SQL."""
         for view, name in (
