@@ -183,7 +183,8 @@ def run_batches(
     With ``stored_history_days`` a row's gap to its sender's previous
     transaction also considers fact rows stored before its batch, back to
     that many days before the batch's run time. ``after_step(name)`` is
-    called after each table write ("audit", "facts", "daily", "alerts").
+    called after each step ("audit", "transform", "top ids", "facts", "daily",
+    "alert scope", "alerts", "run log").
     """
     def done(step: str) -> None:
         if after_step is not None:
@@ -203,21 +204,26 @@ def run_batches(
     # 2. Transform, batch by batch in one plan.
     transformed = transform_rows(slices, batch_cols=BATCH_KEYS, keep=["ingest_seq", "prev_transaction_time"])
     transformed = _materialize(transformed)
+    done("transform")
     if stored_history_days is not None:
         transformed = _materialize(with_stored_history_gaps(store, transformed, first, stored_history_days))
     # 3. New facts with keys above the logged maximum.
     top_key, top_alert = store.top_ids(first)
+    done("top ids")
     store.write_batches("facts", new_fact_rows(store, transformed, first, top_key))
     done("facts")
     # 4. Summaries of every touched day, over all facts now stored.
     store.write_daily(daily_summary(store.read("facts"), touched_days(transformed)))
     done("daily")
     # 5. Alerts for qualifying facts that have none, in fact batches not yet checked.
-    scope = [b for b in store.fact_batches() if b not in store.checked_fact_batches(first)]
+    checked = store.checked_fact_batches(first)
+    scope = [b for b in store.fact_batches() if b not in checked]
+    done("alert scope")
     store.write_batches("alerts", new_alert_rows(store, first, top_alert, scope))
     store.mark_checked(scope, first)
     done("alerts")
     store.log_run(batches[-1], batches, (top_key, top_alert))
+    done("run log")
     outcome.summary = run_summary(transformed)
     return outcome
 

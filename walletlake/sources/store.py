@@ -68,10 +68,25 @@ def batch_label_column(as_of_col) -> F.Column:
 class TableStore:
     """Reads and writes the stored tables under ``root``."""
 
-    def __init__(self, spark: SparkSession, root: str, base: dict[str, DataFrame] | None = None):
+    def __init__(self, spark: SparkSession, root: str, base: dict[str, DataFrame] | None = None, driver_listing_paths: int | None = 10_000):
+        """``driver_listing_paths``: list up to this many partition folders on
+        the driver instead of in a Spark job (set on the session). A store
+        gains one partition per hourly batch, and on a file system with cheap
+        listings a listing job per read costs more than it saves; on object
+        stores with slow listings pass None to keep Spark's setting."""
+        if driver_listing_paths is not None:
+            spark.conf.set("spark.sql.sources.parallelPartitionDiscovery.threshold", str(driver_listing_paths))
         self.spark = spark
         self.root = root.rstrip("/")
         self.base = {name: schemas.conform(df, TABLE_SCHEMAS[name]) for name, df in (base or {}).items()}
+        # One file listing per table version: a table's partitions are listed
+        # when it is first read and again only after the store writes to it.
+        self._listed: dict[str, DataFrame] = {}
+
+    def _own(self, name: str, schema: T.StructType | None = None) -> DataFrame:
+        if name not in self._listed:
+            self._listed[name] = self.spark.read.schema(schema or self._storage_schema(name)).parquet(self.path(name))
+        return self._listed[name]
 
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
@@ -95,6 +110,7 @@ class TableStore:
 
     def _write(self, name: str, df: DataFrame) -> None:
         part = BATCH_COL if name in BATCHED_TABLES else "summary_date"
+        self._listed.pop(name, None)
         (
             df.select(*self._storage_schema(name).fieldNames())
             .write.mode("overwrite")
@@ -105,7 +121,7 @@ class TableStore:
 
     def read(self, name: str, before_batch: str | None = None, with_batch: bool = False) -> DataFrame:
         """The table, optionally only the rows of batches before ``before_batch``."""
-        own = self.spark.read.schema(self._storage_schema(name)).parquet(self.path(name))
+        own = self._own(name)
         if name == "daily":
             if "daily" in self.base:
                 hidden = own.select("summary_date")
@@ -139,9 +155,10 @@ class TableStore:
     # ---- bookkeeping --------------------------------------------------------
 
     def _read_book(self, name: str, schema: T.StructType) -> DataFrame:
-        return self.spark.read.schema(schema).parquet(self.path(name))
+        return self._own(name, schema)
 
     def _write_book(self, name: str, df: DataFrame, part: str) -> None:
+        self._listed.pop(name, None)
         df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(part).parquet(self.path(name))
 
     def top_ids(self, before_batch: str) -> tuple[int, int]:
@@ -173,7 +190,7 @@ class TableStore:
 
     def fact_batches(self) -> list[str]:
         """Labels of the fact batches present, from the file listing (no data read)."""
-        files = self.spark.read.schema(self._storage_schema("facts")).parquet(self.path("facts")).inputFiles()
+        files = self._own("facts").inputFiles()
         labels = {part.split("=", 1)[1] for f in files for part in f.split("/") if part.startswith(f"{BATCH_COL}=")}
         if "facts" in self.base:
             labels.add(BASE_BATCH)
