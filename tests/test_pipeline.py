@@ -122,3 +122,16 @@ def test_transform_keeps_at_most_one_null_id(spark):
     assert result.clean_counts["rows_in"] == 11
     report = {(r.check, r.column_name): r.value for r in result.report.collect()}
     assert report[("duplicate_ids", "transaction_id")] == "2" and report[("negative_amounts", "amount")] == "1"
+
+
+def test_next_run_alerts_facts_a_backfill_loaded(spark, scratch):
+    store = _seed(spark, scratch)
+    day = H.date() + timedelta(days=1)
+    late = feed_frame(spark, [feed_row(50, "bf", sender="q", ts=H + timedelta(days=1, hours=2), score=88)])
+    assert backfill_date(store, late, day, H + timedelta(days=1, hours=5))
+    assert "bf" not in {r.transaction_id for r in store.read("alerts").collect()}
+    P.rolling_etl_run(store, _feed(spark), H + timedelta(days=2))
+    alerts = {r.transaction_id: r for r in store.read("alerts").collect()}
+    assert alerts["bf"].status == "OPEN" and alerts["bf"].risk_score == 88
+    ids = [r.alert_id for r in store.read("alerts").collect()]
+    assert len(ids) == len(set(ids))

@@ -228,7 +228,9 @@ def impute_mode_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def clean_job(spark: SparkSession, folder: str) -> DataFrame:
-    return CL.clean(Folder(spark, folder).feed()).select(*schemas.FEED_COLUMNS)
+    """The cleaned feed; its rows-in and rows-out counts are observed on the first action."""
+    cleaned, _ = CL.clean(Folder(spark, folder).feed(), report=True)
+    return cleaned.select(*schemas.FEED_COLUMNS)
 
 
 def touched_dates_job(spark: SparkSession, folder: str, as_of: datetime = AS_OF) -> DataFrame:
@@ -434,8 +436,9 @@ def backfill_date_job(spark: SparkSession, folder: str, day: date = REPORT_DAY,
 
     f = Folder(spark, folder)
     store = f.new_store("backfill", ("facts", "daily"))
-    backfill_date(store, f.feed(), day, as_of)
-    return store.read("daily").filter(F.col("summary_date") == C.date_literal(day))
+    changed = backfill_date(store, f.feed(), day, as_of)
+    summary = store.read("daily").filter(F.col("summary_date") == C.date_literal(day))
+    return summary if changed else summary.limit(0)
 
 
 def write_table_job(spark: SparkSession, folder: str) -> DataFrame:

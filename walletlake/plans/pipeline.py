@@ -76,8 +76,12 @@ def transform(raw: DataFrame, report_counts: bool = False) -> TransformResult:
 
 
 def _null_safe_anti(left: DataFrame, right_ids: DataFrame, id_col: str = "transaction_id") -> DataFrame:
-    """Rows of ``left`` whose id does not occur in ``right_ids`` (NULL equals NULL)."""
-    ids = right_ids.select(F.col(id_col).alias("_rid")).distinct()
+    """Rows of ``left`` whose id does not occur in ``right_ids`` (NULL equals NULL).
+
+    The stored side is only projected to its id column: an anti join needs no
+    distinct ids, and deduplicating every stored id would cost a full aggregate.
+    """
+    ids = right_ids.select(F.col(id_col).alias("_rid"))
     return left.join(ids, left[id_col].eqNullSafe(ids["_rid"]), "left_anti")
 
 
@@ -252,8 +256,11 @@ def rolling_etl_run(store: TableStore, feed: DataFrame, as_of: datetime, days: i
     Rerunning it with the same inputs changes no table.
     """
     outcome = run_batches(store, recent_slice(feed, as_of, days))
+    if outcome.report is not None:
+        for row in outcome.report.collect():
+            log.info("validation %s %s: %s", row["check"], row["column_name"], row["value"])
     if outcome.summary is not None:
-        log.info("run summary: %s", outcome.summary.first())
+        log.info("run summary: %s", outcome.summary.first().asDict())
     return outcome
 
 
