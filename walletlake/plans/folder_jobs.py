@@ -507,3 +507,71 @@ def require_columns_job(spark: SparkSession, folder: str) -> DataFrame:
     from ..sources.landed import missing_columns
 
     return missing_columns(Folder(spark, folder).drops())
+
+
+# ---- streaming ----------------------------------------------------------
+
+class StopRequested(RuntimeError):
+    """Raised from a step hook to stop a stream partway."""
+
+
+def _stream(spark: SparkSession, folder: str, name: str, stored_history_days: int | None = None, stop_after: tuple | None = None) -> TableStore:
+    """Stream the folder's feed through the hourly run into a new store.
+
+    Each clock hour of ``received_at`` is one batch run at the hour's end.
+    With ``stop_after=(epoch, step)`` the stream is stopped once right after
+    that step and then started again from its checkpoint.
+    """
+    from ..streaming.ingest import run_ingest_stream
+
+    f = Folder(spark, folder)
+    store = f.new_store(name)
+    source = f"{f.folder}/{f.prefix}feed.parque[t]"
+    checkpoint = scratch_path(spark, f"{name}-progress")
+    stopped = []
+
+    def hook(epoch_id: int, step: str) -> None:
+        if stop_after is not None and (epoch_id, step) == stop_after and not stopped:
+            stopped.append(step)
+            raise StopRequested(f"stopped after {step} of micro-batch {epoch_id}")
+
+    def run() -> None:
+        run_ingest_stream(spark, source, store, checkpoint, stored_history_days=stored_history_days, after_step=hook)
+
+    try:
+        run()
+    except Exception:
+        if not stopped:
+            raise
+        run()
+    return store
+
+
+def incremental_ingest_job(spark: SparkSession, folder: str) -> DataFrame:
+    """The fact table after streaming every arrival hour of the feed through the hourly run."""
+    return _stream(spark, folder, "stream-ingest").read("facts")
+
+
+def ingest_restart_job(spark: SparkSession, folder: str) -> DataFrame:
+    """As incremental_ingest, stopped after the fact write of the first micro-batch and resumed."""
+    return _stream(spark, folder, "stream-restart", stop_after=(0, "facts")).read("facts")
+
+
+def incremental_velocity_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Gaps of the facts the stream adds, reaching back up to 7 days into stored facts."""
+    from ..sources.store import BASE_BATCH, BATCH_COL
+
+    store = _stream(spark, folder, "stream-velocity", stored_history_days=rules.RECENT_DAYS)
+    added = store.read("facts", with_batch=True).filter(F.col(BATCH_COL) > F.lit(BASE_BATCH))
+    micros = F.round(F.col("time_since_prev_transaction") * F.lit(60_000_000.0)).cast("long")
+    return added.select(
+        "transaction_id",
+        F.when(micros.isNotNull(), F.timestamp_add("MICROSECOND", -micros, F.col("transaction_date"))).alias("prev_transaction_time"),
+        "time_since_prev_transaction",
+        "is_suspicious_velocity",
+    )
+
+
+def late_data_refresh_job(spark: SparkSession, folder: str) -> DataFrame:
+    """The daily summary table after streaming every arrival hour of the feed."""
+    return _stream(spark, folder, "stream-late").read("daily")

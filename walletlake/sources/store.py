@@ -34,6 +34,8 @@ TABLE_SCHEMAS = {
     "daily": schemas.DAILY_SUMMARY_SCHEMA,
 }
 BATCHED_TABLES = ("facts", "audit", "alerts")
+# Column that orders rows inside a batch when the batch is written.
+WRITE_ORDER = {"facts": "transaction_key", "audit": "transaction_id", "alerts": "alert_id"}
 
 # Bookkeeping kept beside the tables. ``runs``: after each run, the largest
 # fact key and alert id stored so far, so the next run needs no scan of the
@@ -111,9 +113,16 @@ class TableStore:
     def _write(self, name: str, df: DataFrame) -> None:
         part = BATCH_COL if name in BATCHED_TABLES else "summary_date"
         self._listed.pop(name, None)
+        df = df.select(*self._storage_schema(name).fieldNames())
+        if name in BATCHED_TABLES:
+            # Range-partition on (batch, key): each batch lands in few files,
+            # and one very large batch still spreads over many write tasks.
+            n = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+            df = df.repartitionByRange(n, F.col(BATCH_COL), F.col(WRITE_ORDER[name]))
+        else:
+            df = df.repartition(part)
         (
-            df.select(*self._storage_schema(name).fieldNames())
-            .write.mode("overwrite")
+            df.write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy(part)
             .parquet(self.path(name))
