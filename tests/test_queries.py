@@ -117,3 +117,26 @@ def test_parse_timestamp_reads_every_landed_date(spark):
 def test_require_columns_names_missing_columns(spark):
     rows = J.require_columns_job(spark, data_dir("sf0.01")).collect()
     assert all(r.missing_column in ("transaction_id", "sender_phone", "receiver_phone", "transaction_type", "amount", "transaction_date") for r in rows)
+
+
+def test_dashboard_datasets_equal_the_single_jobs(spark):
+    from datetime import datetime
+
+    from walletlake.operators import analytics as A
+
+    f = J.Folder(spark, data_dir("sf0.01"))
+    tables = A.dashboard_tables(f.facts(), f.daily(), datetime(2026, 4, 1))
+    view = A.analytics_view(f.facts(), f.daily(), datetime(2026, 4, 1))
+    singles = {
+        "daily_volume": A.daily_volume, "type_distribution": A.type_distribution, "hourly_pattern": A.hourly_pattern,
+        "risk_distribution": A.risk_distribution, "high_risk_by_day": A.high_risk_by_day,
+        "volume_distribution": A.volume_distribution, "channel_distribution": A.channel_distribution,
+    }
+    for name, fn in singles.items():
+        got = sorted(map(tuple, tables[name].collect()))
+        want = sorted(map(tuple, fn(view).collect()))
+        assert [tuple(round(x, 9) if isinstance(x, float) else x for x in r) for r in got] == [
+            tuple(round(x, 9) if isinstance(x, float) else x for x in r) for r in want], name
+    assert tables["top_locations"].collect() == A.top_locations(view).collect()
+    tables["view"].unpersist()
+    tables["value_measures"].unpersist()

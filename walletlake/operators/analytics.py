@@ -234,24 +234,72 @@ def report_labels(daily: DataFrame) -> DataFrame:
     )
 
 
+# Columns of the view whose values the per-value datasets count or sum.
+DIMENSIONS = [
+    "date_part_date",
+    "transaction_type",
+    "hour_of_day",
+    "fraud_category",
+    "transaction_volume_category",
+    "channel",
+    "location",
+]
+
+
+def value_measures(view: DataFrame, dimensions=DIMENSIONS) -> DataFrame:
+    """Rows, high-risk rows and amount per value of each dimension, in one aggregate.
+
+    One scan and one shuffle serve every per-value dataset: the aggregate
+    uses grouping sets, one set per dimension. Output: (dimension, the
+    dimension columns, transaction_count, high_risk_count, total_amount),
+    with NULL values of a dimension left out. It holds one row per distinct
+    value of each dimension, so it is small.
+    """
+    n = len(dimensions)
+    grouped = view.groupingSets([[d] for d in dimensions], *dimensions).agg(
+        F.count(F.lit(1)).cast("long").alias("transaction_count"),
+        F.count_if(F.col("fraud_risk_score") > rules.HIGH_RISK_THRESHOLD).cast("long").alias("high_risk_count"),
+        F.sum("amount").cast(schemas.TOTAL_MONEY).alias("total_amount"),
+        F.grouping_id(*dimensions).alias("_gid"),
+    )
+    which = None
+    for i, d in enumerate(dimensions):
+        gid = (1 << n) - 1 - (1 << (n - 1 - i))
+        cond = (F.col("_gid") == gid) & F.col(d).isNotNull()
+        which = F.when(cond, F.lit(d)) if which is None else which.when(cond, F.lit(d))
+    return grouped.withColumn("dimension", which).filter(F.col("dimension").isNotNull()).drop("_gid")
+
+
+def _of(measures: DataFrame, dim: str, *cols: str) -> DataFrame:
+    return measures.filter(F.col("dimension") == dim).select(dim, *cols)
+
+
+def _with_share(counts: DataFrame) -> DataFrame:
+    return counts.withColumn("share_pct", F.lit(100.0) * F.col("transaction_count") / F.sum("transaction_count").over(Window.partitionBy()))
+
+
 def dashboard_tables(facts: DataFrame, daily: DataFrame, as_of: datetime, days: int = rules.DASHBOARD_DAYS) -> dict[str, DataFrame]:
     """Every dashboard dataset from one persisted analytics view.
 
-    The caller owns the returned ``view`` frame and may ``unpersist`` it once
+    The seven per-value datasets come from one grouping-sets aggregate over
+    the view, kept in memory (it is small). The caller owns the returned
+    ``view`` and ``value_measures`` frames and may ``unpersist`` them once
     the datasets are written.
     """
     view = analytics_view(facts, daily, as_of, days).persist(StorageLevel.MEMORY_AND_DISK)
+    measures = value_measures(view).persist(StorageLevel.MEMORY_AND_DISK)
     return {
         "view": view,
-        "daily_volume": daily_volume(view),
-        "type_distribution": type_distribution(view),
-        "hourly_pattern": hourly_pattern(view),
-        "risk_distribution": risk_distribution(view),
-        "high_risk_by_day": high_risk_by_day(view),
+        "value_measures": measures,
+        "daily_volume": _of(measures, "date_part_date", "total_amount"),
+        "type_distribution": _with_share(_of(measures, "transaction_type", "transaction_count")),
+        "hourly_pattern": _of(measures, "hour_of_day", "transaction_count"),
+        "risk_distribution": _of(measures, "fraud_category", "transaction_count"),
+        "high_risk_by_day": _of(measures, "date_part_date", "high_risk_count").filter(F.col("high_risk_count") > 0),
         "amount_vs_risk": amount_vs_risk(view),
-        "volume_distribution": volume_distribution(view),
-        "top_locations": top_locations(view),
-        "channel_distribution": channel_distribution(view),
+        "volume_distribution": _of(measures, "transaction_volume_category", "transaction_count"),
+        "top_locations": _of(measures, "location", "transaction_count").orderBy(F.desc("transaction_count"), F.asc("location")).limit(10),
+        "channel_distribution": _with_share(_of(measures, "channel", "transaction_count")),
         "amount_box_stats": amount_box_stats(view),
         "kpi_summary": kpi_summary(view),
     }

@@ -349,7 +349,7 @@ def dashboard_tables_job(spark: SparkSession, folder: str, as_of: datetime = AS_
     tables = A.dashboard_tables(f.facts(), f.daily(), as_of)
     parts = []
     for name, frame in tables.items():
-        if name in ("view", "amount_vs_risk"):
+        if name in ("view", "value_measures", "amount_vs_risk"):
             continue
         key_cols = [c for c in frame.columns if frame.schema[c].dataType.typeName() in ("string", "date", "integer")]
         measures = [c for c in frame.columns if c not in key_cols]
