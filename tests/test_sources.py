@@ -70,3 +70,18 @@ def test_jdbc_round_trip_in_parallel(spark):
         back = read_jdbc(spark, url, query, schemas.FEED_SCHEMA, partition_column="ingest_seq", lower_bound=0, upper_bound=39, num_partitions=parts)
         assert back.schema == schemas.FEED_SCHEMA
         assert sorted(map(tuple, back.collect())) == expected
+
+
+def test_sql_query_rows_and_statement_count(spark, scratch):
+    from walletlake.sources.store import sql_query
+
+    spark.createDataFrame([(1, "a"), (2, "b"), (3, "a")], "n int, k string").createOrReplaceTempView("sql_src")
+    rows = sql_query(spark, "SELECT k, count(*) AS c FROM sql_src WHERE n >= :low GROUP BY k", {"low": 2})
+    assert sorted(map(tuple, rows.collect())) == [("a", 1), ("b", 1)]
+    spark.sql(f"CREATE TABLE sql_dst (n INT, k STRING) USING parquet LOCATION '{scratch}/sql_dst'")
+    try:
+        done = sql_query(spark, "INSERT INTO sql_dst SELECT n, k FROM sql_src WHERE k = :k", {"k": "a"}, target="sql_dst")
+        assert done.collect()[0].num_affected_rows == 2
+        assert spark.table("sql_dst").count() == 2
+    finally:
+        spark.sql("DROP TABLE IF EXISTS sql_dst")

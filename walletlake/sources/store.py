@@ -253,10 +253,17 @@ def write_table(df: DataFrame, root: str, name: str, mode: str = "append", jdbc_
     return True
 
 
-def sql_query(spark: SparkSession, query: str, params: dict | None = None) -> DataFrame:
+def sql_query(spark: SparkSession, query: str, params: dict | None = None, target: str | None = None) -> DataFrame:
     """Run caller-written SQL with named parameters (``:name`` markers).
 
-    Returns the rows of a query. A statement (for example an INSERT into a
-    table registered over the store) runs eagerly and returns Spark's answer.
+    A query returns its rows. For a statement that adds rows to a table
+    (``INSERT``), name that table as ``target``: the statement runs at once
+    and the answer is one row, ``num_affected_rows``, the number of rows the
+    table gained.
     """
-    return spark.sql(query, args=params or None)
+    if target is None:
+        return spark.sql(query, args=params or None)
+    before = spark.table(target).count()
+    spark.sql(query, args=params or None).collect()
+    gained = spark.table(target).count() - before
+    return spark.createDataFrame([(gained,)], "num_affected_rows long")
