@@ -27,7 +27,8 @@ def connected(links: DataFrame) -> DataFrame:
         pairs = F.explode(F.array(F.struct("node", F.col("least").alias("root")), F.struct(F.greatest("root", "least").alias("node"), F.least("root", "least").alias("root"))))
         near = settled(tied.select(pairs.alias("pair")).select("pair.*").where("node <> root").distinct())
         onward = near.groupBy("node").agg(F.min("root").alias("next")).withColumnRenamed("node", "root")
-        salted = onward.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
+        # Repeated rows compress so well that Spark would broadcast them at any size; the hint prevents it.
+        salted = onward.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1)))).hint("merge")
         spread = near.withColumn("salt", F.pmod(F.hash("node"), F.lit(SALTS)))
         moved = spread.join(salted, ["root", "salt"], "left").select("node", F.coalesce("next", "root").alias("root"), F.col("next").isNotNull().alias("changed"))
         edges = settled(moved.groupBy("node", "root").agg(F.max("changed").alias("changed")))

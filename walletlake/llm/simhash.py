@@ -191,7 +191,7 @@ def near_duplicates(docs: DataFrame, width: int = 4, most_bits: int = 4, id_colu
     roots = connected(near_links(prints.select("print"), most_bits))
     rooted = prints.join(roots.withColumnRenamed("node", "print"), "print", "left").withColumn("root", F.coalesce("root", "print"))
     names = rooted.groupBy("root").agg(F.min("first").alias("component_id"))
-    salted = names.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(15))))
+    salted = names.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(15)))).hint("merge")
     by_print = rooted.withColumn("salt", F.pmod(F.hash("print"), F.lit(16))).join(salted, ["root", "salt"]).select("print", "component_id")
-    copies = by_print.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(15))))
+    copies = by_print.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(15)))).hint("merge")
     return found.withColumn("salt", F.pmod(F.hash("id"), F.lit(16))).join(copies, ["print", "salt"]).select(F.col("id").alias(id_column), "print", "component_id")
