@@ -134,3 +134,63 @@ def test_next_run_alerts_facts_a_backfill_loaded(spark, scratch):
     assert alerts["bf"].status == "OPEN" and alerts["bf"].risk_score == 88
     ids = [r.alert_id for r in store.read("alerts").collect()]
     assert len(ids) == len(set(ids))
+
+
+def _ids(store, name="facts"):
+    return sorted(r.transaction_id or "" for r in store.read(name).collect())
+
+
+def _unique(store):
+    keys = [r.transaction_key for r in store.read("facts").collect()]
+    alerts = [r.alert_id for r in store.read("alerts").collect()]
+    return len(keys) == len(set(keys)) and len(alerts) == len(set(alerts))
+
+
+def test_an_hour_split_over_two_loads_keeps_both_parts(spark, scratch):
+    store = TableStore(spark, scratch)
+    hour = P.hourly_batches(feed_frame(spark, [feed_row(n, name, ts=H, received=H + timedelta(minutes=n)) for n, name in enumerate("abc", 1)]))
+    P.run_batches(store, hour.filter("ingest_seq < 3"))
+    P.run_batches(store, hour.filter("ingest_seq = 3"))
+    assert _ids(store) == _ids(store, "audit") == ["a", "b", "c"] and _unique(store)
+
+
+def test_runs_out_of_order_add_nothing_twice(spark, scratch):
+    store, feed = TableStore(spark, scratch), feed_frame(spark, [feed_row(1, "a", ts=H, received=H, score=90)])
+    backfill_date(store, feed, H.date(), H + timedelta(days=2))
+    P.rolling_etl_run(store, feed, H + timedelta(days=2))
+    P.rolling_etl_run(store, feed, H + timedelta(days=1))
+    assert _ids(store) == _ids(store, "audit") == _ids(store, "alerts") == ["a"]
+    assert [r.total_transactions for r in store.read("daily").collect()] == [1]
+
+
+def test_backfills_in_either_order_never_repeat_keys(spark, scratch):
+    rows = [feed_row(1, "a", ts=H, received=H), feed_row(2, "b", ts=H + timedelta(days=1), received=H)]
+    store = TableStore(spark, scratch)
+    for day in (1, 0):
+        backfill_date(store, feed_frame(spark, rows), H.date() + timedelta(days=day), H + timedelta(days=3))
+    assert _ids(store) == ["a", "b"] and _unique(store)
+
+
+def test_a_closed_alert_survives_a_repeated_run(spark, scratch):
+    store, feed = TableStore(spark, scratch), feed_frame(spark, [feed_row(1, "a", ts=H, received=H, score=90)])
+    P.rolling_etl_run(store, feed, H)
+    closed = store.read("alerts", with_batch=True).withColumn("status", F.lit("CLOSED"))
+    store.write_batches("alerts", P._materialize(closed))
+    P.rolling_etl_run(store, feed, H)
+    assert [r.status for r in store.read("alerts").collect()] == ["CLOSED"]
+
+
+def test_a_run_stopped_halfway_is_repaired_after_another_run(spark, scratch):
+    store = TableStore(spark, scratch)
+    first = P.recent_slice(feed_frame(spark, [feed_row(1, "a", ts=H, received=H, score=90)]), H)
+    later = P.recent_slice(feed_frame(spark, [feed_row(2, "b", ts=H, received=H, score=90)]), H + timedelta(hours=1))
+
+    def stop(step):
+        if step == "facts":
+            raise RuntimeError("stopped")
+
+    with pytest.raises(RuntimeError):
+        P.run_batches(store, first, after_step=stop)
+    P.run_batches(store, later)
+    P.run_batches(store, first)
+    assert _ids(store) == _ids(store, "audit") == _ids(store, "alerts") == ["a", "b"] and _unique(store)

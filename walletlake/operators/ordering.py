@@ -28,8 +28,8 @@ def with_global_position(df: DataFrame, order: Sequence[Column], name: str = "po
     """
     spark = df.sparkSession
     checkpoint_root(spark)
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ordered = df.repartitionByRange(n, *order).sortWithinPartitions(*order)
+    ranged = df.repartitionByRange(partitions, *order) if partitions else df.repartitionByRange(*order)
+    ordered = ranged.sortWithinPartitions(*order)
     # A reliable checkpoint pins the sampled range boundaries, so the counts
     # below and the row indexes come from the same partitioning.
     fixed = ordered.checkpoint(eager=True)

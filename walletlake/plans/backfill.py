@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,23 +14,28 @@ from ..sources.store import TableStore, batch_label
 from . import pipeline as P
 
 
-def backfill_date(store: TableStore, feed: DataFrame, day: date, as_of: datetime) -> bool:
+def backfill_date(store: TableStore, feed: DataFrame, day: date | None, as_of: datetime) -> bool:
     """Transform one day alone, add its missing facts and replace its summary.
 
+    Without a day, it is the one before ``as_of``.
+
     Fill values and gaps see only that day. Stored facts are never rewritten;
     no audit rows and no alerts are written. Returns False, changing nothing,
     when the feed has no row on that day. Repeating it changes nothing.
     """
+    day = day or (as_of - timedelta(days=1)).date()
     store.create_tables()
     day_rows = filter_date(feed, day)
     if day_rows.isEmpty():
         return False
-    label = f"{batch_label(as_of)}-backfill-{day:%Y%m%d}"
+    purpose = f"backfill of {day} at {batch_label(as_of)}"
+    run = store.begin_run(purpose)
+    label = f"{run}-{day:%Y%m%d}"
     slices = day_rows.withColumn(P.BATCH, F.lit(label)).withColumn(P.AS_OF, ntz_literal(as_of))
     transformed = P._materialize(P.transform_rows(slices, batch_cols=P.BATCH_KEYS, keep=["ingest_seq"]))
     top = store.top_ids(label)
     store.write_batches("facts", P.new_fact_rows(store, transformed, label, top[0]))
     facts = store.read("facts").filter(F.col("date_part_date") == date_literal(day))
     store.write_daily(daily_summary(facts))
-    store.log_run(label, [label], top)
+    store.finish_run(run, purpose, top)
     return True

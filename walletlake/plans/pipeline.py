@@ -9,9 +9,9 @@ this run. The hourly rolling run is the one-batch case; a streaming
 micro-batch holding many arrival hours is the many-batch case.
 
 Steps per run: audit append, fact append with surrogate keys, summary
-upsert of the touched days, alert insert. Each step overwrites only the
-partitions of this run's batches, so a rerun or a replay repairs a run that
-stopped halfway and otherwise changes nothing.
+upsert of the touched days, alert insert. Each run writes partitions of its
+own. Started again after it stopped halfway, it repairs them; repeated after it
+finished, it is a new run that finds everything stored and adds nothing.
 """
 
 from __future__ import annotations
@@ -33,7 +33,7 @@ from ..operators.quality import validate
 from ..operators.summaries import alert_condition, daily_summary, run_summary
 from ..operators.velocity import latest_earlier_of_lower_rank, minutes_between, velocity_flag
 from ..session import checkpoint_root
-from ..sources.store import BATCH_COL, TableStore, batch_label
+from ..sources.store import BATCH_COL, TableStore, batch_label, run_column, run_of
 
 log = logging.getLogger(__name__)
 
@@ -101,7 +101,7 @@ def _materialize(df: DataFrame) -> DataFrame:
 def audit_rows(store: TableStore, slices: DataFrame, first_batch: str) -> DataFrame:
     """Raw rows to append to the audit table: each id's rows in its first batch,
     unless the audit table held the id before this run."""
-    prior = store.read("audit", before_batch=first_batch)
+    prior = store.read("audit", other_than=first_batch)
     fresh = _null_safe_anti(_first_batch_rows(slices), prior)
     return fresh.select(*schemas.TRANSACTION_COLUMNS, F.col(AS_OF).alias("load_timestamp"), F.col(BATCH).alias(BATCH_COL))
 
@@ -113,7 +113,7 @@ def new_fact_rows(store: TableStore, transformed: DataFrame, first_batch: str, t
     Keys follow (batch, transaction time, id with NULL last); numbering is
     distributed (see ``with_global_position``).
     """
-    prior = store.read("facts", before_batch=first_batch)
+    prior = store.read("facts", other_than=first_batch)
     top = store.top_ids(first_batch)[0] if top_key is None else top_key
     fresh = _null_safe_anti(_first_batch_rows(transformed), prior)
     order = [F.col(BATCH).asc(), F.col("transaction_date").asc_nulls_last(), F.col("transaction_id").asc_nulls_last()]
@@ -134,7 +134,7 @@ def new_alert_rows(store: TableStore, first_batch: str, top_alert: int | None =
     facts = store.read("facts", with_batch=True)
     if scope is not None:
         facts = facts.filter(F.col(BATCH_COL).isin(scope))
-    prior = store.read("alerts", before_batch=first_batch)
+    prior = store.read("alerts", other_than=first_batch)
     top = store.top_ids(first_batch)[1] if top_alert is None else top_alert
     qualifying = facts.filter(alert_condition() & F.col("transaction_id").isNotNull())
     per_id = qualifying.groupBy("transaction_id").agg(
@@ -143,7 +143,7 @@ def new_alert_rows(store: TableStore, first_batch: str, top_alert: int | None =
                 F.col("transaction_date").alias("alert_timestamp"),
                 F.col("fraud_risk_score").alias("risk_score"),
                 F.col("fraud_category").alias("alert_type"),
-                F.greatest(F.col(BATCH_COL), F.lit(first_batch)).alias("tag"),
+                F.when(run_column() == run_of(first_batch), F.col(BATCH_COL)).otherwise(first_batch).alias("tag"),
             ),
             "transaction_key",
         ).alias("a"),
@@ -181,14 +181,16 @@ def run_batches(
     stored_history_days: int | None = None,
     with_report: bool = True,
     after_step: Callable[[str], None] | None = None,
+    purpose: str | None = None,
 ) -> RunOutcome:
     """Apply the batches in ``slices`` (raw rows tagged ``_batch``, ``_as_of``) to ``store``.
 
     With ``stored_history_days`` a row's gap to its sender's previous
     transaction also considers fact rows stored before its batch, back to
     that many days before the batch's run time. ``after_step(name)`` is
-    called after each step ("audit", "transform", "top ids", "facts", "daily",
-    "alert scope", "alerts", "run log").
+    called after each step. ``purpose`` names the run, so that a run which
+    stopped halfway is recognised; by default the batches' labels do. Steps: "audit",
+    "transform", "top ids", "facts", "daily", "alert scope", "alerts", "run log".
     """
     def done(step: str) -> None:
         if after_step is not None:
@@ -199,7 +201,10 @@ def run_batches(
     outcome = RunOutcome(batches)
     if not batches:
         return outcome
-    first = batches[0]
+    purpose = purpose or f"batches {batches[0]} to {batches[-1]}"
+    run = store.begin_run(purpose)
+    slices = slices.withColumn(BATCH, F.concat(F.lit(f"{run}-"), F.col(BATCH)))
+    first = f"{run}-{batches[0]}"
     if with_report:
         outcome.report = validate(slices.drop(*BATCH_KEYS))
     # 1. Audit trail of the raw slices.
@@ -220,13 +225,12 @@ def run_batches(
     store.write_daily(daily_summary(store.read("facts"), touched_days(transformed)))
     done("daily")
     # 5. Alerts for qualifying facts that have none, in fact batches not yet checked.
-    checked = store.checked_fact_batches(first)
-    scope = [b for b in store.fact_batches() if b not in checked]
+    scope = store.unchecked_fact_batches(first)
     done("alert scope")
     store.write_batches("alerts", new_alert_rows(store, first, top_alert, scope))
     store.mark_checked(scope, first)
     done("alerts")
-    store.log_run(batches[-1], batches, (top_key, top_alert))
+    store.finish_run(run, purpose, (top_key, top_alert))
     done("run log")
     outcome.summary = run_summary(transformed)
     return outcome
@@ -290,12 +294,12 @@ def with_stored_history_gaps(store: TableStore, transformed: DataFrame, first_ba
     lower = min_as_of - timedelta(days=days)
     senders = transformed.select("sender_phone").filter(F.col("sender_phone").isNotNull()).distinct()
     prior = (
-        store.read("facts", before_batch=first_batch)
+        store.read("facts", other_than=first_batch)
         .filter(F.col("transaction_date") >= ntz_literal(lower))
         .join(senders, "sender_phone", "left_semi")
         .select("sender_phone", "transaction_date", F.lit(0).alias("_rank"))
     )
-    inserted = _null_safe_anti(_first_batch_rows(transformed), store.read("facts", before_batch=first_batch))
+    inserted = _null_safe_anti(_first_batch_rows(transformed), store.read("facts", other_than=first_batch))
     inserted = inserted.select("sender_phone", "transaction_date", rank_of[F.col(BATCH)].alias("_rank"))
     candidates = prior.unionByName(inserted).filter(F.col("transaction_date").isNotNull())
     queries = transformed.filter(F.col("sender_phone").isNotNull() & F.col("transaction_date").isNotNull()).select(

@@ -1,10 +1,11 @@
 """The four stored tables as Parquet folders under one root.
 
-Facts, audit rows and alerts are partitioned by ``load_batch``, the label of
-the run that wrote them. A run overwrites only its own partitions (dynamic
-partition overwrite), so rerunning or replaying a run rewrites the same
-partitions with the same rows instead of appending twice, and a run stopped
-halfway is repaired by running it again. The daily summary table is
+Each run that writes gets its own increasing number, saved when it starts and
+marked when it has finished. Facts, audit rows and alerts are partitioned by
+``load_batch``: the run's number, then the batch within the run. A run that
+stopped halfway keeps its number when it is started again and overwrites only
+its own partitions; a finished run is never rewritten. "Already stored" always
+means stored by any other run, whatever time that run was for. The daily summary table is
 partitioned by ``summary_date``, so an upsert replaces exactly the touched days.
 
 A store can start from existing tables without copying them: their rows are
@@ -37,11 +38,13 @@ BATCHED_TABLES = ("facts", "audit", "alerts")
 # Column that orders rows inside a batch when the batch is written.
 WRITE_ORDER = {"facts": "transaction_key", "audit": "transaction_id", "alerts": "alert_id"}
 
-# Bookkeeping kept beside the tables. ``runs``: after each run, the largest
-# fact key and alert id stored so far, so the next run needs no scan of the
-# fact table. ``alert_scope``: which fact batches an alert step has checked,
+# Bookkeeping kept beside the tables. ``runs``: what each run was for, whether
+# it has finished, and the largest fact key and alert id stored by then, so the
+# next run needs no scan of the fact table. ``alert_scope``: which fact batches an alert step has checked,
 # so later runs look only at fact batches nobody has checked yet.
 RUNS_SCHEMA = T.StructType([
+    T.StructField("purpose", T.StringType()),
+    T.StructField("finished", T.BooleanType()),
     T.StructField("max_transaction_key", T.LongType()),
     T.StructField("max_alert_id", T.LongType()),
     T.StructField(BATCH_COL, T.StringType()),
@@ -52,7 +55,7 @@ ALERT_SCOPE_SCHEMA = T.StructType([
 ])
 
 # Names the store accepts for a table: letters, digits and underscore.
-SAFE_TABLE_NAME = re.compile(r"^[A-Za-z0-9_]+$")
+SAFE_TABLE_NAME = re.compile(r"[A-Za-z0-9_]+")
 
 WRITE_MODES = {"append": "append", "replace": "overwrite", "fail": "errorifexists"}
 
@@ -67,6 +70,16 @@ def batch_label_column(as_of_col) -> F.Column:
     return F.date_format(as_of_col, "yyyyMMddHHmmss")
 
 
+def run_of(label: str) -> str:
+    """The run number at the start of a partition label."""
+    return label.split("-", 1)[0]
+
+
+def run_column() -> F.Column:
+    """Column form of :func:`run_of`, over ``load_batch``."""
+    return F.substring_index(F.col(BATCH_COL), "-", 1)
+
+
 class TableStore:
     """Reads and writes the stored tables under ``root``."""
 
@@ -117,8 +130,7 @@ class TableStore:
         if name in BATCHED_TABLES:
             # Range-partition on (batch, key): each batch lands in few files,
             # and one very large batch still spreads over many write tasks.
-            n = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
-            df = df.repartitionByRange(n, F.col(BATCH_COL), F.col(WRITE_ORDER[name]))
+            df = df.repartitionByRange(F.col(BATCH_COL), F.col(WRITE_ORDER[name]))
         else:
             df = df.repartition(part)
         (
@@ -128,8 +140,8 @@ class TableStore:
             .parquet(self.path(name))
         )
 
-    def read(self, name: str, before_batch: str | None = None, with_batch: bool = False) -> DataFrame:
-        """The table, optionally only the rows of batches before ``before_batch``."""
+    def read(self, name: str, other_than: str | None = None, with_batch: bool = False) -> DataFrame:
+        """The table, optionally without the rows of the run that label ``other_than`` belongs to."""
         own = self._own(name)
         if name == "daily":
             if "daily" in self.base:
@@ -138,8 +150,8 @@ class TableStore:
             return own.select(*TABLE_SCHEMAS[name].fieldNames())
         if name in self.base:
             own = own.unionByName(self.base[name].withColumn(BATCH_COL, F.lit(BASE_BATCH)))
-        if before_batch is not None:
-            own = own.filter(F.col(BATCH_COL) < F.lit(before_batch))
+        if other_than is not None:
+            own = own.filter(run_column() != F.lit(run_of(other_than)))
         cols = TABLE_SCHEMAS[name].fieldNames() + ([BATCH_COL] if with_batch else [])
         return own.select(*cols)
 
@@ -170,32 +182,43 @@ class TableStore:
         self._listed.pop(name, None)
         df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(part).parquet(self.path(name))
 
-    def top_ids(self, before_batch: str) -> tuple[int, int]:
-        """Largest fact key and alert id stored by batches before ``before_batch``.
+    def begin_run(self, purpose: str) -> str:
+        """The number of a run that starts now, as text that sorts in order.
 
-        Read from the run log of the latest earlier run; only a store without
-        one scans the key columns (once).
+        An unfinished run with the same purpose goes on under its old number.
         """
-        logged = (
-            self._read_book("runs", RUNS_SCHEMA)
-            .filter(F.col(BATCH_COL) < F.lit(before_batch))
-            .orderBy(F.desc(BATCH_COL))
-            .limit(1)
-            .collect()
-        )
-        if logged:
-            return logged[0]["max_transaction_key"] or 0, logged[0]["max_alert_id"] or 0
-        key = self.read("facts", before_batch=before_batch).agg(F.max("transaction_key")).first()[0]
-        alert = self.read("alerts", before_batch=before_batch).agg(F.max("alert_id")).first()[0]
+        unfinished = F.when(~F.col("finished") & (F.col("purpose") == purpose), F.col(BATCH_COL))
+        last, again = self._read_book("runs", RUNS_SCHEMA).agg(F.max(BATCH_COL), F.max(unfinished)).first()
+        run = again or f"{int(last or 0) + 1:012d}"
+        self._log_run(run, purpose, False, (None, None))
+        return run
+
+    def _log_run(self, run: str, purpose: str, finished: bool, top: tuple[int | None, int | None]) -> None:
+        self._write_book("runs", self.spark.createDataFrame([(purpose, finished, *top, run)], RUNS_SCHEMA), BATCH_COL)
+
+    def _top_stored(self, rows: F.Column) -> tuple[int, int]:
+        key = self.read("facts", with_batch=True).filter(rows).agg(F.max("transaction_key")).first()[0]
+        alert = self.read("alerts", with_batch=True).filter(rows).agg(F.max("alert_id")).first()[0]
         return key or 0, alert or 0
 
-    def log_run(self, last_batch: str, batches: list[str], prior: tuple[int, int]) -> None:
-        """Record the largest key and id after a run (scanning only its own partitions)."""
-        own = F.col(BATCH_COL).isin(batches)
-        key = self.read("facts", with_batch=True).filter(own).agg(F.max("transaction_key")).first()[0]
-        alert = self.read("alerts", with_batch=True).filter(own).agg(F.max("alert_id")).first()[0]
-        row = (max(prior[0], key or 0), max(prior[1], alert or 0), last_batch)
-        self._write_book("runs", self.spark.createDataFrame([row], RUNS_SCHEMA), BATCH_COL)
+    def top_ids(self, label: str) -> tuple[int, int]:
+        """Largest fact key and alert id stored by all runs other than that of ``label``.
+
+        Finished runs logged them. Only the partitions of other runs that
+        never finished are scanned, or the whole store when none has.
+        """
+        runs = self._read_book("runs", RUNS_SCHEMA).filter(F.col(BATCH_COL) != run_of(label))
+        stopped = F.collect_list(F.when(~F.col("finished"), F.col(BATCH_COL)))
+        key, alert, finished, others = runs.agg(F.max("max_transaction_key"), F.max("max_alert_id"), F.max("finished"), stopped).first()
+        if not finished:
+            return self._top_stored(run_column() != run_of(label))
+        found = self._top_stored(run_column().isin(others)) if others else (0, 0)
+        return max(key or 0, found[0]), max(alert or 0, found[1])
+
+    def finish_run(self, run: str, purpose: str, prior: tuple[int, int]) -> None:
+        """Mark a run as finished, with the largest ids (scanning only its own partitions)."""
+        key, alert = self._top_stored(run_column() == run)
+        self._log_run(run, purpose, True, (max(prior[0], key), max(prior[1], alert)))
 
     def fact_batches(self) -> list[str]:
         """Labels of the fact batches present, from the file listing (no data read)."""
@@ -205,13 +228,15 @@ class TableStore:
             labels.add(BASE_BATCH)
         return sorted(labels)
 
-    def checked_fact_batches(self, before_batch: str) -> set[str]:
-        """Fact batches an alert step of an earlier run has already checked."""
-        rows = self._read_book("alert_scope", ALERT_SCOPE_SCHEMA).filter(F.col("checked_by") < F.lit(before_batch)).select("fact_batch").distinct().collect()
-        return {r[0] for r in rows}
+    def unchecked_fact_batches(self, label: str) -> list[str]:
+        """Fact batches that no other run's alert step has checked, and all of the run's own."""
+        run = run_of(label)
+        rows = self._read_book("alert_scope", ALERT_SCOPE_SCHEMA).filter(F.col("checked_by") != run).select("fact_batch").distinct().collect()
+        checked = {r[0] for r in rows}
+        return [batch for batch in self.fact_batches() if batch not in checked or run_of(batch) == run]
 
-    def mark_checked(self, fact_batches: list[str], checked_by: str) -> None:
-        rows = [(b, checked_by) for b in fact_batches]
+    def mark_checked(self, fact_batches: list[str], label: str) -> None:
+        rows = [(b, run_of(label)) for b in fact_batches]
         self._write_book("alert_scope", self.spark.createDataFrame(rows, ALERT_SCOPE_SCHEMA), "checked_by")
 
     def register_views(self) -> None:
@@ -227,7 +252,7 @@ class TableStore:
 
 def check_table_name(name: str) -> str:
     """Refuse any table name with characters other than letters, digits and '_'."""
-    if not SAFE_TABLE_NAME.match(name or ""):
+    if not SAFE_TABLE_NAME.fullmatch(name or ""):
         raise ValueError(f"unsafe table name {name!r}: only letters, digits and underscore are allowed")
     return name
 

@@ -9,9 +9,9 @@ A micro-batch may hold many hours (``files_per_trigger`` files of arrivals);
 ``run_batches`` applies them in hour order in one set of jobs with the same
 result as one hour at a time. Progress is saved in the stream checkpoint.
 A micro-batch that stopped halfway is replayed with the same files after a
-restart and, since every write replaces only its own batches' partitions,
-the replay repairs it; replaying a finished micro-batch changes nothing.
-Hours must arrive in order: files are taken oldest first by modification time.
+restart under the same run number, and the replay repairs it; replaying a
+finished micro-batch adds nothing. An hour may be split over micro-batches, and
+hours may arrive in any order.
 """
 
 from __future__ import annotations
@@ -36,6 +36,7 @@ def process_arrivals(
     days: int = rules.RECENT_DAYS,
     stored_history_days: int | None = None,
     after_step: Callable[[str], None] | None = None,
+    purpose: str | None = None,
 ) -> None:
     """Apply one micro-batch of arrived rows to the store, hour by hour.
 
@@ -45,7 +46,7 @@ def process_arrivals(
     """
     slices = hourly_batches(arrivals.select(*schemas.FEED_COLUMNS), days).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        run_batches(store, slices, stored_history_days=stored_history_days, with_report=False, after_step=after_step)
+        run_batches(store, slices, stored_history_days=stored_history_days, with_report=False, after_step=after_step, purpose=purpose)
     finally:
         slices.unpersist()
 
@@ -79,7 +80,7 @@ def run_ingest_stream(
     def handle(batch: DataFrame, epoch_id: int) -> None:
         step_hook = (lambda step: after_step(epoch_id, step)) if after_step else None
         log.info("micro-batch %s", epoch_id)
-        process_arrivals(batch, store, days, stored_history_days, step_hook)
+        process_arrivals(batch, store, days, stored_history_days, step_hook, purpose=f"micro-batch {epoch_id} of {checkpoint_path}")
 
     query = (
         arrivals.writeStream.foreachBatch(handle)
