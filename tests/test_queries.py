@@ -115,8 +115,12 @@ def test_parse_timestamp_reads_every_landed_date(spark):
 
 
 def test_require_columns_names_missing_columns(spark):
-    rows = J.require_columns_job(spark, data_dir("sf0.01")).collect()
-    assert all(r.missing_column in ("transaction_id", "sender_phone", "receiver_phone", "transaction_type", "amount", "transaction_date") for r in rows)
+    required = ("transaction_id", "sender_phone", "receiver_phone", "transaction_type", "amount", "transaction_date")
+    folder = data_dir("sf0.01")
+    heads = J.Folder(spark, folder).drops().filter("line_no = 1").collect()
+    want = {(h.file_name, c) for h in heads for c in required if c not in h.line.split(",")}
+    rows = J.require_columns_job(spark, folder).collect()
+    assert want and {(r.file_name, r.missing_column) for r in rows} == want
 
 
 def test_dashboard_datasets_equal_the_single_jobs(spark):

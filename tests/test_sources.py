@@ -85,3 +85,12 @@ def test_sql_query_rows_and_statement_count(spark, scratch):
         assert spark.table("sql_dst").count() == 2
     finally:
         spark.sql("DROP TABLE IF EXISTS sql_dst")
+
+
+def test_a_header_of_75_columns_keeps_every_named_field(spark):
+    from walletlake.sources.landed import landed_fields
+
+    names = [f"extra{n}" for n in range(73)] + ["amount", "location"]
+    lines = [("f", 1, ",".join(names)), ("f", 2, ",".join(["x"] * 73 + ["5.00", "Nairobi"]))]
+    rows = landed_fields(spark.createDataFrame(lines, "file_name string, line_no int, line string"), ["amount", "location"]).collect()
+    assert [(r.amount, r.location) for r in rows] == [("5.00", "Nairobi")]

@@ -19,6 +19,7 @@ and return what they wrote, read back.
 
 from __future__ import annotations
 
+import logging
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -36,6 +37,8 @@ from ..session import scratch_path
 from ..sources.store import TableStore, sql_query, write_table
 from . import pipeline as P
 
+log = logging.getLogger(__name__)
+
 AS_OF = datetime(2026, 4, 1)
 REPORT_DAY = date(2026, 3, 25)
 FRESHNESS_AS_OF = datetime(2026, 3, 26, 0, 30)
@@ -228,9 +231,11 @@ def impute_mode_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def clean_job(spark: SparkSession, folder: str) -> DataFrame:
-    """The cleaned feed; its rows-in and rows-out counts are observed on the first action."""
-    cleaned, _ = CL.clean(Folder(spark, folder).feed(), report=True)
-    return cleaned.select(*schemas.FEED_COLUMNS)
+    """The cleaned feed; its row counts in and out are logged."""
+    cleaned, counts = CL.clean(Folder(spark, folder).feed(), report=True)
+    rows = P._materialize(cleaned.select(*schemas.FEED_COLUMNS))
+    log.info("clean: %s", counts.counts())
+    return rows
 
 
 def touched_dates_job(spark: SparkSession, folder: str, as_of: datetime = AS_OF) -> DataFrame:
@@ -263,7 +268,10 @@ def enrich_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def transform_job(spark: SparkSession, folder: str) -> DataFrame:
-    return P.transform(Folder(spark, folder).feed()).frame
+    """The transformed feed; the validation report of the raw rows is logged first."""
+    result = P.transform(Folder(spark, folder).feed())
+    P.log_report(result.report)
+    return result.frame
 
 
 def run_summary_job(spark: SparkSession, folder: str, as_of: datetime = AS_OF) -> DataFrame:

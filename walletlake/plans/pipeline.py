@@ -253,6 +253,12 @@ def recent_slice(feed: DataFrame, as_of: datetime, days: int = rules.RECENT_DAYS
     return filter_recent(feed, as_of, days).withColumn(BATCH, F.lit(batch_label(as_of))).withColumn(AS_OF, ntz_literal(as_of))
 
 
+def log_report(report: DataFrame) -> None:
+    """Log each check of a validation report."""
+    for row in report.collect():
+        log.info("validation %s %s: %s", row["check"], row["column_name"], row["value"])
+
+
 def rolling_etl_run(store: TableStore, feed: DataFrame, as_of: datetime, days: int = rules.RECENT_DAYS) -> RunOutcome:
     """The hourly run: audit, transform and load the last ``days`` of the feed,
     refresh the touched daily summaries and raise alerts.
@@ -261,8 +267,7 @@ def rolling_etl_run(store: TableStore, feed: DataFrame, as_of: datetime, days: i
     """
     outcome = run_batches(store, recent_slice(feed, as_of, days))
     if outcome.report is not None:
-        for row in outcome.report.collect():
-            log.info("validation %s %s: %s", row["check"], row["column_name"], row["value"])
+        log_report(outcome.report)
     if outcome.summary is not None:
         log.info("run summary: %s", outcome.summary.first().asDict())
     return outcome

@@ -21,9 +21,6 @@ from .. import rules, schemas
 from ..functions.columns import parse_timestamp
 from ..operators.ordering import broadcast_if_small, with_global_position
 
-# Widest header expected in a landed file; lines are parsed into this many fields.
-MAX_FIELDS = 64
-_PARSE_SCHEMA = ", ".join(f"_c{i} STRING" for i in range(MAX_FIELDS))
 # Marks an unquoted empty field while parsing, so it can be told from a quoted "".
 _UNQUOTED_EMPTY = "\u0000"
 CSV_OPTIONS = {"quote": '"', "escape": '"', "nullValue": _UNQUOTED_EMPTY, "emptyValue": ""}
@@ -83,11 +80,13 @@ def landed_fields(lines: DataFrame, columns: Sequence[str], missing_tokens: Sequ
     token are NULL. Files are joined to their own header (one row per file).
     """
     hdr = headers(lines)
+    width = hdr.agg(F.max(F.size("names"))).first()[0] or 1  # the widest header; fields beyond it have no name
+    parse_schema = ", ".join(f"_c{i} STRING" for i in range(width))
     data = lines.filter(F.col("line_no") > 1).withColumn(
-        "_fields", F.from_csv(F.col("line"), _PARSE_SCHEMA, CSV_OPTIONS)
+        "_fields", F.from_csv(F.col("line"), parse_schema, CSV_OPTIONS)
     )
-    data = data.select("file_name", "line_no", F.array(*[F.col(f"_fields._c{i}") for i in range(MAX_FIELDS)]).alias("_fields"))
-    joined = data.join(broadcast_if_small(hdr, 1_000_000), "file_name")
+    data = data.select("file_name", "line_no", F.array(*[F.col(f"_fields._c{i}") for i in range(width)]).alias("_fields"))
+    joined = data.join(broadcast_if_small(hdr), "file_name")
     cols = []
     for c in columns:
         v = _field(F.col("names"), F.col("_fields"), c)
@@ -136,7 +135,6 @@ def require_columns(lines: DataFrame, required: Sequence[str] = schemas.REQUIRED
         .groupBy("file_name")
         .agg(F.array_sort(F.collect_list("missing_column")).alias("cols"))
         .orderBy("file_name")
-        .limit(50)
         .collect()
     )
     if missing:
