@@ -18,20 +18,26 @@ FUNCTION_WORDS = r"(?i)(?<!\S)(?:the|and|of|to|in|der|die|und|das|mit|de|la|le|e
 REPEATED_WORD = r"(?<!\S)(\S+) (?=\1(?!\S))"
 
 
-def labellers(text: Column) -> dict[str, Column]:
-    """Overlapping heuristics, each voting on the whole text: 1 good, 0 bad, -1 no opinion.
+def with_votes(texts: DataFrame) -> DataFrame:
+    """Adds ``pattern``, the votes of overlapping heuristics on the whole text: 1 good, 0 bad, -1 no opinion.
 
     The first four know one kind of junk each and say nothing about other
     texts. The others judge prose in general, once there are enough words
-    that do not just repeat.
+    that do not just repeat. Each text is measured once, before the votes.
     """
-    chars = F.nullif(F.length(text), F.lit(0))
-    words = F.nullif(F.size(F.filter(F.split(text, r"\s+"), lambda word: word != "")), F.lit(0))
-    symbols = (chars - F.length(F.translate(text, SYMBOLS, ""))) / chars
-    capitals = F.regexp_count(text, F.lit(r"\p{Lu}")) / chars
-    repeats = F.regexp_count(text, F.lit(REPEATED_WORD)) / words
-    common = F.regexp_count(text, F.lit(FUNCTION_WORDS)) / words
-    stops = (chars - F.length(F.translate(text, ".?", ""))) / words
+    text = F.col("text")
+    measured = texts.select(
+        "text",
+        F.nullif(F.length(text), F.lit(0)).alias("chars"),
+        F.nullif(F.regexp_count(text, F.lit(r"\S+")), F.lit(0)).alias("words"),
+        F.length(F.translate(text, SYMBOLS, "")).alias("plain"),
+        F.regexp_count(text, F.lit(r"\p{Lu}")).alias("capitals"),
+        F.regexp_count(text, F.lit(REPEATED_WORD)).alias("repeats"),
+        F.regexp_count(text, F.lit(FUNCTION_WORDS)).alias("common"),
+        F.length(F.translate(text, ".?", "")).alias("unstopped"),
+    )
+    chars, words = F.col("chars"), F.col("words")
+    repeats, common, stops = F.col("repeats") / words, F.col("common") / words, (chars - F.col("unstopped")) / words
 
     def junk(found: Column) -> Column:
         return F.when(found, 0).otherwise(-1)
@@ -39,14 +45,15 @@ def labellers(text: Column) -> dict[str, Column]:
     def prose(good: Column, bad: Column) -> Column:
         return F.when((words < 20) | (repeats > 0.15), -1).when(bad, 0).when(good, 1).otherwise(-1)
 
-    return {
-        "symbols": junk(symbols > 0.03),
-        "capitals": junk((capitals > 0.2) & (words >= 5)),
-        "repeats": junk(repeats > 0.15),
-        "word_length": junk(chars / words > 30),
-        "function_words": prose(common > 0.12, common < 0.04),
-        "sentences": prose((stops > 0.02) & (stops < 0.4), (stops > 0.8) | (stops < 0.002)),
-    }
+    votes = F.array(
+        junk((chars - F.col("plain")) / chars > 0.03),  # symbols
+        junk((F.col("capitals") / chars > 0.2) & (words >= 5)),
+        junk(repeats > 0.15),
+        junk(chars / words > 30),  # no real words
+        prose(common > 0.12, common < 0.04),  # function words
+        prose((stops > 0.02) & (stops < 0.4), (stops > 0.8) | (stops < 0.002)),  # sentences
+    )
+    return measured.select("text", votes.alias("pattern"))
 
 
 def fit_labellers(patterns: dict[tuple[int, ...], int], rounds: int = 200) -> tuple[dict[tuple[int, ...], float], np.ndarray]:
@@ -98,14 +105,13 @@ def score_quality(docs: DataFrame, text_column: str = "text", sample_rows: int =
     """
     docs = docs.drop("quality_score")
     text = whole_text(text_column)
-    pattern = F.array(*labellers(F.col("text")).values())
-    counted = docs.select(text.alias("text")).groupBy(pattern.alias("pattern")).agg(F.count("*").alias("n")).collect()
+    counted = with_votes(docs.select(text.alias("text"))).groupBy("pattern").agg(F.count("*").alias("n")).collect()
     if not counted:
         return docs.withColumn("quality_score", F.lit(None).cast("double"))
     posterior, _ = fit_labellers({tuple(row["pattern"]): row["n"] for row in counted})
     chances = F.create_map(*chain.from_iterable((F.lit(",".join(map(str, votes))), F.lit(chance)) for votes, chance in posterior.items()))
 
-    sample = docs.select(text.alias("text")).orderBy(F.xxhash64("text")).limit(sample_rows).withColumn("pattern", pattern)
+    sample = with_votes(docs.select(text.alias("text")).orderBy(F.xxhash64("text")).limit(sample_rows))
     known = style_features(sample, "text").select("features", F.element_at(chances, F.array_join("row.pattern", ",")).alias("good")).persist()
     classes = F.explode(F.array(F.struct(F.lit(1.0).alias("label"), F.col("good").alias("weight")), F.struct(F.lit(0.0).alias("label"), (1 - F.col("good")).alias("weight"))))
     model = logistic(known.select("features", classes.alias("c")).select("features", "c.*").where("weight > 0"), "label", penalty=1e-4, weight="weight")
