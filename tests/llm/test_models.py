@@ -128,3 +128,10 @@ def test_mixing_meets_its_targets(spark):
     assert mixed.columns == docs.columns
     assert {row["doc_id"] for row in mixed.collect()} == set(range(len(texts)))
     assert mixing.mix(docs.limit(0), labelled, {"a": 1.0}).count() == 0
+
+
+def test_scorer_sample_is_bounded_and_complete_when_small(spark):
+    docs = spark.range(300).selectExpr("id doc_id", "if(id % 3 = 0, 'one common text', concat('text ', id)) text")
+    text = quality.whole_text()
+    assert quality.text_sample(docs, text, 50).count() == 50
+    assert quality.text_sample(docs, text, 1000).where("text = 'one common text'").count() == 100

@@ -89,6 +89,17 @@ def style_features(docs: DataFrame, text_column: str) -> DataFrame:
     return hashed(packed(docs, F.split(shapes, r"\s+")), "text", BUCKETS, present_only=False).drop("text")
 
 
+def text_sample(docs: DataFrame, text: Column, rows: int) -> DataFrame:
+    """``text`` of at most ``rows`` documents, those whose rows have the smallest hashes.
+
+    Only hashes are sorted. The texts themselves stay spread over all tasks,
+    and copies of one text are as frequent here as among the documents.
+    """
+    marked = docs.select(text.alias("text"), F.xxhash64(F.struct("*")).alias("mark"))
+    last = marked.select("mark").orderBy("mark").limit(rows).agg(F.max("mark")).first()[0]
+    return marked.where(F.col("mark") <= F.lit(last)).dropDuplicates(["mark"]).select("text")
+
+
 def score_quality(docs: DataFrame, text_column: str = "text", sample_rows: int = SAMPLE_ROWS) -> DataFrame:
     """The rows with ``quality_score``, the chance from 0 to 1 that a text is good prose.
 
@@ -97,7 +108,7 @@ def score_quality(docs: DataFrame, text_column: str = "text", sample_rows: int =
     2. Expectation-maximisation estimates each labeller's accuracy from the
        pattern counts, and with it the posterior label of each pattern.
     3. A hashed linear scorer is fitted on at most ``sample_rows`` documents,
-       chosen by a hash of their text, each weighted by its posterior.
+       chosen by a hash of their row, each weighted by its posterior.
     4. The scorer rates the whole text of every document.
 
     NULL and empty texts get no votes and are rated like any other. An empty
@@ -111,7 +122,7 @@ def score_quality(docs: DataFrame, text_column: str = "text", sample_rows: int =
     posterior, _ = fit_labellers({tuple(row["pattern"]): row["n"] for row in counted})
     chances = F.create_map(*chain.from_iterable((F.lit(",".join(map(str, votes))), F.lit(chance)) for votes, chance in posterior.items()))
 
-    sample = with_votes(docs.select(text.alias("text")).orderBy(F.xxhash64("text")).limit(sample_rows))
+    sample = with_votes(text_sample(docs, text, sample_rows))
     known = style_features(sample, "text").select("features", F.element_at(chances, F.array_join("row.pattern", ",")).alias("good")).persist()
     classes = F.explode(F.array(F.struct(F.lit(1.0).alias("label"), F.col("good").alias("weight")), F.struct(F.lit(0.0).alias("label"), (1 - F.col("good")).alias("weight"))))
     model = logistic(known.select("features", classes.alias("c")).select("features", "c.*").where("weight > 0"), "label", penalty=1e-4, weight="weight")
