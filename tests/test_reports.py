@@ -1,7 +1,9 @@
 import duckdb
 import pytest
 
+from walletlake.plans import repairs
 from walletlake.plans import reports as R
+from walletlake.streaming import validation
 
 from .conftest import data_dir
 
@@ -10,6 +12,8 @@ REPORTS = [
     (R.alert_case_report, R.ALERT_CASES_SQL),
     (R.load_completeness, R.LOAD_COMPLETENESS_SQL),
     (R.user_activity_profile, R.USER_ACTIVITY_SQL),
+    (repairs.repair_repeated_loads, repairs.REPAIRED_SUMMARY_SQL),
+    (validation.run_validation_report, validation.HOURLY_REPORTS_SQL),
 ]
 
 

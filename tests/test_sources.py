@@ -80,9 +80,11 @@ def test_sql_query_rows_and_statement_count(spark, scratch):
     assert sorted(map(tuple, rows.collect())) == [("a", 1), ("b", 1)]
     spark.sql(f"CREATE TABLE sql_dst (n INT, k STRING) USING parquet LOCATION '{scratch}/sql_dst'")
     try:
-        done = sql_query(spark, "INSERT INTO sql_dst SELECT n, k FROM sql_src WHERE k = :k", {"k": "a"}, target="sql_dst")
+        done = sql_query(spark, "SELECT n, k FROM sql_src WHERE k = :k", {"k": "a"}, target="sql_dst")
         assert done.collect()[0].num_affected_rows == 2
         assert spark.table("sql_dst").count() == 2
+        none = sql_query(spark, "SELECT n, k FROM sql_src WHERE k = :k", {"k": "z"}, target="sql_dst")
+        assert none.collect()[0].num_affected_rows == 0
     finally:
         spark.sql("DROP TABLE IF EXISTS sql_dst")
 
@@ -94,3 +96,10 @@ def test_a_header_of_75_columns_keeps_every_named_field(spark):
     lines = [("f", 1, ",".join(names)), ("f", 2, ",".join(["x"] * 73 + ["5.00", "Nairobi"]))]
     rows = landed_fields(spark.createDataFrame(lines, "file_name string, line_no int, line string"), ["amount", "location"]).collect()
     assert [(r.amount, r.location) for r in rows] == [("5.00", "Nairobi")]
+
+
+def test_csv_refuses_text_with_a_line_break(spark, scratch):
+    from walletlake.sources.landed import write_csv
+
+    with pytest.raises(Exception, match="line break"):
+        write_csv(spark.createDataFrame([("two\nlines",)], "location string"), f"{scratch}/broken")

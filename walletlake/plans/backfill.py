@@ -39,3 +39,13 @@ def backfill_date(store: TableStore, feed: DataFrame, day: date | None, as_of: d
     store.write_daily(daily_summary(facts))
     store.finish_run(run, purpose, top)
     return True
+
+
+def backfill_missed_days(store: TableStore, feed: DataFrame, first_day: date, as_of: datetime, last_day: date | None = None) -> list[date]:
+    """Backfill each day in turn, up to the one before ``as_of`` if no last day is given.
+
+    Returns the days that had feed rows. Repeating it changes nothing.
+    """
+    last_day = last_day or (as_of - timedelta(days=1)).date()
+    days = [first_day + timedelta(days=n) for n in range((last_day - first_day).days + 1)]
+    return [day for day in days if backfill_date(store, feed, day, as_of)]

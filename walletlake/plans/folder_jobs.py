@@ -21,6 +21,7 @@ from __future__ import annotations
 
 import logging
 from datetime import date, datetime
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -348,35 +349,25 @@ def kpi_summary_job(spark: SparkSession, folder: str, as_of: datetime = AS_OF) -
 
 
 def dashboard_tables_job(spark: SparkSession, folder: str, as_of: datetime = AS_OF) -> DataFrame:
-    """Every dashboard dataset from one persisted view, as (dataset, label, value) rows.
+    """Every row of every dashboard dataset, the view included, as (dataset, row).
 
-    ``label`` names the group (a date, type, hour, band, channel, location or
-    category plus the measure) and ``value`` holds the measure as text.
+    ``row`` is the dataset's row as JSON with all of its columns. The result is
+    stored, so that the shared view does not stay in memory.
     """
     f = Folder(spark, folder)
     tables = A.dashboard_tables(f.facts(), f.daily(), as_of)
-    parts = []
-    for name, frame in tables.items():
-        if name in ("view", "value_measures", "amount_vs_risk"):
-            continue
-        key_cols = [c for c in frame.columns if frame.schema[c].dataType.typeName() in ("string", "date", "integer")]
-        measures = [c for c in frame.columns if c not in key_cols]
-        label_key = F.concat_ws("|", *[F.col(k).cast("string") for k in key_cols]) if key_cols else F.lit("")
-        for m in measures:
-            parts.append(
-                frame.select(
-                    F.lit(name).alias("dataset"),
-                    F.concat_ws(":", label_key, F.lit(m)).alias("label"),
-                    F.col(m).cast("string").alias("value"),
-                )
-            )
-    points = tables["amount_vs_risk"].agg(F.count(F.lit(1)).cast("string").alias("value")).select(
-        F.lit("amount_vs_risk").alias("dataset"), F.lit("points").alias("label"), "value"
-    )
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out.unionByName(points)
+    shared = [tables["view"], tables.pop("value_measures")]
+    parts = [
+        frame.select(F.lit(name).alias("dataset"), F.to_json(F.struct("*"), {"ignoreNullFields": "false"}).alias("row"))
+        for name, frame in tables.items()
+    ]
+    path = scratch_path(spark, "dashboard")
+    try:
+        reduce(DataFrame.unionByName, parts).write.parquet(path)
+    finally:
+        for frame in shared:
+            frame.unpersist()
+    return spark.read.parquet(path)
 
 
 # ---- stored tables: loads, keys, upserts, alerts --------------------------

@@ -22,12 +22,16 @@ SESSION_DEFAULTS = {
 }
 
 
-def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app_name: str = "walletlake", extra: dict | None = None) -> SparkSession:
-    """Create (or reuse) a session configured for the library's jobs."""
+def build_session(master: str = "local[*]", shuffle_partitions: int | None = None, app_name: str = "walletlake", extra: dict | None = None) -> SparkSession:
+    """Create (or reuse) a session configured for the library's jobs.
+
+    The number of shuffle partitions is Spark's own setting unless given.
+    """
     builder = SparkSession.builder.master(master).appName(app_name)
     for key, value in SESSION_DEFAULTS.items():
         builder = builder.config(key, value)
-    builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
+    if shuffle_partitions:
+        builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
     for key, value in (extra or {}).items():
         builder = builder.config(key, value)
     spark = builder.getOrCreate()
@@ -52,6 +56,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     if not configured:
         configured = spark.sparkContext.getCheckpointDir()
     if not configured:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all machines of the cluster share")
         configured = tempfile.mkdtemp(prefix="walletlake-ckpt-")
         spark.conf.set("spark.checkpoint.dir", configured)
     if spark.sparkContext.getCheckpointDir() is None:

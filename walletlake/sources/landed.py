@@ -159,10 +159,19 @@ def write_csv(df: DataFrame, path: str) -> None:
 
     Timestamps keep microseconds, text keeps leading and trailing spaces,
     fields with commas or quotes are quoted, NULL is an unquoted empty field
-    and an empty string a quoted one.
+    and an empty string a quoted one. Files are read line by line, so text
+    with a line break fails the write.
     """
+    def one_line(field: T.StructField) -> Column:
+        value = F.col(f"`{field.name}`")
+        if not isinstance(field.dataType, T.StringType):
+            return value
+        refused = F.raise_error(F.lit(f"column {field.name} holds a line break, which a CSV line cannot carry"))
+        return F.when(value.rlike(r"[\r\n]"), refused.cast("string")).otherwise(value).alias(field.name)
+
     (
-        df.write.option("header", True)
+        df.select(*map(one_line, df.schema.fields))
+        .write.option("header", True)
         .option("quote", '"')
         .option("escape", '"')
         .option("ignoreLeadingWhiteSpace", False)

@@ -19,7 +19,7 @@ from __future__ import annotations
 import re
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -281,14 +281,13 @@ def write_table(df: DataFrame, root: str, name: str, mode: str = "append", jdbc_
 def sql_query(spark: SparkSession, query: str, params: dict | None = None, target: str | None = None) -> DataFrame:
     """Run caller-written SQL with named parameters (``:name`` markers).
 
-    A query returns its rows. For a statement that adds rows to a table
-    (``INSERT``), name that table as ``target``: the statement runs at once
-    and the answer is one row, ``num_affected_rows``, the number of rows the
-    table gained.
+    The answer is the query's rows. Given ``target``, the rows are added to
+    that table instead, by position, and the answer is one row,
+    ``num_affected_rows``: how many were written, counted on the way.
     """
+    rows = spark.sql(query, args=params or None)
     if target is None:
-        return spark.sql(query, args=params or None)
-    before = spark.table(target).count()
-    spark.sql(query, args=params or None).collect()
-    gained = spark.table(target).count() - before
-    return spark.createDataFrame([(gained,)], "num_affected_rows long")
+        return rows
+    written = Observation()
+    rows.observe(written, F.count(F.lit(1)).alias("n")).write.insertInto(target)
+    return spark.createDataFrame([(written.get.get("n", 0),)], "num_affected_rows long")
