@@ -13,7 +13,9 @@ from pyspark.sql import functions as F
 
 from .. import rules, schemas
 from ..functions import columns as C
+from ..session import checkpoint_root
 from .ordering import broadcast_if_small
+from .quantiles import exact_quantiles
 from .summaries import avg_to_cents
 
 VIEW_EXTRA_COLUMNS = ["daily_total", "daily_amount", "daily_fraud_attempts"]
@@ -124,16 +126,17 @@ def amount_box_stats(view: DataFrame, group_col: str = "category", whisker: floa
 
     Quartiles interpolate linearly. Whiskers are the furthest amounts within
     ``whisker`` x IQR of the box, never inside it; outliers lie beyond them.
-    Two passes: exact percentiles per group, then the whisker aggregates with
-    the per-group quartiles broadcast back (one row per group, size-checked).
+    Two passes: exact quartiles per group by counting cents, stored once, then
+    the whisker aggregates with the quartiles broadcast back (one row per
+    group, size-checked).
     """
     rows = view.filter(F.col(group_col).isNotNull() & F.col("amount").isNotNull()).select(
-        group_col, F.col("amount").cast("double").alias("_amt")
+        group_col, F.col("amount").cast("double").alias("_amt"), (F.col("amount") * 100).cast("long").alias("_cents")
     )
-    quart = rows.groupBy(group_col).agg(
-        F.count(F.lit(1)).cast("long").alias("n"),
-        F.percentile("_amt", [0.25, 0.5, 0.75]).alias("_q"),
-    ).select(group_col, "n", F.col("_q")[0].alias("q1"), F.col("_q")[1].alias("median"), F.col("_q")[2].alias("q3"))
+    quart = exact_quantiles(rows, "_cents", [0.25, 0.5, 0.75], [group_col])
+    quart = quart.select(group_col, "n", *[(F.col("quantiles")[i] / 100).alias(name) for i, name in enumerate(("q1", "median", "q3"))])
+    checkpoint_root(view.sparkSession)
+    quart = quart.checkpoint()
     quart = quart.withColumn("_lo", F.col("q1") - F.lit(whisker) * (F.col("q3") - F.col("q1"))).withColumn(
         "_hi", F.col("q3") + F.lit(whisker) * (F.col("q3") - F.col("q1"))
     )

@@ -18,6 +18,7 @@ from pyspark.sql import types as T
 from .. import rules, schemas
 from ..functions.columns import clip_risk, ntz_literal
 from ..session import checkpoint_root
+from .quantiles import exact_quantiles
 
 
 def dedup_keep_first(df: DataFrame, id_col: str = "transaction_id", seq_col: str = "ingest_seq", batch_cols: Sequence[str] = ()) -> DataFrame:
@@ -62,21 +63,21 @@ def _from_cents(cents: Column, dtype: T.DataType) -> Column:
     return (F.round(cents, 0).cast("decimal(38,0)") / F.lit(100)).cast(dtype)
 
 
-def median_fills(df: DataFrame, cols: Sequence[str] = schemas.MEDIAN_FILLED_COLUMNS, batch_cols: Sequence[str] = (), exact: bool = True, accuracy: int = 10000, extra: Sequence[Column] = ()) -> DataFrame:
+def median_fills(df: DataFrame, cols: Sequence[str] = schemas.MEDIAN_FILLED_COLUMNS, batch_cols: Sequence[str] = (), exact: bool = True, accuracy: int = 10000) -> DataFrame:
     """Per group, the median of each column as ``_fill_<col>``.
 
     The exact median interpolates between the two middle values of an even
     count; it is taken on whole cents and rounded half up. The approximate
     one is a value of the column whose rank is within 1/accuracy of the middle.
     """
-    aggs = []
-    for c in cols:
-        if exact:
-            med = F.median(_cents(c))
-        else:
-            med = F.percentile_approx(_cents(c), 0.5, accuracy).cast("double")
-        aggs.append(_from_cents(med, df.schema[c].dataType).alias(f"_fill_{c}"))
-    return df.groupBy(*batch_cols).agg(*aggs, *extra)
+    def fill(cents: Column, c: str) -> Column:
+        return _from_cents(cents, df.schema[c].dataType).alias(f"_fill_{c}")
+
+    if not exact:
+        return df.groupBy(*batch_cols).agg(*[fill(F.percentile_approx(_cents(c), 0.5, accuracy).cast("double"), c) for c in cols])
+    long = df.select(*batch_cols, *[_cents(c).alias(c) for c in cols]).unpivot(list(batch_cols), list(cols), "_column", "_cents")
+    medians = exact_quantiles(long, "_cents", [0.5], [*batch_cols, "_column"])
+    return medians.groupBy(*batch_cols).agg(*[fill(F.max(F.when(F.col("_column") == c, F.col("quantiles")[0])), c) for c in cols])
 
 
 def impute_median(df: DataFrame, cols: Sequence[str] = schemas.MEDIAN_FILLED_COLUMNS, batch_cols: Sequence[str] = (), exact: bool = True) -> DataFrame:
@@ -187,17 +188,14 @@ def clean(df: DataFrame, batch_cols: Sequence[str] = (), exact_median: bool = Tr
     if materialize:
         checkpoint_root(kept.sparkSession)
         kept = kept.checkpoint(eager=True)
-    # One pass gives the median fills and tells which text columns hold NULLs.
+    # Only columns that hold NULLs need a fill value.
     text_cols = [c for c in schemas.MODE_FILLED_COLUMNS if c not in set(mode_exclude)]
-    medians = median_fills(kept, batch_cols=batch_cols, exact=exact_median, extra=[
-        F.count_if(F.col(c).isNull()).alias(f"_nulls_{c}") for c in text_cols])
-    median_rows = medians.collect()
-    with_nulls = [c for c in text_cols if any(r[f"_nulls_{c}"] for r in median_rows)]
-    fills = kept.sparkSession.createDataFrame(median_rows, medians.schema).drop(*[f"_nulls_{c}" for c in text_cols])
-    filled = _fill_by_group(kept, fills, schemas.MEDIAN_FILLED_COLUMNS, batch_cols)
+    with_nulls = columns_with_nulls(kept, [*schemas.MEDIAN_FILLED_COLUMNS, *text_cols])
+    money, text = [c for c in with_nulls if c not in text_cols], [c for c in with_nulls if c in text_cols]
+    filled = impute_median(kept, money, batch_cols, exact_median) if money else kept
     filled = impute_risk_zero(filled)
-    if with_nulls:
-        filled = _fill_by_group(filled, mode_fills(kept, with_nulls, batch_cols), with_nulls, batch_cols)
+    if text:
+        filled = _fill_by_group(filled, mode_fills(kept, text, batch_cols), text, batch_cols)
     out = drop_negative_amounts(filled).withColumn("fraud_risk_score", clip_risk("fraud_risk_score"))
     if report:
         out = out.observe(rows_out, F.count(F.lit(1)).alias("rows"))

@@ -240,8 +240,9 @@ def clean_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def touched_dates_job(spark: SparkSession, folder: str, as_of: datetime = AS_OF) -> DataFrame:
-    batch = CL.filter_recent(Folder(spark, folder).feed(), as_of)
-    return S.touched_dates(CL.clean(batch))
+    """The days a run must summarise again. Of the cleaning steps, only those that drop rows matter."""
+    kept = CL.dedup_keep_first(CL.filter_recent(Folder(spark, folder).feed(), as_of))
+    return S.touched_dates(CL.drop_negative_amounts(CL.impute_median(kept, ["amount"])))
 
 
 # ---- per-sender sequence ------------------------------------------------
