@@ -28,12 +28,12 @@ from .. import rules, schemas
 from ..functions.columns import ntz_literal
 from ..operators.cleaning import clean, conform_schema, filter_recent
 from ..operators.features import enrich
-from ..operators.ordering import with_global_position
+from ..operators.ordering import broadcast_if_small, with_global_position
 from ..operators.quality import validate
 from ..operators.summaries import alert_condition, daily_summary, run_summary
 from ..operators.velocity import latest_earlier_of_lower_rank, minutes_between, velocity_flag
 from ..session import checkpoint_root
-from ..sources.store import BATCH_COL, TableStore, batch_label, run_column, run_of
+from ..sources.store import BATCH_COL, TableStore, batch_label, run_of
 
 log = logging.getLogger(__name__)
 
@@ -75,18 +75,30 @@ def transform(raw: DataFrame, report_counts: bool = False) -> TransformResult:
     return result
 
 
-def _null_safe_anti(left: DataFrame, right_ids: DataFrame, id_col: str = "transaction_id") -> DataFrame:
-    """Rows of ``left`` whose id does not occur in ``right_ids`` (NULL equals NULL).
+# Up to this many distinct ids of a run are broadcast to the stored tables (about 30 bytes each).
+MOST_BROADCAST_IDS = 1_000_000
 
-    The stored side is only projected to its id column: an anti join needs no
-    distinct ids, and deduplicating every stored id would cost a full aggregate.
+
+def _not_stored(left: DataFrame, stored: DataFrame, id_col: str = "transaction_id") -> DataFrame:
+    """Rows of ``left`` whose id does not occur in ``stored`` (NULL equals NULL).
+
+    The stored ids are first reduced to those that ``left`` has, by a
+    broadcast where they are few enough. So the stored history is scanned
+    once, in place, and only ids of the run itself are shuffled.
     """
-    ids = right_ids.select(F.col(id_col).alias("_rid"))
-    return left.join(ids, left[id_col].eqNullSafe(ids["_rid"]), "left_anti")
+    wanted = broadcast_if_small(left.select(F.col(id_col).alias("_wanted")).distinct(), MOST_BROADCAST_IDS)
+    ids = stored.select(F.col(id_col).alias("_rid"))
+    found = ids.join(wanted, ids["_rid"].eqNullSafe(wanted["_wanted"]), "left_semi").distinct()
+    return left.join(found, left[id_col].eqNullSafe(found["_rid"]), "left_anti")
 
 
 def _first_batch_rows(df: DataFrame, id_col: str = "transaction_id") -> DataFrame:
-    """Rows whose batch is the first batch in which their id occurs (NULL ids as one)."""
+    """Rows whose batch is the first batch in which their id occurs (NULL ids as one).
+
+    With a single batch, that is every row.
+    """
+    if df.select(BATCH).distinct().limit(2).count() < 2:
+        return df
     firsts = df.groupBy(F.col(id_col).alias("_fid")).agg(F.min(BATCH).alias("_fbatch"))
     cond = df[id_col].eqNullSafe(firsts["_fid"]) & (df[BATCH] == firsts["_fbatch"])
     return df.join(firsts, cond, "left_semi")
@@ -102,7 +114,7 @@ def audit_rows(store: TableStore, slices: DataFrame, first_batch: str) -> DataFr
     """Raw rows to append to the audit table: each id's rows in its first batch,
     unless the audit table held the id before this run."""
     prior = store.read("audit", other_than=first_batch)
-    fresh = _null_safe_anti(_first_batch_rows(slices), prior)
+    fresh = _not_stored(_first_batch_rows(slices), prior)
     return fresh.select(*schemas.TRANSACTION_COLUMNS, F.col(AS_OF).alias("load_timestamp"), F.col(BATCH).alias(BATCH_COL))
 
 
@@ -115,7 +127,7 @@ def new_fact_rows(store: TableStore, transformed: DataFrame, first_batch: str, t
     """
     prior = store.read("facts", other_than=first_batch)
     top = store.top_ids(first_batch)[0] if top_key is None else top_key
-    fresh = _null_safe_anti(_first_batch_rows(transformed), prior)
+    fresh = _not_stored(_first_batch_rows(transformed), prior)
     order = [F.col(BATCH).asc(), F.col("transaction_date").asc_nulls_last(), F.col("transaction_id").asc_nulls_last()]
     keyed = with_global_position(fresh, order, name="transaction_key", start=top + 1)
     return keyed.withColumn("load_timestamp", F.col(AS_OF)).withColumn(BATCH_COL, F.col(BATCH))
@@ -124,12 +136,10 @@ def new_fact_rows(store: TableStore, transformed: DataFrame, first_batch: str, t
 def new_alert_rows(store: TableStore, first_batch: str, top_alert: int | None = None, scope: list[str] | None = None) -> DataFrame:
     """One open alert per qualifying transaction id that has none.
 
-    Runs over the fact table after this run's fact append. An alert is
-    tagged with the batch in which its transaction first qualified: this run's
-    first batch for facts stored earlier, the loading batch for new facts.
-    With ``scope`` only those fact batches are read (partition pruning): a
-    batch an earlier alert step checked holds no qualifying id without an
-    alert, since alerts are never removed.
+    Runs over the fact table after this run's fact append. Alert ids follow
+    the transaction keys. With ``scope`` only the facts of those runs are read
+    (partition pruning): facts that an earlier alert step checked hold no
+    qualifying id without an alert, since alerts are never removed.
     """
     facts = store.read("facts", with_batch=True)
     if scope is not None:
@@ -143,14 +153,13 @@ def new_alert_rows(store: TableStore, first_batch: str, top_alert: int | None =
                 F.col("transaction_date").alias("alert_timestamp"),
                 F.col("fraud_risk_score").alias("risk_score"),
                 F.col("fraud_category").alias("alert_type"),
-                F.when(run_column() == run_of(first_batch), F.col(BATCH_COL)).otherwise(first_batch).alias("tag"),
             ),
             "transaction_key",
         ).alias("a"),
         F.min("transaction_key").alias("_key"),
     )
     fresh = per_id.join(prior.select("transaction_id").distinct(), "transaction_id", "left_anti")
-    keyed = with_global_position(fresh, [F.col("a.tag").asc(), F.col("_key").asc()], name="alert_id", start=top + 1)
+    keyed = with_global_position(fresh, [F.col("_key").asc()], name="alert_id", start=top + 1)
     return keyed.select(
         "alert_id",
         "transaction_id",
@@ -161,7 +170,7 @@ def new_alert_rows(store: TableStore, first_batch: str, top_alert: int | None =
         F.lit(None).cast("string").alias("analyst_assigned"),
         F.lit(None).cast("string").alias("resolution_notes"),
         F.lit(None).cast("timestamp_ntz").alias("resolved_timestamp"),
-        F.col("a.tag").alias(BATCH_COL),
+        F.lit(first_batch).alias(BATCH_COL),
     )
 
 
@@ -222,10 +231,10 @@ def run_batches(
     store.write_batches("facts", new_fact_rows(store, transformed, first, top_key))
     done("facts")
     # 4. Summaries of every touched day, over all facts now stored.
-    store.write_daily(daily_summary(store.read("facts"), touched_days(transformed)))
+    store.write_daily(touched_summaries(store, transformed))
     done("daily")
-    # 5. Alerts for qualifying facts that have none, in fact batches not yet checked.
-    scope = store.unchecked_fact_batches(first)
+    # 5. Alerts for qualifying facts that have none, among those not yet checked.
+    scope = store.unchecked_runs(first)
     done("alert scope")
     store.write_batches("alerts", new_alert_rows(store, first, top_alert, scope))
     store.mark_checked(scope, first)
@@ -236,16 +245,15 @@ def run_batches(
     return outcome
 
 
-# Touched days are passed to the fact scan as a literal list up to this many,
-# where Parquet statistics can skip row groups; beyond it, as a semi join.
-MAX_LITERAL_DAYS = 1000
-
+def touched_summaries(store: TableStore, transformed: DataFrame) -> DataFrame:
+    """New summaries of every day that a transformed batch touches, over all stored facts.
 
-def touched_days(transformed: DataFrame) -> DataFrame | list:
-    """The distinct non-NULL dates of a transformed batch, as a list when short."""
-    dates = transformed.select("date_part_date").filter(F.col("date_part_date").isNotNull()).distinct()
-    few = dates.limit(MAX_LITERAL_DAYS + 1).collect()
-    return [r[0] for r in few] if len(few) <= MAX_LITERAL_DAYS else dates
+    The range of days is pushed down to the scan, and days inside it that the
+    batch does not touch are left out by a semi join.
+    """
+    days = transformed.select("date_part_date").distinct()
+    first, last = days.agg(F.min("date_part_date"), F.max("date_part_date")).first()
+    return daily_summary(store.read("facts").filter(F.col("date_part_date").between(F.lit(first), F.lit(last))), days)
 
 
 def recent_slice(feed: DataFrame, as_of: datetime, days: int = rules.RECENT_DAYS) -> DataFrame:
@@ -304,7 +312,7 @@ def with_stored_history_gaps(store: TableStore, transformed: DataFrame, first_ba
         .join(senders, "sender_phone", "left_semi")
         .select("sender_phone", "transaction_date", F.lit(0).alias("_rank"))
     )
-    inserted = _null_safe_anti(_first_batch_rows(transformed), store.read("facts", other_than=first_batch))
+    inserted = _not_stored(_first_batch_rows(transformed), store.read("facts", other_than=first_batch))
     inserted = inserted.select("sender_phone", "transaction_date", rank_of[F.col(BATCH)].alias("_rank"))
     candidates = prior.unionByName(inserted).filter(F.col("transaction_date").isNotNull())
     queries = transformed.filter(F.col("sender_phone").isNotNull() & F.col("transaction_date").isNotNull()).select(

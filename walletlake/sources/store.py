@@ -2,11 +2,12 @@
 
 Each run that writes gets its own increasing number, saved when it starts and
 marked when it has finished. Facts, audit rows and alerts are partitioned by
-``load_batch``: the run's number, then the batch within the run. A run that
-stopped halfway keeps its number when it is started again and overwrites only
-its own partitions; a finished run is never rewritten. "Already stored" always
-means stored by any other run, whatever time that run was for. The daily summary table is
-partitioned by ``summary_date``, so an upsert replaces exactly the touched days.
+``load_batch``, the run's number, and facts by their date before that, so that a
+day's summary reads that day alone. A run that stopped halfway keeps its number
+when it is started again and overwrites only its own partitions; a finished run
+is never rewritten. "Already stored" always means stored by any other run,
+whatever time that run was for. The daily summary table is partitioned by
+``summary_date``, so an upsert replaces exactly the touched days.
 
 A store can start from existing tables without copying them: their rows are
 read in place as the base batch, which sorts before every run, and the
@@ -35,13 +36,14 @@ TABLE_SCHEMAS = {
     "daily": schemas.DAILY_SUMMARY_SCHEMA,
 }
 BATCHED_TABLES = ("facts", "audit", "alerts")
-# Column that orders rows inside a batch when the batch is written.
+PARTITIONS = {"facts": ["date_part_date", BATCH_COL], "audit": [BATCH_COL], "alerts": [BATCH_COL], "daily": ["summary_date"]}
+# Column that orders rows inside a partition when it is written.
 WRITE_ORDER = {"facts": "transaction_key", "audit": "transaction_id", "alerts": "alert_id"}
 
 # Bookkeeping kept beside the tables. ``runs``: what each run was for, whether
 # it has finished, and the largest fact key and alert id stored by then, so the
-# next run needs no scan of the fact table. ``alert_scope``: which fact batches an alert step has checked,
-# so later runs look only at fact batches nobody has checked yet.
+# next run needs no scan of the fact table. ``alert_scope``: which runs' facts an
+# alert step has checked, so later runs look only at facts nobody has checked yet.
 RUNS_SCHEMA = T.StructType([
     T.StructField("purpose", T.StringType()),
     T.StructField("finished", T.BooleanType()),
@@ -50,7 +52,7 @@ RUNS_SCHEMA = T.StructType([
     T.StructField(BATCH_COL, T.StringType()),
 ])
 ALERT_SCOPE_SCHEMA = T.StructType([
-    T.StructField("fact_batch", T.StringType()),
+    T.StructField("fact_run", T.StringType()),
     T.StructField("checked_by", T.StringType()),
 ])
 
@@ -75,22 +77,10 @@ def run_of(label: str) -> str:
     return label.split("-", 1)[0]
 
 
-def run_column() -> F.Column:
-    """Column form of :func:`run_of`, over ``load_batch``."""
-    return F.substring_index(F.col(BATCH_COL), "-", 1)
-
-
 class TableStore:
     """Reads and writes the stored tables under ``root``."""
 
-    def __init__(self, spark: SparkSession, root: str, base: dict[str, DataFrame] | None = None, driver_listing_paths: int | None = 10_000):
-        """``driver_listing_paths``: list up to this many partition folders on
-        the driver instead of in a Spark job (set on the session). A store
-        gains one partition per hourly batch, and on a file system with cheap
-        listings a listing job per read costs more than it saves; on object
-        stores with slow listings pass None to keep Spark's setting."""
-        if driver_listing_paths is not None:
-            spark.conf.set("spark.sql.sources.parallelPartitionDiscovery.threshold", str(driver_listing_paths))
+    def __init__(self, spark: SparkSession, root: str, base: dict[str, DataFrame] | None = None):
         self.spark = spark
         self.root = root.rstrip("/")
         self.base = {name: schemas.conform(df, TABLE_SCHEMAS[name]) for name, df in (base or {}).items()}
@@ -124,21 +114,12 @@ class TableStore:
         self._write_book("alert_scope", self.spark.createDataFrame([], ALERT_SCOPE_SCHEMA), "checked_by")
 
     def _write(self, name: str, df: DataFrame) -> None:
-        part = BATCH_COL if name in BATCHED_TABLES else "summary_date"
         self._listed.pop(name, None)
-        df = df.select(*self._storage_schema(name).fieldNames())
-        if name in BATCHED_TABLES:
-            # Range-partition on (batch, key): each batch lands in few files,
-            # and one very large batch still spreads over many write tasks.
-            df = df.repartitionByRange(F.col(BATCH_COL), F.col(WRITE_ORDER[name]))
-        else:
-            df = df.repartition(part)
-        (
-            df.write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(part)
-            .parquet(self.path(name))
-        )
+        # Range-partitioning on (partition, order) puts each partition in few
+        # files, while one very large partition still spreads over many tasks.
+        order = [*PARTITIONS[name], *([WRITE_ORDER[name]] if name in WRITE_ORDER else [])]
+        rows = df.select(*self._storage_schema(name).fieldNames()).repartitionByRange(*order)
+        rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*PARTITIONS[name]).parquet(self.path(name))
 
     def read(self, name: str, other_than: str | None = None, with_batch: bool = False) -> DataFrame:
         """The table, optionally without the rows of the run that label ``other_than`` belongs to."""
@@ -151,13 +132,14 @@ class TableStore:
         if name in self.base:
             own = own.unionByName(self.base[name].withColumn(BATCH_COL, F.lit(BASE_BATCH)))
         if other_than is not None:
-            own = own.filter(run_column() != F.lit(run_of(other_than)))
+            own = own.filter(F.col(BATCH_COL) != run_of(other_than))
         cols = TABLE_SCHEMAS[name].fieldNames() + ([BATCH_COL] if with_batch else [])
         return own.select(*cols)
 
     def write_batches(self, name: str, df: DataFrame) -> None:
-        """Write rows tagged with ``load_batch``, replacing those batches' partitions."""
-        self._write(name, schemas.conform(df, self._storage_schema(name)))
+        """Write rows whose ``load_batch`` names their run, replacing that run's partitions."""
+        run = F.substring_index(F.col(BATCH_COL), "-", 1)
+        self._write(name, schemas.conform(df.withColumn(BATCH_COL, run), self._storage_schema(name)))
 
     def write_daily(self, summaries: DataFrame) -> None:
         """Insert or replace the summary rows of the dates in ``summaries``."""
@@ -211,32 +193,27 @@ class TableStore:
         stopped = F.collect_list(F.when(~F.col("finished"), F.col(BATCH_COL)))
         key, alert, finished, others = runs.agg(F.max("max_transaction_key"), F.max("max_alert_id"), F.max("finished"), stopped).first()
         if not finished:
-            return self._top_stored(run_column() != run_of(label))
-        found = self._top_stored(run_column().isin(others)) if others else (0, 0)
+            return self._top_stored(F.col(BATCH_COL) != run_of(label))
+        found = self._top_stored(F.col(BATCH_COL).isin(others)) if others else (0, 0)
         return max(key or 0, found[0]), max(alert or 0, found[1])
 
     def finish_run(self, run: str, purpose: str, prior: tuple[int, int]) -> None:
         """Mark a run as finished, with the largest ids (scanning only its own partitions)."""
-        key, alert = self._top_stored(run_column() == run)
+        key, alert = self._top_stored(F.col(BATCH_COL) == run)
         self._log_run(run, purpose, True, (max(prior[0], key), max(prior[1], alert)))
 
-    def fact_batches(self) -> list[str]:
-        """Labels of the fact batches present, from the file listing (no data read)."""
-        files = self._own("facts").inputFiles()
-        labels = {part.split("=", 1)[1] for f in files for part in f.split("/") if part.startswith(f"{BATCH_COL}=")}
-        if "facts" in self.base:
-            labels.add(BASE_BATCH)
-        return sorted(labels)
-
-    def unchecked_fact_batches(self, label: str) -> list[str]:
-        """Fact batches that no other run's alert step has checked, and all of the run's own."""
+    def unchecked_runs(self, label: str) -> list[str]:
+        """The run itself and those whose facts no other run's alert step has checked, the base included."""
         run = run_of(label)
-        rows = self._read_book("alert_scope", ALERT_SCOPE_SCHEMA).filter(F.col("checked_by") != run).select("fact_batch").distinct().collect()
-        checked = {r[0] for r in rows}
-        return [batch for batch in self.fact_batches() if batch not in checked or run_of(batch) == run]
+        checked = self._read_book("alert_scope", ALERT_SCOPE_SCHEMA).filter(F.col("checked_by") != run).select(F.col("fact_run").alias(BATCH_COL))
+        runs = self._read_book("runs", RUNS_SCHEMA).select(BATCH_COL).unionByName(self.spark.createDataFrame([(BASE_BATCH,)], [BATCH_COL]))
+        return sorted({run} | {r[0] for r in runs.join(checked, BATCH_COL, "left_anti").collect()})
 
-    def mark_checked(self, fact_batches: list[str], label: str) -> None:
-        rows = [(b, run_of(label)) for b in fact_batches]
+    def mark_checked(self, runs: list[str], label: str) -> None:
+        """Save that the run of ``label`` has checked these runs; a stopped one may still add facts, so it stays unchecked."""
+        run = run_of(label)
+        stopped = self._read_book("runs", RUNS_SCHEMA).filter(~F.col("finished") & (F.col(BATCH_COL) != run)).select(BATCH_COL).collect()
+        rows = [(checked, run) for checked in runs if checked not in {r[0] for r in stopped}]
         self._write_book("alert_scope", self.spark.createDataFrame(rows, ALERT_SCOPE_SCHEMA), "checked_by")
 
     def register_views(self) -> None:
