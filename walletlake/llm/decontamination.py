@@ -62,7 +62,7 @@ class Phrases:
         np.subtract.at(inside, stops[long] + 1, 1)  # with the 0 that ends the run
         kept = np.flatnonzero(np.cumsum(inside[:-1]) > 0)
 
-        index = FmIndex(numbers[kept])
+        index = FmIndex(numbers[kept], len(self.number))
         low, high = index.search(self.matrix, self.lengths)
         times = high - low
         phrase = np.repeat(np.arange(len(times)), times)

@@ -28,13 +28,14 @@ def suffix_order(symbols: np.ndarray) -> np.ndarray:
 class FmIndex:
     """Counts and finds phrases in a sequence of word numbers from 1; 0 separates texts.
 
-    The last symbol must be 0. Phrases never cross a separator.
+    The last symbol must be 0. Phrases never cross a separator. ``largest`` is
+    the highest number in any phrase; the sequence itself may end below it.
     """
 
-    def __init__(self, symbols: np.ndarray):
+    def __init__(self, symbols: np.ndarray, largest: int):
         order = suffix_order(symbols)
         before = symbols[order - 1]  # the symbol in front of each suffix
-        self.depth = max(1, int(symbols.max()).bit_length())
+        self.depth = max(1, largest.bit_length())
         self.first = np.concatenate([[0], np.cumsum(np.bincount(symbols, minlength=(1 << self.depth) + 1))])
         self.ones, self.zeros, level = [], [], before
         for bit in reversed(range(self.depth)):
