@@ -15,7 +15,7 @@ PATTERNS = {
     "hex": (r"[0-9a-f]{32,}", None),
     # Weak parts: an account or key name, a 40-character key, a service address.
     "identifier": (r"""(?i:access_?key_?id|client_?id|account_?id|user_?name|login)["']?\x20*[:=]\x20*["']?[A-Za-z0-9@_.-]{3,}""", None),
-    "secret": (r"(?<![A-Za-z0-9+/=])(?=[a-z0-9+/]{0,39}[A-Z])(?=[A-Z0-9+/]{0,39}[a-z])[A-Za-z0-9+/]{40}(?![A-Za-z0-9+/=])", None),
+    "secret": (r"(?<![A-Za-z0-9+/])(?=[a-z0-9+/]{0,39}[A-Z])(?=[A-Z0-9+/]{0,39}[a-z])[A-Za-z0-9+/]{40}(?![A-Za-z0-9+/=])", None),
     "endpoint": (r"""(?i:https?|ftp|s3|jdbc:[a-z]{2,20}|postgres(?:ql)?|mysql|mongodb|redis|amqp)://[^\x00-\x20"'<>]+""", "://"),
 }
 BASE_KINDS = ("assign", "access", "hex")
