@@ -34,9 +34,9 @@ def find_secrets(docs: DataFrame, text_column: str = "text", scope_chars: int =
     - a bare 40-character secret with any identifier,
     - an endpoint with both.
 
-    Scopes are windows of ``scope_chars`` characters that begin every half
-    window, and a part belongs to each scope that its start lies in. Parts are
-    joined by scope inside their own document, so nothing is shuffled. NULL
+    Parts lie in the same scope where their starts are less than
+    ``scope_chars`` characters apart, wherever they stand in the text. Parts
+    are compared inside their own document, so nothing is shuffled. NULL
     and empty texts have no spans. Other columns pass through; an input column
     ``secret_spans`` is replaced.
     """
@@ -47,27 +47,41 @@ def find_secrets(docs: DataFrame, text_column: str = "text", scope_chars: int =
     placed = found.select("row", *[located(F.col("text"), pattern, F.col(kind)).alias(kind) for kind, (pattern, _) in PATTERNS.items()])
     placed = placed.withColumn("assign", F.filter("assign", lambda s: F.length(F.regexp_replace(s["match"], ASSIGNED_VALUE, "")) >= 8))
 
-    half = scope_chars // 2
+    def starts(*kinds: str) -> Column:
+        return F.array_sort(F.concat(*[F.transform(kind, lambda s: s["start"]) for kind in kinds]))
 
-    def scopes(*kinds: str) -> Column:
-        starts = F.concat(*[F.transform(kind, lambda s: F.floor(s["start"] / half)) for kind in kinds])
-        return F.array_distinct(F.concat(starts, F.transform(starts, lambda scope: scope - 1)))
+    def outermost(column: str) -> Column:
+        """The first and last start in each cell of ``scope_chars`` characters: no other part of the cell is nearer to one outside it."""
 
-    weak_parts = F.size("identifier") + F.size("secret") + F.size("endpoint") > 0
-    nowhere = F.array().cast("array<bigint>")
-    placed = placed.withColumn("identifier_scopes", F.when(weak_parts, scopes("access", "identifier")).otherwise(nowhere))
-    placed = placed.withColumn("secret_scopes", F.when(weak_parts, scopes("assign", "hex", "secret")).otherwise(nowhere))
-    both = F.array_intersect("identifier_scopes", "secret_scopes")
-    placed = placed.withColumn("both_scopes", F.when(weak_parts, both).otherwise(nowhere))
+        def cell(start: Column) -> Column:
+            return F.floor(start / scope_chars)
 
-    def near(kind: str, partners: str) -> Column:
-        def joined(s: Column) -> Column:
-            scope = F.floor(s["start"] / half)
-            return F.arrays_overlap(F.array(scope, scope - 1), F.col(partners))
+        def at_edge(start: Column, place: Column) -> Column:
+            return ~(cell(start).eqNullSafe(cell(F.get(column, place - 1))) & cell(start).eqNullSafe(cell(F.get(column, place + 1))))
 
-        return F.filter(kind, joined)
+        return F.filter(column, at_edge)
 
-    linked = {"identifier": near("identifier", "secret_scopes"), "secret": near("secret", "identifier_scopes"), "endpoint": near("endpoint", "both_scopes")}
+    weak_parts = F.size("identifier") + F.size("secret") + F.size("endpoint") > 0
+    nowhere = F.array().cast("array<int>")
+    placed = placed.withColumn("identifier_starts", F.when(weak_parts, starts("access", "identifier")).otherwise(nowhere))
+    placed = placed.withColumn("secret_starts", F.when(weak_parts, starts("assign", "hex", "secret")).otherwise(nowhere))
+    placed = placed.withColumn("identifiers", outermost("identifier_starts")).withColumn("secrets", outermost("secret_starts"))
+
+    def near(start: Column, partners: str) -> Column:
+        return F.exists(partners, lambda other: F.abs(other - start) < scope_chars)
+
+    def near_both(start: Column) -> Column:
+        def with_secret(identifier: Column) -> Column:
+            together = F.exists("secrets", lambda secret: F.greatest(start, identifier, secret) - F.least(start, identifier, secret) < scope_chars)
+            return (F.abs(identifier - start) < scope_chars) & together
+
+        return F.exists("identifiers", with_secret)
+
+    linked = {
+        "identifier": F.filter("identifier", lambda s: near(s["start"], "secrets")),
+        "secret": F.filter("secret", lambda s: near(s["start"], "identifiers")),
+        "endpoint": F.filter("endpoint", lambda s: near_both(s["start"])),
+    }
 
     def tagged(kind: str, rank: int) -> Column:
         spans = linked.get(kind, F.col(kind))
