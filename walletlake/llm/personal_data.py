@@ -16,9 +16,23 @@ PATTERNS = {
     "ip": (r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}", "."),
     "card": (r"(?<![0-9])(?<![0-9][\x20-])[0-9](?:[\x20-]?[0-9]){12,}+", None),
     "phone": (r"\+[0-9][\x20().0-9-]+[0-9]", "+"),
-    "iban": (r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?:\x20?[A-Z0-9]){11,30}+(?![A-Za-z0-9])", None),
+    # Only where an account number may begin; ACCOUNT finds its end.
+    "iban": (r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?=(?:\x20?[A-Z0-9]){11})", None),
     "national_id": (r"(?<![0-9-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9-])", "-"),
 }
+# Characters of an account number, without spaces, by the country codes that use this length.
+ACCOUNT_LENGTHS = {
+    15: "NO", 16: "BE", 18: "DK FI FO GL NL SD FK", 19: "MK SI", 20: "AT BA EE KZ LT LU XK MN", 21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA", 23: "AE GI IL IQ TL OM SO", 24: "AD CZ ES MD PK RO SA SE SK TN VG", 25: "AO CV GW LY MZ PT ST",
+    26: "DZ IR IS TR", 27: "BI CF CG CM DJ FR GA GQ GR IT KM MC MG MR SM TD", 28: "AL AZ BF BJ BY CI CY DO GT HN HU LB MA ML NE NI PL SN SV TG",
+    29: "BR EG PS QA UA", 30: "JO KW MU YE", 31: "MT SC", 32: "LC", 33: "RU",
+}
+# Other codes take all capitals and digits that follow.
+ACCOUNT = (
+    "^(?:"
+    + "".join(rf"(?:{'|'.join(codes.split())})[0-9]{{2}}(?:\x20?[A-Z0-9]){{{length - 4}}}|" for length, codes in ACCOUNT_LENGTHS.items())
+    + rf"(?!{'|'.join(' '.join(ACCOUNT_LENGTHS.values()).split())})[A-Z]{{2}}[0-9]{{2}}(?:\x20?[A-Z0-9]){{11,30}}+)(?![A-Za-z0-9])"
+)
 BASE_KINDS = ("email", "ip", "card", "phone")
 # Score of a confirmed match alone; context words nearby add to it.
 SCORES = {"email": 0.9, "ip": 0.5, "card": 0.8, "phone": 0.6, "iban": 0.9, "national_id": 0.3}
@@ -60,6 +74,12 @@ def passes_mod97(account: Column) -> Column:
     return F.aggregate(F.split(moved, ""), F.lit(0), step) == 1
 
 
+def whole_account(text: Column, span: Column) -> Column:
+    """The span of a beginning, led to the end of its account number; an empty match if there is none."""
+    match = F.regexp_extract(F.substring(text, span["start"] + 1, 70), ACCOUNT, 0)
+    return F.struct(span["start"].alias("start"), (span["start"] + F.length(match)).alias("end"), match.alias("match"))
+
+
 def octets_fit(address: Column) -> Column:
     def fits(part: Column) -> Column:
         plain = F.regexp_replace(part, "^0+(?=[0-9])", "")
@@ -93,6 +113,7 @@ def find_personal_data(docs: DataFrame, text_column: str = "text", context_chars
     rows = docs.select(F.struct(*[F.col(f"`{name}`") for name in docs.columns]).alias("row"), whole_text(text_column).alias("text"))
     found = rows.select("*", *[matches(F.col("text"), pattern, needs).alias(kind) for kind, (pattern, needs) in PATTERNS.items()])
     placed = found.select("row", "text", *[located(F.col("text"), pattern, F.col(kind)).alias(kind) for kind, (pattern, _) in PATTERNS.items()])
+    placed = placed.withColumn("iban", F.transform("iban", lambda s: whole_account(F.col("text"), s)))
 
     def confirmed(kind: str, rank: int) -> Column:
         def scored(s: Column) -> Column:
