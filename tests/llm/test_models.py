@@ -94,6 +94,18 @@ def test_toxicity_chain_on_held_out_rows(spark):
     assert empty.score(docs).where("toxic_probability is not null").count() == 0
 
 
+def test_toxic_words_that_are_rare_among_the_labels(spark):
+    # Made-up words: each toxic one stands in about 0.6% of the labelled texts.
+    rng, texts = random.Random(9), []
+    for n in range(4000):
+        words = rng.choices([f"calm{k}" for k in range(40)], k=20)
+        texts.append(" ".join(words + (rng.sample([f"vile{k}" for k in range(10)], 3) if n % 50 == 0 else [])))
+    docs = documents(spark, texts)
+    labels = spark.createDataFrame([(n, int(n % 50 == 0)) for n in range(3000)], "doc_id bigint, toxic int")
+    got = toxicity.fit_chain(docs, labels, ["toxic"]).score(docs).where("doc_id >= 3000").collect()
+    assert {row["doc_id"] for row in got if row["toxic_probability"] > 0.5} == set(range(3000, 4000, 50))
+
+
 def test_quality_scorer_separates_junk(spark):
     rng = random.Random(5)
     prose = [" ".join(rng.choices(["the", "and", "of", "river", "stone", "walked", "slowly", "home", *(f"hill{n:c}" for n in range(97, 123))], k=60)).capitalize() + ". It was the end." for _ in range(150)]

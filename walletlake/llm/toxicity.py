@@ -16,8 +16,8 @@ from walletlake.llm.text_models import hashed, logistic, packed, with_probabilit
 BUCKETS = 1 << 18
 SAMPLE_ROWS = 20_000  # labelled documents that the models are fitted on
 FOLDS = 3
-COMMON_SHARE = 0.01  # a word in fewer of the labelled documents tells more about their copies than about toxicity
-TELLING_WORDS = 60  # words per category that its model may use
+LEAST_TEXTS = 5  # different labelled texts that a word must occur in; fewer cannot tell a category from chance
+FALSE_WORDS = 0.05  # share of a category's words that may be there by chance
 
 
 def word_features(docs: DataFrame, text_column: str) -> DataFrame:
@@ -26,6 +26,14 @@ def word_features(docs: DataFrame, text_column: str) -> DataFrame:
     return hashed(packed(docs, words), "text", BUCKETS, present_only=True).drop("text").withColumnRenamed("features", "all_words")
 
 
+def telling_words(known: DataFrame, label: str) -> UnivariateFeatureSelectorModel:
+    """All words that depend on the label by a chi-squared test; the best one if none does."""
+    chooser = UnivariateFeatureSelector(featuresCol="features", labelCol=label, outputCol="telling", selectionMode="fdr")
+    chooser = chooser.setFeatureType("categorical").setLabelType("categorical").setSelectionThreshold(FALSE_WORDS)
+    words = chooser.fit(known)
+    return words if words.selectedFeatures else chooser.setSelectionMode("numTopFeatures").setSelectionThreshold(1).fit(known)
+
+
 def chained(frame: DataFrame, words: UnivariateFeatureSelectorModel, earlier: list[str]) -> DataFrame:
     """Adds ``inputs``: the category's telling words followed by the earlier categories' probabilities."""
     return VectorAssembler(inputCols=["telling", *earlier], outputCol="inputs").transform(words.transform(frame)).drop("telling")
@@ -64,7 +72,8 @@ def fit_chain(docs: DataFrame, labels: DataFrame, categories: list[str], id_colu
     """Fits one linear model per category, each seeing the earlier categories' probabilities.
 
     ``labels`` has the id and one 0/1 column per category. At most
-    ``sample_rows`` labelled documents are used, with their whole texts. An
+    ``sample_rows`` labelled documents are used, with their whole texts. Copies
+    of a text count once, with the label that most of them have. An
     earlier category enters the training rows of the later ones as an
     out-of-fold prediction: made by a model that has not seen the row. Rows
     with a NULL label are left out of that category's model.
@@ -72,12 +81,15 @@ def fit_chain(docs: DataFrame, labels: DataFrame, categories: list[str], id_colu
     names = [f"y{place}" for place in range(len(categories))]
     wanted = labels.select(F.col(id_column), *[F.col(c).cast("double").alias(n) for c, n in zip(categories, names, strict=True)])
     sample = labelled_sample(docs.select(F.col(id_column), F.col(text_column)), wanted, sample_rows, id_column)
+    majority = [F.round(F.avg(name)).alias(name) for name in names]
+    sample = sample.groupBy(whole_text(text_column).alias(text_column)).agg(F.min(id_column).alias(id_column), *majority)
     frame = word_features(sample, text_column).select("all_words", "row.*").drop(text_column)
     frame = frame.withColumn("fold", F.pmod(F.xxhash64(id_column, F.lit("fold")), F.lit(folds))).persist()
-    if frame.isEmpty():
+    texts = frame.count()
+    if not texts:
         return ToxicityChain(categories, None, [None] * len(categories))
-    chooser = VarianceThresholdSelector(featuresCol="all_words", outputCol="features", varianceThreshold=COMMON_SHARE * (1 - COMMON_SHARE))
-    common = chooser.fit(frame)
+    share = (LEAST_TEXTS - 0.5) / texts
+    common = VarianceThresholdSelector(featuresCol="all_words", outputCol="features", varianceThreshold=max(0.0, share * (1 - share))).fit(frame)
     frame = common.transform(frame).drop("all_words").persist()
     earlier, models = [], []
     for place, label in enumerate(names):
@@ -85,8 +97,7 @@ def fit_chain(docs: DataFrame, labels: DataFrame, categories: list[str], id_colu
         if known.isEmpty():
             models.append(None)
             continue
-        chooser = UnivariateFeatureSelector(featuresCol="features", labelCol=label, outputCol="telling", selectionMode="numTopFeatures")
-        words = chooser.setFeatureType("categorical").setLabelType("categorical").setSelectionThreshold(TELLING_WORDS).fit(known)
+        words = telling_words(known, label)
         inputs = chained(frame, words, earlier).persist()
         known = inputs.where(F.col(label).isNotNull())
         models.append((words, logistic(known, label, "inputs")))
