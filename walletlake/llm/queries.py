@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from walletlake.llm import decontamination, exact_dedup, mixing, personal_data, quality, secret_scan, sharding, simhash, token_counts, toxicity
+from walletlake.llm import collocations, decontamination, exact_dedup, mixing, personal_data, quality, secret_scan, sharding, simhash, token_counts, toxicity, url_filter
 from walletlake.llm.spans import count_kind, listed
 from walletlake.llm.tables import table, whole_text
 
@@ -16,6 +16,12 @@ CATEGORIES = ["low_quality", "toxic"]  # chain order
 TOXIC_FROM = 0.7  # probability from which a document is rejected
 LANGUAGE_TARGETS = {"en": 0.55, "de": 0.16, "fr": 0.16, "es": 0.13}
 SHINGLE_WORDS, MOST_BITS = 4, 4
+SITE_RULES = [
+    url_filter.SiteRule("block", "net"),
+    url_filter.SiteRule("allow", "example.net", "/en/"),
+    url_filter.SiteRule("block", "example.com", "/de/"),
+    url_filter.SiteRule("allow", "org", "/fr/"),
+]
 
 
 def count_tokens(spark: SparkSession, folder: str, vocabulary: str | None = None) -> DataFrame:
@@ -115,3 +121,14 @@ def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's SimHash fingerprint and its component of near duplicates."""
     found = simhash.near_duplicates(table(spark, folder, "documents"), SHINGLE_WORDS, MOST_BITS)
     return found.select("doc_id", F.lpad(F.lower(F.hex("print")), 16, "0").alias("fingerprint"), "component_id")
+
+
+def judged_urls(spark: SparkSession, folder: str) -> DataFrame:
+    """Each page's host and path, the site rule that fits and whether the page is blocked."""
+    return url_filter.judge_urls(table(spark, folder, "pages").select("page_id", "url"), SITE_RULES).drop("url")
+
+
+def frequent_phrases(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2,000 strongest collocations of each language."""
+    found = collocations.find_collocations(table(spark, folder, "documents").select("lang", "text"), least_count=100, most_words=5, top=2000)
+    return found.withColumnsRenamed({"n_phrase": "a", "n_first": "l", "n_rest": "r", "n_words": "n"})
