@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -11,7 +11,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from walletlake.llm.phrase_filter import PhraseFilter, build_filter, pair_marks, word_marks
+from walletlake.llm.phrase_filter import PhraseFilter, build_filter, pair_marks, word_mark, word_marks
 from walletlake.llm.tables import settled, whole_text
 from walletlake.llm.word_runs import among, cut_runs, lowered
 
@@ -57,41 +57,44 @@ class Chunk:
         yield self.table(self.words, np.bincount(self.codes, minlength=len(self.words)))
         yield self.table(pa.array([""]), np.array([len(self.codes)]))
 
-    def phrase_counts(self, least_words: int, most_words: int, words: PhraseFilter, pairs: PhraseFilter | None) -> Iterator[pa.RecordBatch]:
-        """Counts of all phrases whose words, and pairs of neighbours, may be frequent."""
+    def linked(self, words: PhraseFilter) -> tuple[np.ndarray, np.ndarray]:
+        """Places where a pair of words begins that both may be frequent, and the hashes of these pairs."""
         marks = word_marks(self.lang, self.words)
         usable = words.maybe(marks)[self.codes]
-        linked = self.goes_on & usable[:-1] & usable[1:]
-        if pairs:
-            places = np.flatnonzero(linked)
-            linked[places] = pairs.maybe(pair_marks(marks[self.codes[places]], marks[self.codes[places + 1]]))
+        places = np.flatnonzero(self.goes_on & usable[:-1] & usable[1:])
+        return places, pair_marks(marks[self.codes[places]], marks[self.codes[places + 1]])
+
+    def pair_counts(self, words: PhraseFilter) -> Iterator[pa.RecordBatch]:
+        """Counts of pairs of words, by their hash."""
+        marks, n = np.unique(self.linked(words)[1], return_counts=True)
+        yield pa.RecordBatch.from_arrays([pa.array(marks.view(np.int64)), pa.array(n)], ["mark", "n"])
+
+    def phrase_counts(self, most_words: int, words: PhraseFilter, pairs: PhraseFilter) -> Iterator[pa.RecordBatch]:
+        """Counts of all phrases whose pairs of neighbours may all be frequent."""
+        places, marks = self.linked(words)
+        places = places[pairs.maybe(marks)]
+        linked = np.zeros(len(self.codes) + 1, bool)
+        linked[places] = True
         # A phrase is its number among those that are a word shorter, and its last word.
-        places = np.flatnonzero(linked)
         shorter = self.codes[places]
-        linked = np.append(linked, False)
         for length in range(2, most_words + 1):
             keys = shorter * len(self.words) + self.codes[places + length - 1]
             _, first, number, n = np.unique(keys, return_index=True, return_inverse=True, return_counts=True)
-            if length >= least_words:
-                spelled = [self.words.take(pa.array(self.codes[places[first] + word])) for word in range(length)]
-                yield self.table(pc.binary_join_element_wise(*spelled, pa.scalar(" ", pa.large_string())), n)
+            spelled = [self.words.take(pa.array(self.codes[places[first] + word])) for word in range(length)]
+            yield self.table(pc.binary_join_element_wise(*spelled, pa.scalar(" ", pa.large_string())), n)
             onward = linked[places + length - 1]
             places, shorter = places[onward], number[onward]
 
 
-def counted(texts: DataFrame, least_count: int, least_words: int, most_words: int, words: PhraseFilter | None = None, pairs: PhraseFilter | None = None) -> DataFrame:
-    """Phrases of some lengths that occur ``least_count`` times or more, with exact counts."""
+def counted(texts: DataFrame, least_count: int, keys: str, counts: Callable[[Chunk], Iterator[pa.RecordBatch]]) -> DataFrame:
+    """What ``counts`` finds in all texts, summed by its keys; those that occur ``least_count`` times or more."""
 
     def count_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for lang, held in chunks(batches):
-            chunk = Chunk(lang, held)
-            if words is None:
-                yield from chunk.word_counts()
-            else:
-                yield from chunk.phrase_counts(least_words, most_words, words, pairs)
+            yield from counts(Chunk(lang, held))
 
-    totals = texts.mapInArrow(count_chunks, "lang string, phrase string, n bigint").groupBy("lang", "phrase").agg(F.sum("n").alias("n"))
-    return settled(totals.where((F.col("n") >= least_count) | (F.col("phrase") == "")))
+    found = texts.mapInArrow(count_chunks, f"{keys}, n bigint")
+    return settled(found.groupBy(*found.columns[:-1]).agg(F.sum("n").alias("n")).where(F.col("n") >= least_count))
 
 
 def with_shorter_counts(counts: DataFrame, key: Column, most_words: int, name: str) -> DataFrame:
@@ -130,10 +133,10 @@ def find_collocations(docs: DataFrame, least_count: int = 100, most_words: int =
     lowest (the first such cut on a tie). A phrase that never occurs outside
     one longer phrase of the table is left out.
 
-    Counting reads the texts three times: for words, for pairs of frequent
-    words, and for longer phrases whose pairs are all frequent. Bitmaps of
-    bounded size rule out the rest before anything is exchanged; they let some
-    rare phrases through, which the exact counts then drop. The frequent
+    Counting reads the texts three times: for words, for hashes of pairs of
+    frequent words, and for phrases whose pairs are all frequent. Bitmaps of
+    bounded size rule out the rest before anything is exchanged; they and equal
+    hashes let some rare phrases through, which the exact counts then drop. The frequent
     phrases are put in order from the left and from the right, one pass over
     each order gives the counts of their parts, and a merge join brings both
     together.
@@ -144,12 +147,12 @@ def find_collocations(docs: DataFrame, least_count: int = 100, most_words: int =
     by count, then by the phrase's bytes.
     """
     texts = docs.select(F.coalesce(F.col(lang_column), F.lit("und")).alias("lang"), whole_text(text_column).alias("text"))
-    singles = counted(texts, least_count, 1, 1)
-    words, n_words = singles.where("phrase <> ''"), singles.where("phrase = ''").select("lang", F.col("n").alias("n_words"))
-    frequent = build_filter(words)
-    pairs = counted(texts, least_count, 2, 2, frequent)
-    longer = counted(texts, least_count, 3, most_words, frequent, build_filter(pairs))
-    counts = words.unionByName(pairs).unionByName(longer)
+    words = counted(texts, least_count, "lang string, phrase string", Chunk.word_counts)
+    frequent = build_filter(words.select(word_mark("lang", "phrase").alias("mark")))
+    pairs = build_filter(counted(texts, least_count, "mark bigint", lambda chunk: chunk.pair_counts(frequent)))
+    phrases = counted(texts, least_count, "lang string, phrase string", lambda chunk: chunk.phrase_counts(most_words, frequent, pairs))
+    counts = words.where("phrase <> ''").unionByName(phrases)
+    n_words = words.where("phrase = ''").select("lang", F.col("n").alias("n_words"))
 
     in_order = F.split("phrase", " ")
     from_left = with_shorter_counts(counts, F.concat(F.array("lang"), in_order), most_words, "starts")
@@ -168,9 +171,9 @@ def find_collocations(docs: DataFrame, least_count: int = 100, most_words: int =
         score = F.call_function("div", exact("n") * 1000 * exact("n_words"), chance)
         return F.struct(score.alias("score"), after.alias("after"), first.alias("n_first"), rest.alias("n_rest"))
 
-    phrases = from_left.join(from_right.select("lang", "phrase", "ends").hint("merge"), ["lang", "phrase"]).where(length > 1)
-    phrases = phrases.join(within.hint("merge"), ["lang", "phrase"], "left_anti").join(n_words, "lang")
-    scored = phrases.withColumn("cut", F.array_min(F.transform(F.sequence(F.lit(1), length - 1), cut)))
+    whole = from_left.join(from_right.select("lang", "phrase", "ends").hint("merge"), ["lang", "phrase"]).where(length > 1)
+    whole = whole.join(within.hint("merge"), ["lang", "phrase"], "left_anti").join(n_words, "lang")
+    scored = whole.withColumn("cut", F.array_min(F.transform(F.sequence(F.lit(1), length - 1), cut)))
     best_first = Window.partitionBy("lang").orderBy(F.desc("cut.score"), F.desc("n"), "phrase")
     ranked = scored.withColumn("rank", F.row_number().over(best_first)).where(F.col("rank") <= top)
     return ranked.select("lang", F.col("rank").cast("bigint").alias("rank"), "phrase", F.col("n").alias("n_phrase"), "cut.n_first", "cut.n_rest", "n_words", "cut.score")

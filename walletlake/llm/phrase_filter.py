@@ -8,7 +8,7 @@ from dataclasses import dataclass
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 MOST_BITS = 1 << 28  # 32 MB
@@ -39,23 +39,26 @@ class PhraseFilter:
         return (self.bits[slot >> np.uint64(6)] >> (slot & np.uint64(63)) & np.uint64(1)).astype(bool)
 
 
-def build_filter(phrases: DataFrame) -> PhraseFilter:
-    """The filter of all one-word or two-word phrases (``lang``, ``phrase``) of a table.
-
-    Tasks hash the phrases and combine the bits; the driver gets the bitmap only.
-    """
-    size = min(MOST_BITS, max(64, 1 << (BITS_PER_PHRASE * phrases.count()).bit_length()))
-    shift = np.uint64(64 - size.bit_length() + 1)
+def word_mark(lang: str, word: str) -> Column:
+    """:func:`word_marks` of two columns, with the same bits as a signed number."""
 
     @F.pandas_udf("bigint")
-    def slots(langs: pd.Series, texts: pd.Series) -> pd.Series:
-        found = np.zeros(len(texts), np.uint64)
-        for place, (lang, text) in enumerate(zip(langs, texts, strict=True)):
-            marks = word_marks(lang, pa.array(text.split(" ")))
-            found[place] = (marks if len(marks) == 1 else pair_marks(marks[:1], marks[1:]))[0]
-        return pd.Series((found >> shift).astype(np.int64))
-
-    slot = phrases.select(slots("lang", "phrase").alias("slot"))
+    def marked(langs: pd.Series, words: pd.Series) -> pd.Series:
+        marks = np.zeros(len(words), np.uint64)
+        for name, places in langs.groupby(langs).indices.items():
+            marks[places] = word_marks(name, pa.array(words.iloc[places]))
+        return pd.Series(marks.view(np.int64))
+
+    return marked(lang, word)
+
+
+def build_filter(marks: DataFrame) -> PhraseFilter:
+    """The filter of all hashes in column ``mark``.
+
+    Spark combines the bits of each 64-bit word of the bitmap; the driver gets the bitmap only.
+    """
+    size = min(MOST_BITS, max(64, 1 << (BITS_PER_PHRASE * marks.count()).bit_length()))
+    slot = marks.select(F.shiftrightunsigned("mark", 64 - size.bit_length() + 1).alias("slot"))
     words = slot.groupBy(F.shiftright("slot", 6).alias("word")).agg(F.bit_or(F.expr("shiftleft(1L, cast(slot & 63 as int))")).alias("bits")).toPandas()
     bits = np.zeros(size // 64, np.uint64)
     bits[words["word"].to_numpy(np.int64)] = words["bits"].to_numpy(np.int64).view(np.uint64)
