@@ -106,6 +106,19 @@ def test_toxic_words_that_are_rare_among_the_labels(spark):
     assert {row["doc_id"] for row in got if row["toxic_probability"] > 0.5} == set(range(3000, 4000, 50))
 
 
+def test_toxic_words_in_new_forms(spark):
+    # Made-up words: texts are toxic by what a word begins with, and each form of it occurs in few texts.
+    rng, texts = random.Random(8), []
+    for n in range(2500):
+        words = rng.choices([f"calm{k}" for k in range(40)], k=20)
+        texts.append(" ".join(words + ([f"vileness{rng.randint(0, 10**6)}"] if n % 20 == 0 else [])))
+    docs = documents(spark, [*texts, None, "vilenes"])
+    labels = spark.createDataFrame([(n, int(n % 20 == 0)) for n in range(1500)], "doc_id bigint, toxic int")
+    got = toxicity.fit_chain(docs, labels, ["toxic"]).score(docs).where("doc_id >= 1500").collect()
+    assert {row["doc_id"] for row in got if row["toxic_probability"] > 0.3} >= set(range(1500, 2500, 20))
+    assert not [row for row in got if row["toxic_probability"] > 0.3 and row["doc_id"] < 2500 and row["doc_id"] % 20]
+
+
 def test_quality_scorer_separates_junk(spark):
     rng = random.Random(5)
     prose = [" ".join(rng.choices(["the", "and", "of", "river", "stone", "walked", "slowly", "home", *(f"hill{n:c}" for n in range(97, 123))], k=60)).capitalize() + ". It was the end." for _ in range(150)]

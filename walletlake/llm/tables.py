@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -33,7 +35,12 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, rows: int, id_column: st
 
     The same ids are chosen on every run. Rows with a NULL id or without a
     document are left out. The labels are limited before the join, so the
-    broadcast side holds at most ``rows`` rows.
+    broadcast side holds at most ``rows`` rows. Most of many labels are ruled
+    out by their hash alone, before the rest is put in order.
     """
-    chosen = labels.where(F.col(id_column).isNotNull()).orderBy(F.xxhash64(id_column), id_column).limit(rows)
+    known = labels.where(F.col(id_column).isNotNull())
+    share = (rows + 10 * math.isqrt(rows) + 100) / max(1, known.select(id_column).distinct().count())
+    if share < 1:
+        known = known.where(F.xxhash64(id_column) < int((share - 0.5) * 2**64))
+    chosen = known.orderBy(F.xxhash64(id_column), id_column).limit(rows)
     return docs.join(F.broadcast(chosen), id_column)
