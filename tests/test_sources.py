@@ -98,8 +98,17 @@ def test_a_header_of_75_columns_keeps_every_named_field(spark):
     assert [(r.amount, r.location) for r in rows] == [("5.00", "Nairobi")]
 
 
-def test_csv_refuses_text_with_a_line_break(spark, scratch):
-    from walletlake.sources.landed import write_csv
-
-    with pytest.raises(Exception, match="line break"):
-        write_csv(spark.createDataFrame([("two\nlines",)], "location string"), f"{scratch}/broken")
+def test_csv_keeps_line_breaks_over_file_splits(spark, scratch):
+    # Made-up values with every kind of line break, quotes, backslashes and spaces, beside each other.
+    values = ["a\rb", "a\r\nb", "a\nb", " x ", 'q"q', "b\\s", "", None, "\n", '"', '""\n"', "end\r", "end\\", "\r", ",", "é\n\n日本", '\\"x', "\t", "NA"]
+    rows = [(a, b) for a in values for b in values]
+    schema = "number string, text string, more string"
+    frame = spark.createDataFrame([(str(n), *row) for n, row in enumerate(rows)], schema)
+    write_csv(frame.coalesce(2), f"{scratch}/notes")
+    whole = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "300")
+    try:
+        back = read_csv_files(spark, f"{scratch}/notes", frame.schema).collect()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", whole)
+    assert sorted(((int(row["number"]), row["text"], row["more"]) for row in back), key=lambda row: row[0]) == [(n, *row) for n, row in enumerate(rows)]

@@ -4,8 +4,10 @@ from datetime import timedelta, timezone
 from pyspark.sql import functions as F
 
 from walletlake.plans import pipeline as P
+from walletlake.sources.store import TableStore
 from walletlake.streaming.ingest import run_ingest_stream
 
+from .rows import feed_frame, feed_row
 from .test_pipeline import H, _feed, _seed, _tables
 
 
@@ -58,3 +60,40 @@ def test_stream_resumes_after_a_stop_inside_a_batch(spark, scratch):
     assert _tables(at_once) == _tables(whole)
     assert {r.load_timestamp for r in whole.read("facts").filter("transaction_key > 41").collect()} <= {
         H + timedelta(hours=k) for k in range(1, 5)}
+
+
+def test_the_split_of_an_hour_into_files_changes_nothing(spark, scratch):
+    # Amounts are missing in a file of their own: only the whole hour has a median to fill them with.
+    rows = [
+        feed_row(1, "a", ts=H, received=H + timedelta(minutes=1), amount="10.00"),
+        feed_row(2, "b", ts=H, received=H + timedelta(minutes=2), amount="30.00"),
+        feed_row(3, "c", ts=H, received=H + timedelta(minutes=3), amount=None),
+        feed_row(4, "d", ts=H, received=H + timedelta(hours=1), amount=None),
+        feed_row(5, "e", ts=H, received=H + timedelta(hours=1, minutes=1), amount="50.00"),
+    ]
+    for row in rows:
+        out = f"{scratch}/landing/file_{row[0]}"
+        feed_frame(spark, [row]).coalesce(1).write.parquet(out)
+        for name in os.listdir(out):
+            os.utime(os.path.join(out, name), (1_700_000_000 + row[0], 1_700_000_000 + row[0]))
+    found = []
+    for files in (1, 2, 48):
+        store = TableStore(spark, f"{scratch}/store_{files}")
+        run_ingest_stream(spark, f"{scratch}/landing/*", store, f"{scratch}/checkpoint_{files}", files_per_trigger=files)
+        found.append(_tables(store))
+    assert found[0] == found[1] == found[2]
+    amounts = {row["transaction_id"]: str(row["amount"]) for row in store.read("facts").collect()}
+    assert amounts == {"a": "10.00", "b": "30.00", "c": "20.00", "d": "50.00", "e": "50.00"}
+
+
+def test_an_open_hour_waits_for_the_rest_of_its_rows(spark, scratch):
+    store, landing = TableStore(spark, f"{scratch}/store"), f"{scratch}/landing"
+
+    def land(*rows):
+        feed_frame(spark, list(rows)).coalesce(1).write.mode("append").parquet(landing)
+        run_ingest_stream(spark, landing, store, f"{scratch}/checkpoint", as_of=H + timedelta(hours=1, minutes=30))
+        return {row["transaction_id"]: str(row["amount"]) for row in store.read("facts").collect()}
+
+    assert land(feed_row(1, "a", ts=H, received=H, amount="10.00"), feed_row(2, "b", ts=H, received=H + timedelta(hours=1), amount=None)) == {"a": "10.00"}
+    assert land(feed_row(3, "c", ts=H, received=H + timedelta(hours=1, minutes=5), amount="8.00")) == {"a": "10.00"}
+    assert land(feed_row(4, "d", ts=H, received=H + timedelta(hours=2), amount="9.00")) == {"a": "10.00", "b": "8.00", "c": "8.00"}

@@ -22,6 +22,12 @@ def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def start_of_hour(ts) -> Column:
+    """The full hour of a zone-less time, whatever the session's time zone."""
+    t = F.col(ts) if isinstance(ts, str) else ts
+    return F.make_timestamp_ntz(F.year(t), F.month(t), F.day(t), F.hour(t), F.lit(0), F.lit(0))
+
+
 def ntz_literal(value) -> Column:
     """A zone-less timestamp literal, independent of any machine or session zone."""
     return F.lit(value.isoformat(sep=" ")).cast("timestamp_ntz")

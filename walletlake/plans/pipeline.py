@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from .. import rules, schemas
-from ..functions.columns import ntz_literal
+from ..functions.columns import ntz_literal, start_of_hour
 from ..operators.cleaning import clean, conform_schema, filter_recent
 from ..operators.features import enrich
 from ..operators.ordering import broadcast_if_small, with_global_position
@@ -284,7 +284,7 @@ def rolling_etl_run(store: TableStore, feed: DataFrame, as_of: datetime, days: i
 def hourly_batches(arrivals: DataFrame, days: int = rules.RECENT_DAYS, received_col: str = "received_at") -> DataFrame:
     """Tag arrived rows with their arrival hour's batch; each hour is one run at
     the hour's end and keeps rows no older than ``days`` before it."""
-    hour_end = (F.date_trunc("hour", F.col(received_col)).cast("timestamp_ntz") + F.expr("INTERVAL 1 HOUR"))
+    hour_end = start_of_hour(received_col) + F.expr("INTERVAL 1 HOUR")
     tagged = arrivals.withColumn(AS_OF, hour_end).withColumn(BATCH, F.date_format(F.col(AS_OF), "yyyyMMddHHmmss"))
     horizon = F.col(AS_OF) - F.make_dt_interval(F.lit(days))
     return tagged.filter(F.col("transaction_date") >= horizon).drop(received_col)

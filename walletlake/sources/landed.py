@@ -13,17 +13,17 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from .. import rules, schemas
 from ..functions.columns import parse_timestamp
-from ..operators.ordering import broadcast_if_small, with_global_position
+from ..operators.ordering import broadcast_if_small
 
 # Marks an unquoted empty field while parsing, so it can be told from a quoted "".
 _UNQUOTED_EMPTY = "\u0000"
-CSV_OPTIONS = {"quote": '"', "escape": '"', "nullValue": _UNQUOTED_EMPTY, "emptyValue": ""}
+CSV_OPTIONS = {"quote": '"', "escape": '"', "nullValue": _UNQUOTED_EMPTY, "emptyValue": "", "multiLine": "true", "maxCharsPerColumn": "-1"}
 
 
 class MissingColumnsError(ValueError):
@@ -31,27 +31,56 @@ class MissingColumnsError(ValueError):
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Text lines of the files under ``path`` as (file_name, line_no, line).
+    """CSV records of the files under ``path`` as (file_name, line_no, line).
 
     A file's name is its own name or, when files are kept in per-name
-    folders (``file_name=<name>/``), that folder's name. Line numbers
-    restore file order from each split's start offset and the row order
-    inside the split, numbered with a distributed position.
+    folders (``file_name=<name>/``), that folder's name. ``line_no`` is the
+    line that a record begins on. A line break inside quotes belongs to the
+    record: a line begins one if the quotes before it in its file are even in
+    number. Every file split counts its own lines and quotes, and takes over
+    the sums of the splits before it, so no file is sorted or read by one task.
     """
-    text = spark.read.text(path)
+    text = spark.read.option("lineSep", "\n").text(path)
     name = F.col("file_name") if "file_name" in text.columns else F.col("_metadata.file_name")
-    raw = text.select(
+    split = ["_path", "_block"]
+    lines = text.select(
         name.alias("file_name"),
         F.col("_metadata.file_path").alias("_path"),
         F.col("_metadata.file_block_start").alias("_block"),
         F.monotonically_increasing_id().alias("_row"),
         F.col("value").alias("line"),
+        (F.length("value") - F.length(F.replace("value", F.lit('"'), F.lit("")))).alias("_quotes"),
     )
-    numbered = with_global_position(raw, [F.col("_path"), F.col("_block"), F.col("_row")], name="_pos")
-    firsts = numbered.groupBy("_path").agg(F.min("_pos").alias("_first"))
-    return numbered.join(broadcast_if_small(firsts), "_path").select(
-        "file_name", (F.col("_pos") - F.col("_first") + 1).cast("int").alias("line_no"), "line"
+    totals = lines.groupBy(*split).agg(F.sum("_quotes").alias("_q"), F.count("*").alias("_n"))
+    earlier = Window.partitionBy("_path").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    carried = totals.select(*split, *[F.coalesce(F.sum(c).over(earlier), F.lit(0)).alias(f"{c}_before") for c in ("_q", "_n")])
+    in_split = Window.partitionBy(*split).orderBy("_row")
+    counted = (
+        lines.withColumn("_q", F.sum("_quotes").over(in_split) - F.col("_quotes"))
+        .withColumn("_n", F.row_number().over(in_split))
+        .join(broadcast_if_small(carried), split)
+        .withColumn("line_no", (F.col("_n") + F.col("_n_before")).cast("int"))
+        .withColumn("_begins", (F.col("_q") + F.col("_q_before")) % 2 == 0)
     )
+    whole = F.col("_begins") & (F.col("_quotes") % 2 == 0)
+    records = counted.where(whole).select("file_name", "line_no", "line")
+    return records.unionByName(_joined_lines(counted.where(~whole))).withColumn("line", F.regexp_replace("line", "\r$", ""))
+
+
+def _joined_lines(parts: DataFrame) -> DataFrame:
+    """The records that run over several lines, each put together again.
+
+    ``parts`` has only the lines of such records. One begins where ``_begins``
+    holds and ends at the next line with an odd number of quotes.
+    """
+    begin = F.max(F.when(F.col("_begins"), F.col("line_no")))
+    earlier = Window.partitionBy("_path").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    carried = parts.groupBy("_path", "_block").agg(begin.alias("_last")).withColumn("_last", F.max("_last").over(earlier))
+    so_far = begin.over(Window.partitionBy("_path", "_block").orderBy("line_no"))
+    numbered = parts.withColumn("_first", so_far).join(broadcast_if_small(carried), ["_path", "_block"]).withColumn("_first", F.coalesce("_first", "_last"))
+    lines = F.array_sort(F.collect_list(F.struct("line_no", "line")))
+    joined = numbered.groupBy("file_name", "_path", "_first").agg(F.array_join(lines["line"], "\n").alias("line"))
+    return joined.select("file_name", F.col("_first").alias("line_no"), "line")
 
 
 def headers(lines: DataFrame) -> DataFrame:
@@ -158,20 +187,11 @@ def write_csv(df: DataFrame, path: str) -> None:
     """Write headed CSV files that read back by name to the same rows.
 
     Timestamps keep microseconds, text keeps leading and trailing spaces,
-    fields with commas or quotes are quoted, NULL is an unquoted empty field
-    and an empty string a quoted one. Files are read line by line, so text
-    with a line break fails the write.
+    fields with commas, quotes or line breaks are quoted, NULL is an unquoted
+    empty field and an empty string a quoted one.
     """
-    def one_line(field: T.StructField) -> Column:
-        value = F.col(f"`{field.name}`")
-        if not isinstance(field.dataType, T.StringType):
-            return value
-        refused = F.raise_error(F.lit(f"column {field.name} holds a line break, which a CSV line cannot carry"))
-        return F.when(value.rlike(r"[\r\n]"), refused.cast("string")).otherwise(value).alias(field.name)
-
     (
-        df.select(*map(one_line, df.schema.fields))
-        .write.option("header", True)
+        df.write.option("header", True)
         .option("quote", '"')
         .option("escape", '"')
         .option("ignoreLeadingWhiteSpace", False)

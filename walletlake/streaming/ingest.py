@@ -5,25 +5,32 @@ is one batch, run at the hour's end against the tables left by the earlier
 hours, exactly as the hourly schedule would: audit append, fact append,
 summary upsert of the touched days, alert insert.
 
-A micro-batch may hold many hours (``files_per_trigger`` files of arrivals);
-``run_batches`` applies them in hour order in one set of jobs with the same
-result as one hour at a time. Progress is saved in the stream checkpoint.
-A micro-batch that stopped halfway is replayed with the same files after a
-restart under the same run number, and the replay repairs it; replaying a
-finished micro-batch adds nothing. An hour may be split over micro-batches, and
-hours may arrive in any order.
+Files may cut the arrivals anywhere. An hour is applied when a row of a later
+hour has arrived; until then its rows wait in the inbox beside the stream's
+checkpoint. So medians, modes and gaps see whole hours, and neither the split
+into files nor ``files_per_trigger`` changes a table. Hours that are complete
+together are applied in one set of jobs (``run_batches``), with the same result
+as one at a time.
+
+A micro-batch that stopped halfway is replayed with the same files and the same
+waiting rows after a restart, under the same run number, and the replay repairs
+it; replaying a finished one adds nothing. Rows that arrive after their hour was
+applied are applied at once, on their own.
 """
 
 from __future__ import annotations
 
 import logging
 from collections.abc import Callable
+from datetime import datetime
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from .. import rules, schemas
+from ..functions.columns import ntz_literal, start_of_hour
 from ..plans.pipeline import hourly_batches, run_batches
 from ..sources.store import TableStore
 
@@ -46,11 +53,41 @@ def process_arrivals(
     """
     slices = hourly_batches(arrivals.select(*schemas.FEED_COLUMNS), days).persist(StorageLevel.MEMORY_AND_DISK)
     try:
+        if slices.isEmpty():
+            return
         run_batches(store, slices, stored_history_days=stored_history_days, with_report=False, after_step=after_step, purpose=purpose)
     finally:
         slices.unpersist()
 
 
+class Inbox:
+    """The arrived rows of the hour that is still open.
+
+    Two slots take turns, so a micro-batch never overwrites the rows that its
+    own replay would start from.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, schema: T.StructType):
+        self.spark, self.root = spark, root
+        self.schema = T.StructType([*schema.fields, T.StructField("epoch", T.LongType())])
+        for slot in (0, 1):
+            spark.createDataFrame([], self.schema).write.mode("ignore").parquet(self.path(slot))
+
+    def path(self, epoch: int) -> str:
+        return f"{self.root}/slot{epoch % 2}"
+
+    def waiting(self, epoch: int) -> DataFrame:
+        """The rows that the micro-batch before this one left."""
+        saved = self.spark.read.schema(self.schema).parquet(self.path(epoch - 1))
+        return saved.where(F.col("epoch") == epoch - 1).drop("epoch")
+
+    def save(self, rows: DataFrame, epoch: int) -> None:
+        rows.withColumn("epoch", F.lit(epoch).cast("bigint")).write.mode("overwrite").parquet(self.path(epoch))
+
+    def last_epoch(self) -> int | None:
+        return self.spark.read.schema(self.schema).parquet(self.path(0), self.path(1)).agg(F.max("epoch")).first()[0]
+
+
 def run_ingest_stream(
     spark: SparkSession,
     landing_path: str,
@@ -61,9 +98,15 @@ def run_ingest_stream(
     stored_history_days: int | None = None,
     after_step: Callable[[int, str], None] | None = None,
     extra_schema_fields: tuple = (),
+    as_of: datetime | None = None,
 ) -> None:
     """Process every arrived file under ``landing_path`` and stop.
 
+    The last hour that rows arrived in is applied too if it has ended by
+    ``as_of``, or if no ``as_of`` is given: then all its rows are taken to have
+    arrived. Its rows stay in the inbox, so that rows that follow after all are
+    completed with them.
+
     ``after_step(epoch_id, step)`` is called after each table write; it may
     raise to stop the stream (the next run resumes from the checkpoint).
     ``extra_schema_fields`` declares partition columns of the landing layout.
@@ -77,10 +120,22 @@ def run_ingest_stream(
         .parquet(landing_path)
     )
 
-    def handle(batch: DataFrame, epoch_id: int) -> None:
+    inbox = Inbox(spark, f"{checkpoint_path.rstrip('/')}-inbox", schemas.FEED_SCHEMA)
+
+    def apply(rows: DataFrame, epoch_id: int, purpose: str) -> None:
         step_hook = (lambda step: after_step(epoch_id, step)) if after_step else None
+        process_arrivals(rows, store, days, stored_history_days, step_hook, purpose=f"{purpose} {epoch_id} of {checkpoint_path}")
+
+    def handle(batch: DataFrame, epoch_id: int) -> None:
         log.info("micro-batch %s", epoch_id)
-        process_arrivals(batch, store, days, stored_history_days, step_hook, purpose=f"micro-batch {epoch_id} of {checkpoint_path}")
+        arrived = inbox.waiting(epoch_id).unionByName(batch.select(*schemas.FEED_COLUMNS))
+        arrived = arrived.withColumn("_hour", start_of_hour("received_at")).persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            open_hour = F.lit(arrived.agg(F.max("_hour")).first()[0])
+            apply(arrived.where(F.col("_hour") < open_hour).drop("_hour"), epoch_id, "micro-batch")
+            inbox.save(arrived.where(F.col("_hour") == open_hour).drop("_hour"), epoch_id)
+        finally:
+            arrived.unpersist()
 
     query = (
         arrivals.writeStream.foreachBatch(handle)
@@ -89,3 +144,8 @@ def run_ingest_stream(
         .start()
     )
     query.awaitTermination()
+    last = inbox.last_epoch()
+    if last is not None:
+        waiting = inbox.waiting(last + 1)
+        ended = waiting if as_of is None else waiting.where(start_of_hour("received_at") + F.expr("INTERVAL 1 HOUR") <= ntz_literal(as_of))
+        apply(ended, last, "last hour after micro-batch")
