@@ -194,3 +194,17 @@ def test_a_run_stopped_halfway_is_repaired_after_another_run(spark, scratch):
     P.run_batches(store, later)
     P.run_batches(store, first)
     assert _ids(store) == _ids(store, "audit") == _ids(store, "alerts") == ["a", "b"] and _unique(store)
+
+
+def test_runs_that_start_at_the_same_moment_keep_their_rows(spark, scratch):
+    stores = [TableStore(spark, scratch), TableStore(spark, scratch)]
+    stores[0].create_tables()
+    for store in stores:
+        store.top_ids("none")  # both list the runs before either has begun
+    for store, name in zip(stores, "ab"):
+        run = store.begin_run(f"run {name}")
+        assert run.startswith("000000000001")
+        audit = feed_frame(spark, [feed_row(1, name, ts=H)]).withColumn("load_timestamp", F.lit(H).cast("timestamp_ntz"))
+        store.write_batches("audit", audit.withColumn("load_batch", F.lit(run)))
+    assert _ids(TableStore(spark, scratch), "audit") == ["a", "b"]
+    assert TableStore(spark, scratch).begin_run("next").startswith("000000000002")

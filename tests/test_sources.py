@@ -85,6 +85,10 @@ def test_sql_query_rows_and_statement_count(spark, scratch):
         assert spark.table("sql_dst").count() == 2
         none = sql_query(spark, "SELECT n, k FROM sql_src WHERE k = :k", {"k": "z"}, target="sql_dst")
         assert none.collect()[0].num_affected_rows == 0
+        for low, written in ((2, 2), (9, 0)):
+            inserted = sql_query(spark, "INSERT INTO sql_dst SELECT n, k FROM sql_src WHERE n >= :low", {"low": low})
+            assert [tuple(row) for row in inserted.collect()] == [(written,)]
+        assert spark.table("sql_dst").count() == 4
     finally:
         spark.sql("DROP TABLE IF EXISTS sql_dst")
 

@@ -18,6 +18,7 @@ hidden once the store holds its own row for that date.
 from __future__ import annotations
 
 import re
+import uuid
 from datetime import datetime
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -28,6 +29,7 @@ from .. import schemas
 
 BATCH_COL = "load_batch"
 BASE_BATCH = "00000000000000"
+RUN_DIGITS = 12  # of a run's number; letters that tell runs of one number apart follow
 
 TABLE_SCHEMAS = {
     "facts": schemas.FACT_SCHEMA,
@@ -168,10 +170,12 @@ class TableStore:
         """The number of a run that starts now, as text that sorts in order.
 
         An unfinished run with the same purpose goes on under its old number.
+        Two runs that start at the same moment see the same last number; the
+        random letters after it keep their partitions apart.
         """
         unfinished = F.when(~F.col("finished") & (F.col("purpose") == purpose), F.col(BATCH_COL))
         last, again = self._read_book("runs", RUNS_SCHEMA).agg(F.max(BATCH_COL), F.max(unfinished)).first()
-        run = again or f"{int(last or 0) + 1:012d}"
+        run = again or f"{int((last or '0')[:RUN_DIGITS]) + 1:0{RUN_DIGITS}d}{uuid.uuid4().hex[:8]}"
         self._log_run(run, purpose, False, (None, None))
         return run
 
@@ -258,13 +262,22 @@ def write_table(df: DataFrame, root: str, name: str, mode: str = "append", jdbc_
 def sql_query(spark: SparkSession, query: str, params: dict | None = None, target: str | None = None) -> DataFrame:
     """Run caller-written SQL with named parameters (``:name`` markers).
 
-    The answer is the query's rows. Given ``target``, the rows are added to
-    that table instead, by position, and the answer is one row,
-    ``num_affected_rows``: how many were written, counted on the way.
+    The answer is the query's rows. For a statement that writes, such as an
+    ``INSERT``, it is one row instead, ``num_affected_rows``: how many rows the
+    write command counted. Given ``target``, a query's rows are added to that
+    table, by position, and counted in the same way.
     """
     rows = spark.sql(query, args=params or None)
-    if target is None:
+    if target is not None:
+        written = Observation()
+        rows.observe(written, F.count(F.lit(1)).alias("n")).write.insertInto(target)
+        return _affected(spark, written.get.get("n", 0))
+    if rows.columns:
         return rows
-    written = Observation()
-    rows.observe(written, F.count(F.lit(1)).alias("n")).write.insertInto(target)
-    return spark.createDataFrame([(written.get.get("n", 0),)], "num_affected_rows long")
+    command = rows._jdf.queryExecution().executedPlan()  # has run already
+    counted = command.commandPhysicalPlan().metrics().get("numOutputRows")
+    return _affected(spark, counted.get().value() if counted.isDefined() else 0)
+
+
+def _affected(spark: SparkSession, rows: int) -> DataFrame:
+    return spark.createDataFrame([(rows,)], "num_affected_rows long")
