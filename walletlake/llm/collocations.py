@@ -17,7 +17,7 @@ from walletlake.llm.word_runs import among, cut_runs, lowered
 
 BREAKS = b".,;:!?\n\v\f\r"  # no phrase runs over one of these
 GAPS = BREAKS + b" \t"
-CHUNK_CHARS = 8_000_000  # text that a task counts at once
+CHUNK_CHARS = 4_000_000  # text that a task counts at once
 COUNTS = pa.schema({"lang": pa.string(), "phrase": pa.string(), "n": pa.int64()})
 
 
