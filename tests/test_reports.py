@@ -1,7 +1,7 @@
 import duckdb
 import pytest
 
-from walletlake.plans import repairs
+from walletlake.plans import account_flows, repairs
 from walletlake.plans import reports as R
 from walletlake.streaming import validation
 
@@ -12,6 +12,7 @@ REPORTS = [
     (R.alert_case_report, R.ALERT_CASES_SQL),
     (R.load_completeness, R.LOAD_COMPLETENESS_SQL),
     (R.user_activity_profile, R.USER_ACTIVITY_SQL),
+    (account_flows.pass_through_report, account_flows.PASS_THROUGH_SQL),
     (repairs.repair_repeated_loads, repairs.REPAIRED_SUMMARY_SQL),
     (validation.run_validation_report, validation.HOURLY_REPORTS_SQL),
 ]

@@ -1,4 +1,4 @@
-"""One-day backfill: re-run a calendar day from the feed."""
+"""Backfill: re-run calendar days from the feed, any number of them in one run."""
 
 from __future__ import annotations
 
@@ -7,8 +7,7 @@ from datetime import date, datetime, timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.columns import date_literal, ntz_literal
-from ..operators.cleaning import filter_date
+from ..functions.columns import ntz_literal
 from ..operators.summaries import daily_summary
 from ..sources.store import TableStore, batch_label
 from . import pipeline as P
@@ -17,35 +16,40 @@ from . import pipeline as P
 def backfill_date(store: TableStore, feed: DataFrame, day: date | None, as_of: datetime) -> bool:
     """Transform one day alone, add its missing facts and replace its summary.
 
-    Without a day, it is the one before ``as_of``.
-
-    Fill values and gaps see only that day. Stored facts are never rewritten;
-    no audit rows and no alerts are written. Returns False, changing nothing,
-    when the feed has no row on that day. Repeating it changes nothing.
+    Without a day, it is the one before ``as_of``. Returns False, changing
+    nothing, when the feed has no row on that day.
     """
     day = day or (as_of - timedelta(days=1)).date()
-    store.create_tables()
-    day_rows = filter_date(feed, day)
-    if day_rows.isEmpty():
-        return False
-    purpose = f"backfill of {day} at {batch_label(as_of)}"
-    run = store.begin_run(purpose)
-    label = f"{run}-{day:%Y%m%d}"
-    slices = day_rows.withColumn(P.BATCH, F.lit(label)).withColumn(P.AS_OF, ntz_literal(as_of))
-    transformed = P._materialize(P.transform_rows(slices, batch_cols=P.BATCH_KEYS, keep=["ingest_seq"]))
-    top = store.top_ids(label)
-    store.write_batches("facts", P.new_fact_rows(store, transformed, label, top[0]))
-    facts = store.read("facts").filter(F.col("date_part_date") == date_literal(day))
-    store.write_daily(daily_summary(facts))
-    store.finish_run(run, purpose, top)
-    return True
+    return bool(backfill_missed_days(store, feed, day, as_of, day))
 
 
 def backfill_missed_days(store: TableStore, feed: DataFrame, first_day: date, as_of: datetime, last_day: date | None = None) -> list[date]:
-    """Backfill each day in turn, up to the one before ``as_of`` if no last day is given.
+    """Backfill each day, up to the one before ``as_of`` if no last day is given.
 
-    Returns the days that had feed rows. Repeating it changes nothing.
+    Each day is a batch of its own: fill values and gaps see only that day, and
+    an id belongs to the first day that has it. All days are loaded together,
+    with the same result as one after another. Stored facts are never
+    rewritten; no audit rows and no alerts are written. Returns the days that
+    had feed rows. Repeating it changes nothing.
     """
     last_day = last_day or (as_of - timedelta(days=1)).date()
-    days = [first_day + timedelta(days=n) for n in range((last_day - first_day).days + 1)]
-    return [day for day in days if backfill_date(store, feed, day, as_of)]
+    store.create_tables()
+    start, end = (ntz_literal(datetime.combine(day, datetime.min.time())) for day in (first_day, last_day + timedelta(days=1)))
+    rows = feed.where((F.col("transaction_date") >= start) & (F.col("transaction_date") < end))
+    day = F.to_date("transaction_date")
+    touched = rows.select(day.alias("date_part_date")).distinct()
+    days = sorted(row[0] for row in touched.collect())
+    if not days:
+        return []
+    purpose = f"backfill of {first_day} to {last_day} at {batch_label(as_of)}"
+    run = store.begin_run(purpose)
+    first_batch = f"{run}-{days[0]:%Y%m%d}"
+    batch = F.concat(F.lit(f"{run}-"), F.replace(day.cast("string"), F.lit("-"), F.lit("")))
+    slices = rows.withColumn(P.BATCH, batch).withColumn(P.AS_OF, ntz_literal(as_of))
+    transformed = P._materialize(P.transform_rows(slices, batch_cols=P.BATCH_KEYS, keep=["ingest_seq"]))
+    top = store.top_ids(first_batch)
+    store.write_batches("facts", P.new_fact_rows(store, transformed, first_batch, top[0]))
+    facts = store.read("facts").where(F.col("date_part_date").between(F.lit(days[0]), F.lit(days[-1])))
+    store.write_daily(daily_summary(facts, touched))
+    store.finish_run(run, purpose, top)
+    return days
