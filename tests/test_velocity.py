@@ -1,10 +1,11 @@
 import random
 from datetime import datetime, timedelta
 
+import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from walletlake.operators.ordering import with_global_position
+from walletlake.operators.ordering import _sorted_ranges, latest_of_earlier_rows, with_global_position
 from walletlake.operators.velocity import add_velocity, latest_earlier_of_lower_rank, previous_time, sender_timeline
 
 from .rows import feed_frame, feed_row
@@ -36,11 +37,12 @@ def _random_feed(spark, n=400, seed=7):
     return feed_frame(spark, rows)
 
 
-def test_chunked_lag_equals_one_window(spark):
+@pytest.mark.parametrize("partitions", [1, 3, 40])
+def test_lag_over_ranges_equals_one_window(spark, partitions):
     df = _random_feed(spark)
     w = Window.partitionBy("sender_phone").orderBy(F.col("transaction_date").asc_nulls_last(), "ingest_seq")
     naive = df.select("ingest_seq", F.when(F.col("sender_phone").isNotNull(), F.lag("transaction_date").over(w)).alias("p"))
-    got = previous_time(df).select("ingest_seq", F.col("prev_transaction_time").alias("p"))
+    got = previous_time(df, partitions=partitions).select("ingest_seq", F.col("prev_transaction_time").alias("p"))
     assert sorted(map(tuple, got.collect())) == sorted(map(tuple, naive.collect()))
 
 
@@ -64,3 +66,23 @@ def test_latest_earlier_of_lower_rank_matches_brute_force(spark):
     for qid, s, t, r in queries:
         want = max((ct for cs, ct, cr in cands if cs == s and ct <= t and cr < r), default=None)
         assert got.get(qid) == want, (qid, s, t, r)
+
+
+@pytest.mark.parametrize("partitions", [1, 4, 60])
+def test_values_are_carried_over_many_ranges_of_one_key(spark, partitions):
+    rnd = random.Random(11)
+    rows = [(rnd.choice("aabbbbbbbbbbc"), n, rnd.choice([None, None, None, rnd.randint(0, 1000)])) for n in range(300)]
+    df = spark.createDataFrame(rows, "k string, n int, v int")
+    got = latest_of_earlier_rows(df, ["k"], [F.col("n")], "v", "best", partitions).collect()
+    assert len(got) == len(rows)
+    for row in got:
+        assert row.best == max((v for k, n, v in rows if k == row.k and n < row.n and v is not None), default=None)
+
+
+def test_one_sender_in_one_hour_is_spread_over_tasks(spark):
+    rows = [feed_row(n, f"t{n}", sender="hot", ts=T0 + timedelta(milliseconds=n)) for n in range(2000)]
+    times = feed_frame(spark, rows).select("sender_phone", "transaction_date")
+    found = latest_of_earlier_rows(times, ["sender_phone"], [F.col("transaction_date")], "transaction_date", "earlier", partitions=8)
+    assert found.where("earlier IS NULL").count() == 1
+    largest = _sorted_ranges(times, [F.col("sender_phone"), F.col("transaction_date")], 8).groupBy("_range").count().agg(F.max("count")).first()[0]
+    assert largest < 2000 / 4

@@ -2,25 +2,21 @@
 
 A sender's rows are ordered by time (NULL times last), then by arrival
 sequence. A plain ``Window.partitionBy(sender)`` would put a very active
-sender (a tenth of all rows, say) into one task. Instead the order is cut
-into (sender, hour) chunks: the lag inside a chunk is a window over that
-chunk, and the first row of a chunk takes the last time of the sender's
-previous chunk from a small per-chunk table. The result is identical to the
-single window; the largest task holds one sender-hour.
+sender (a tenth of all rows, say) into one task. Instead each sender's distinct
+times are looked through in ranges of equal row counts (see
+``latest_of_earlier_rows``): of the rows at one time, the first follows the
+sender's time before it, and the others follow a row of the same time.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from .. import rules
-from .ordering import with_global_position
-
-# Chunk key for rows with a NULL time: they sort after every real hour.
-_NULL_TIME_CHUNK = "9999-12-31 23:00:00"
+from .ordering import latest_of_earlier_rows, with_global_position
 
 
 def previous_time(
@@ -30,29 +26,23 @@ def previous_time(
     seq_col: str = "ingest_seq",
     batch_cols: Sequence[str] = (),
     out_col: str = "prev_transaction_time",
-    chunk_unit: str = "hour",
+    partitions: int | None = None,
 ) -> DataFrame:
     """Add the time of the same sender's previous row (NULL for the first row
-    and for a NULL sender). ``batch_cols`` keep independent batches apart."""
+    and for a NULL sender). ``batch_cols`` keep independent batches apart.
+
+    ``seq_col`` is unique. Only distinct times are sorted; the rows themselves
+    are shuffled once, by sender and time.
+    """
     keys = [*batch_cols, sender_col]
-    chunk = F.coalesce(F.date_trunc(chunk_unit, F.col(ts_col)).cast("timestamp_ntz"), F.lit(_NULL_TIME_CHUNK).cast("timestamp_ntz"))
-    d = df.withColumn("_chunk", chunk)
-    in_chunk = Window.partitionBy(*keys, "_chunk").orderBy(F.col(ts_col).asc_nulls_last(), F.col(seq_col))
-    d = d.withColumn("_lag_ts", F.lag(ts_col).over(in_chunk)).withColumn(
-        "_first_in_chunk", F.lag(seq_col).over(in_chunk).isNull()
-    )
-    # One row per sender-hour with its last time; the lag across a sender's
-    # chunks runs on this much smaller table.
-    chunk_last = d.groupBy(*keys, "_chunk").agg(F.max(ts_col).alias("_chunk_last"))
-    across = Window.partitionBy(*keys).orderBy("_chunk")
-    chunk_prev = chunk_last.withColumn("_prev_chunk_last", F.lag("_chunk_last").over(across)).drop("_chunk_last")
-    d = d.join(chunk_prev, [*keys, "_chunk"], "left")
-    prev = (
-        F.when(F.col(sender_col).isNull(), F.lit(None).cast("timestamp_ntz"))
-        .when(F.col("_first_in_chunk"), F.col("_prev_chunk_last"))
-        .otherwise(F.col("_lag_ts"))
-    )
-    return d.withColumn(out_col, prev.cast("timestamp_ntz")).drop("_chunk", "_lag_ts", "_first_in_chunk", "_prev_chunk_last")
+    times = df.where(F.col(sender_col).isNotNull()).groupBy(*keys, ts_col).agg(F.min(seq_col).alias("_first_seq"))
+    times = latest_of_earlier_rows(times, keys, [F.col(ts_col).asc_nulls_last()], ts_col, "_earlier", partitions)
+    times = times.withColumnsRenamed({name: f"_of_{name}" for name in [*keys, ts_col]})
+    same = F.col(ts_col).eqNullSafe(F.col(f"_of_{ts_col}"))
+    for key in keys:
+        same = same & (F.col(key) == F.col(f"_of_{key}"))
+    prev = F.when(F.col(seq_col) == F.col("_first_seq"), F.col("_earlier")).when(F.col("_first_seq").isNotNull(), F.col(ts_col))
+    return df.join(times, same, "left").withColumn(out_col, prev.cast("timestamp_ntz")).drop(*times.columns)
 
 
 def minutes_between(earlier, later) -> Column:
@@ -82,7 +72,7 @@ def sender_timeline(df: DataFrame, sender_col: str = "sender_phone", ts_col: str
     return with_global_position(df.select(seq_col, sender_col, ts_col), order, name="timeline_pos")
 
 
-def latest_earlier_of_lower_rank(candidates: DataFrame, queries: DataFrame, levels: int, chunk_unit: str = "hour") -> DataFrame:
+def latest_earlier_of_lower_rank(candidates: DataFrame, queries: DataFrame, levels: int) -> DataFrame:
     """For each query, the latest candidate time not after it among candidates
     of the same sender with a lower rank.
 
@@ -93,11 +83,11 @@ def latest_earlier_of_lower_rank(candidates: DataFrame, queries: DataFrame, leve
     The rank range [0, r) splits into at most ``levels`` aligned blocks of
     sizes 2**l, one per set bit l of r. A candidate joins, at every level, the
     one block holding its rank; a query joins, at each level where its rank
-    has a set bit, the block just below it. One window per (sender, level,
-    block) then gives the running maximum, cut into time chunks with a carry
-    from the earlier chunks so a very active sender is spread over many
-    tasks. Rows grow by the factor ``levels`` (the log of the rank count), not
-    by the number of ranks, and no candidate is paired with a query.
+    has a set bit, the block just below it. The latest earlier time per
+    (sender, level, block) is then found in ranges of equal row counts, so a
+    very active sender is spread over many tasks. Rows grow by the factor
+    ``levels`` (the log of the rank count), not by the number of ranks, and no
+    candidate is paired with a query.
     """
     lvl = F.explode(F.sequence(F.lit(0), F.lit(levels - 1))).alias("_lvl")
     cand = candidates.select("sender_phone", "transaction_date", "_rank", lvl).select(
@@ -112,13 +102,7 @@ def latest_earlier_of_lower_rank(candidates: DataFrame, queries: DataFrame, leve
         (F.expr("shiftright(_rank, _lvl)") - 1).alias("_blk"),
         F.col("_qid").cast("long"), F.lit(1).alias("_kind"),
     )
-    keys = ["sender_phone", "_lvl", "_blk"]
-    rows = cand.unionByName(qry).withColumn("_chunk", F.date_trunc(chunk_unit, "transaction_date"))
-    cand_time = F.when(F.col("_kind") == 0, F.col("transaction_date"))
-    running = Window.partitionBy(*keys, "_chunk").orderBy("transaction_date", "_kind").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    rows = rows.withColumn("_run", F.max(cand_time).over(running))
-    chunks = rows.groupBy(*keys, "_chunk").agg(F.max(cand_time).alias("_chunk_max"))
-    earlier = Window.partitionBy(*keys).orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
-    carry = chunks.select(*keys, "_chunk", F.max("_chunk_max").over(earlier).alias("_carry"))
-    answered = rows.filter(F.col("_kind") == 1).join(carry, [*keys, "_chunk"], "left")
-    return answered.groupBy("_qid").agg(F.max(F.greatest("_run", "_carry")).alias("_latest"))
+    rows = cand.unionByName(qry).withColumn("_candidate", F.when(F.col("_kind") == 0, F.col("transaction_date")))
+    order = [F.col("transaction_date"), F.col("_kind")]
+    found = latest_of_earlier_rows(rows, ["sender_phone", "_lvl", "_blk"], order, "_candidate", "_latest")
+    return found.filter(F.col("_kind") == 1).groupBy("_qid").agg(F.max("_latest").alias("_latest"))

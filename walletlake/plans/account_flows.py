@@ -37,9 +37,8 @@ def pass_through(facts: DataFrame, minutes: int = PASS_ON_MINUTES) -> DataFrame:
     Completed transfers between two different accounts count, each once however
     often it was stored. A transfer is passed on if the sender's latest receipt
     up to that moment is recent enough, so no transfer is paired with all
-    receipts before it. That latest receipt is found hour by hour, with the
-    last one of earlier hours carried over: a very active account is spread
-    over its hours.
+    receipts before it. That latest receipt is found in ranges of equal row
+    counts, so a very active account is spread over many tasks.
     """
     kept, _ = split_repeated(facts)
     transfers = kept.where("status = 'COMPLETED' AND transaction_date IS NOT NULL AND sender_phone <> receiver_phone")

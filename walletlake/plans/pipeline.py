@@ -28,8 +28,9 @@ from .. import rules, schemas
 from ..functions.columns import ntz_literal, start_of_hour
 from ..operators.cleaning import clean, conform_schema, filter_recent
 from ..operators.features import enrich
-from ..operators.ordering import broadcast_if_small, with_global_position
+from ..operators.ordering import with_global_position
 from ..operators.quality import validate
+from ..operators.stored_ids import possibly_in
 from ..operators.summaries import alert_condition, daily_summary, run_summary
 from ..operators.velocity import latest_earlier_of_lower_rank, minutes_between, velocity_flag
 from ..session import checkpoint_root
@@ -75,21 +76,14 @@ def transform(raw: DataFrame, report_counts: bool = False) -> TransformResult:
     return result
 
 
-# Up to this many distinct ids of a run are broadcast to the stored tables (about 30 bytes each).
-MOST_BROADCAST_IDS = 1_000_000
-
-
 def _not_stored(left: DataFrame, stored: DataFrame, id_col: str = "transaction_id") -> DataFrame:
     """Rows of ``left`` whose id does not occur in ``stored`` (NULL equals NULL).
 
-    The stored ids are first reduced to those that ``left`` has, by a
-    broadcast where they are few enough. So the stored history is scanned
-    once, in place, and only ids of the run itself are shuffled.
+    The stored history is scanned once, in place; only ids that the run may
+    hold too are shuffled (see ``possibly_in``).
     """
-    wanted = broadcast_if_small(left.select(F.col(id_col).alias("_wanted")).distinct(), MOST_BROADCAST_IDS)
-    ids = stored.select(F.col(id_col).alias("_rid"))
-    found = ids.join(wanted, ids["_rid"].eqNullSafe(wanted["_wanted"]), "left_semi").distinct()
-    return left.join(found, left[id_col].eqNullSafe(found["_rid"]), "left_anti")
+    found = possibly_in(stored.select(F.col(id_col).alias("_id")), left.select(F.col(id_col).alias("_id")).distinct())
+    return left.join(found, left[id_col].eqNullSafe(found["_id"]), "left_anti")
 
 
 def _first_batch_rows(df: DataFrame, id_col: str = "transaction_id") -> DataFrame:
