@@ -10,6 +10,17 @@ from walletlake.llm.tables import settled
 SALTS = 32  # tasks that the links of one popular node are spread over
 
 
+def look_up(links: DataFrame, found: DataFrame, key: str, other: str) -> DataFrame:
+    """The links with the columns that ``found`` has for their ``key``, where it has any.
+
+    ``found`` has one row per key. It is repeated for every salt, and a key's
+    links are dealt to the salts by their other end.
+    """
+    # Repeated rows compress so well that Spark would broadcast them at any size; the hint prevents it.
+    salted = found.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1)))).hint("merge")
+    return links.withColumn("salt", F.pmod(F.hash(other), F.lit(SALTS))).join(salted, [key, "salt"], "left")
+
+
 def connected(links: DataFrame) -> DataFrame:
     """``node`` and ``root``, its component's smallest node, for every node that is not itself a root.
 
@@ -23,14 +34,11 @@ def connected(links: DataFrame) -> DataFrame:
     edges = settled(links.where("a <> b").select(F.greatest("a", "b").alias("node"), F.least("a", "b").alias("root")).distinct())
     while True:
         smallest = edges.groupBy("node").agg(F.min("root").alias("least"))
-        tied = edges.join(smallest, "node").select("node", "root", "least")
+        tied = look_up(edges, smallest, "node", "root").select("node", "root", "least")
         pairs = F.explode(F.array(F.struct("node", F.col("least").alias("root")), F.struct(F.greatest("root", "least").alias("node"), F.least("root", "least").alias("root"))))
         near = settled(tied.select(pairs.alias("pair")).select("pair.*").where("node <> root").distinct())
         onward = near.groupBy("node").agg(F.min("root").alias("next")).withColumnRenamed("node", "root")
-        # Repeated rows compress so well that Spark would broadcast them at any size; the hint prevents it.
-        salted = onward.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1)))).hint("merge")
-        spread = near.withColumn("salt", F.pmod(F.hash("node"), F.lit(SALTS)))
-        moved = spread.join(salted, ["root", "salt"], "left").select("node", F.coalesce("next", "root").alias("root"), F.col("next").isNotNull().alias("changed"))
+        moved = look_up(near, onward, "root", "node").select("node", F.coalesce("next", "root").alias("root"), F.col("next").isNotNull().alias("changed"))
         edges = settled(moved.groupBy("node", "root").agg(F.max("changed").alias("changed")))
         state = edges.agg(F.max("changed"), F.count("*"), F.count_distinct("node")).first()
         edges = edges.select("node", "root")

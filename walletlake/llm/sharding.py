@@ -67,14 +67,15 @@ def shuffle_into_shards(docs: DataFrame, shards: int = 8, seed: int = 17) -> Dat
     1. Rows are cut into parts by a hash of all their columns.
     2. The driver draws how many rows each part sends to each shard. It sees
        one row count per part, never rows.
-    3. Each part is permuted, and its order decides which rows go where.
+    3. Each part is permuted, and its order decides which rows go where. Fully
+       equal rows share a hash, so they are numbered first and then permuted
+       by hash and number; copies of a row spread over the shards like others.
     4. Rows are exchanged to cells of their shard and permuted again there.
 
     Shard sizes differ by at most one row, and every assignment that keeps
     these sizes is equally likely over the seeds. ``slot`` numbers the rows of
     a shard from 0 without gaps. Sorting is by hashes of the row and the seed,
-    so a task that runs again gives the same result. Fully equal rows are
-    interchangeable and travel in one part. Input columns named ``shard`` or
+    so a task that runs again gives the same result. Input columns named ``shard`` or
     ``slot`` are replaced. An empty table gives an empty result.
     """
     spark = docs.sparkSession
@@ -103,8 +104,9 @@ def shuffle_into_shards(docs: DataFrame, shards: int = 8, seed: int = 17) -> Dat
     routes = spark.createDataFrame(plan, "part bigint, firsts array<bigint>, sent array<bigint>")
 
     local = Window.partitionBy("part").orderBy("draw")
+    told_apart = marked.withColumn("draw", F.xxhash64(F.lit(seed + 2), "draw", F.row_number().over(local)))
     routed = (
-        marked.withColumn("place", F.row_number().over(local) - F.lit(1).cast("bigint"))
+        told_apart.withColumn("place", F.row_number().over(local) - F.lit(1).cast("bigint"))
         .join(routes, "part")
         .withColumn("shard", F.size(F.filter("firsts", lambda first: first <= F.col("place"))) - 1)
         .withColumn("arrival", F.col("place") - F.element_at("firsts", F.col("shard") + 1) + F.element_at("sent", F.col("shard") + 1))
