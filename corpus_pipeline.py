@@ -14,29 +14,40 @@ from walletlake.llm.tables import table
 from walletlake.session import scratch_path
 
 
+def packed(docs: DataFrame) -> DataFrame:
+    """Id and text, with all other columns in one, so that no name clashes with an operator's."""
+    others = [F.col(f"`{name}`") for name in docs.columns if name not in ("doc_id", "text")]
+    return docs.select("doc_id", "text", F.struct(*others).alias("others"))
+
+
+def unpacked(rows: DataFrame, docs: DataFrame) -> DataFrame:
+    """Packed rows with the columns of ``docs`` again."""
+    return rows.select(*[F.col(name) if name in ("doc_id", "text") else F.col("others")[name].alias(name) for name in docs.columns])
+
+
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the toxicity chain does not reject."""
-    scored = queries.with_toxicity(docs, table(spark, sf_dir, "labels"))
-    return scored.where(~F.col("rejected")).select(*docs.columns)
+    scored = queries.with_toxicity(packed(docs), table(spark, sf_dir, "labels"))
+    return unpacked(scored.where(~F.col("rejected")), docs)
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The document with the smallest id of each component; rows without an id stay."""
-    found = simhash.near_duplicates(docs, queries.SHINGLE_WORDS, queries.MOST_BITS)
-    surplus = found.where("doc_id <> component_id").select("doc_id")
-    return docs.join(surplus, "doc_id", "left_anti").select(*docs.columns)
+    found = simhash.near_duplicates(docs.select("doc_id", "text"), queries.SHINGLE_WORDS, queries.MOST_BITS)
+    surplus = found.where("doc_id <> component_id").select(F.col("doc_id").alias("surplus_id"))
+    return docs.join(surplus, docs["doc_id"] == surplus["surplus_id"], "left_anti")
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents without a passage of a benchmark item."""
-    found = decontamination.find_benchmark_passages(docs, table(spark, sf_dir, "benchmark"))
-    return found.where("n_hit = 0").select(*docs.columns)
+    found = decontamination.find_benchmark_passages(packed(docs), table(spark, sf_dir, "benchmark"))
+    return unpacked(found.where("n_hit = 0"), docs)
 
 
 def mix_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """All documents, those of languages short of their target share repeated."""
     labelled = queries.language_labels(docs, table(spark, sf_dir, "labels"))
-    return mixing.mix(docs, labelled, queries.LANGUAGE_TARGETS).select(*docs.columns)
+    return mixing.mix(docs, labelled, queries.LANGUAGE_TARGETS)
 
 
 def shuffle_to_shards(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
