@@ -121,19 +121,20 @@ def top_locations(view: DataFrame, n: int = 10) -> DataFrame:
     return count_by(view, "location").orderBy(F.desc("transaction_count"), F.asc("location")).limit(n)
 
 
-def amount_box_stats(view: DataFrame, group_col: str = "category", whisker: float = 1.5) -> DataFrame:
+def amount_box_stats(view: DataFrame, group_col: str = "category", whisker: float = 1.5, weight: str | None = None) -> DataFrame:
     """Box-plot statistics of amount per group.
 
     Quartiles interpolate linearly. Whiskers are the furthest amounts within
     ``whisker`` x IQR of the box, never inside it; outliers lie beyond them.
     Two passes: exact quartiles per group by counting cents, stored once, then
     the whisker aggregates with the quartiles broadcast back (one row per
-    group, size-checked).
+    group, size-checked). With ``weight``, each row stands for that many.
     """
     rows = view.filter(F.col(group_col).isNotNull() & F.col("amount").isNotNull()).select(
-        group_col, F.col("amount").cast("double").alias("_amt"), (F.col("amount") * 100).cast("long").alias("_cents")
+        group_col, F.col("amount").cast("double").alias("_amt"), (F.col("amount") * 100).cast("long").alias("_cents"),
+        *([F.col(weight).alias("_times")] if weight else []),
     )
-    quart = exact_quantiles(rows, "_cents", [0.25, 0.5, 0.75], [group_col])
+    quart = exact_quantiles(rows, "_cents", [0.25, 0.5, 0.75], [group_col], "_times" if weight else None)
     quart = quart.select(group_col, "n", *[(F.col("quantiles")[i] / 100).alias(name) for i, name in enumerate(("q1", "median", "q3"))])
     checkpoint_root(view.sparkSession)
     quart = quart.checkpoint()
@@ -143,10 +144,11 @@ def amount_box_stats(view: DataFrame, group_col: str = "category", whisker: floa
     # No amount lies between a fence and its whisker, so the outliers are
     # exactly the amounts beyond the fences: one pass gives both.
     with_q = rows.join(broadcast_if_small(quart.select(group_col, "q1", "q3", "_lo", "_hi")), group_col)
+    beyond = (F.col("_amt") < F.col("_lo")) | (F.col("_amt") > F.col("_hi"))
     whiskers = with_q.groupBy(group_col).agg(
         F.least(F.min(F.when(F.col("_amt") >= F.col("_lo"), F.col("_amt"))), F.first("q1")).alias("lower_whisker"),
         F.greatest(F.max(F.when(F.col("_amt") <= F.col("_hi"), F.col("_amt"))), F.first("q3")).alias("upper_whisker"),
-        F.count_if((F.col("_amt") < F.col("_lo")) | (F.col("_amt") > F.col("_hi"))).cast("long").alias("outlier_count"),
+        F.sum(F.when(beyond, F.col("_times") if weight else F.lit(1)).otherwise(0)).cast("long").alias("outlier_count"),
     )
     return quart.join(whiskers, group_col).select(
         group_col, "n", "q1", "median", "q3", "lower_whisker", "upper_whisker", "outlier_count"

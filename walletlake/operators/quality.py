@@ -7,7 +7,7 @@ from __future__ import annotations
 
 from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -15,10 +15,13 @@ from .. import rules
 from ..functions.columns import ntz_literal
 
 
+def _null_counts(df: DataFrame) -> list[Column]:
+    return [F.count_if(F.col(c).isNull()).alias(c) for c in df.columns]
+
+
 def null_profile(df: DataFrame) -> DataFrame:
     """(column_name, null_count) for each column holding at least one NULL."""
-    counts = df.agg(*[F.count_if(F.col(c).isNull()).alias(c) for c in df.columns])
-    long = counts.unpivot([], df.columns, "column_name", "null_count")
+    long = df.agg(*_null_counts(df)).unpivot([], df.columns, "column_name", "null_count")
     return long.filter(F.col("null_count") > 0).select(
         "column_name", F.col("null_count").cast("long").alias("null_count")
     )
@@ -42,37 +45,42 @@ def distinct_with_null(col: str):
     return F.count_distinct(F.col(col)) + F.max(F.col(col).isNull().cast("int"))
 
 
+def _duplicates(id_col: str) -> Column:
+    return (F.count(F.lit(1)) - F.coalesce(distinct_with_null(id_col), F.lit(0))).cast("long").alias("duplicate_ids")
+
+
 def duplicate_id_count(df: DataFrame, id_col: str = "transaction_id") -> DataFrame:
     """One row: rows minus distinct ids, all NULL ids counting as one id."""
-    return df.agg(
-        (F.count(F.lit(1)) - F.coalesce(distinct_with_null(id_col), F.lit(0))).cast("long").alias("duplicate_ids")
-    )
+    return df.agg(_duplicates(id_col))
+
+
+def _negatives(amount_col: str) -> Column:
+    return F.count_if(F.col(amount_col) < 0).cast("long").alias("negative_amounts")
 
 
 def negative_amount_count(df: DataFrame, amount_col: str = "amount") -> DataFrame:
     """One row: the number of rows with a negative amount."""
-    return df.agg(F.count_if(F.col(amount_col) < 0).cast("long").alias("negative_amounts"))
+    return df.agg(_negatives(amount_col))
 
 
 def validate(df: DataFrame, id_col: str = "transaction_id", amount_col: str = "amount") -> DataFrame:
     """The batch report as (check, column_name, value) rows; it never fails a job.
 
-    NULL counts and the negative-amount count share one aggregate; the
-    duplicate count is a second one, pre-aggregated per id.
+    All counts come from one aggregate, so the batch is read once. Types come
+    from the schema alone.
     """
-    nulls = null_profile(df).select(
-        F.lit("null_values").alias("check"), "column_name", F.col("null_count").cast("string").alias("value")
-    )
+    def line(check: str, column: str, count: Column) -> Column:
+        return F.struct(F.lit(check).alias("check"), F.lit(column).alias("column_name"), count.cast("string").alias("value"))
+
+    nulls = F.struct(*_null_counts(df)).alias("nulls")
+    counts = df.agg(nulls, _duplicates(id_col), _negatives(amount_col))
+    missing = [F.when(F.col("nulls")[c] > 0, line("null_values", c, F.col("nulls")[c])) for c in df.columns]
+    found = [line("duplicate_ids", id_col, F.col("duplicate_ids")), line("negative_amounts", amount_col, F.col("negative_amounts"))]
+    report = counts.select(F.explode(F.array_compact(F.array(*missing, *found))).alias("line")).select("line.*")
     dtypes = type_profile(df).select(
         F.lit("dtypes").alias("check"), "column_name", F.col("data_type").alias("value")
     )
-    dups = duplicate_id_count(df, id_col).select(
-        F.lit("duplicate_ids").alias("check"), F.lit(id_col).alias("column_name"), F.col("duplicate_ids").cast("string").alias("value")
-    )
-    negs = negative_amount_count(df, amount_col).select(
-        F.lit("negative_amounts").alias("check"), F.lit(amount_col).alias("column_name"), F.col("negative_amounts").cast("string").alias("value")
-    )
-    return nulls.unionByName(dtypes).unionByName(dups).unionByName(negs)
+    return report.unionByName(dtypes)
 
 
 def freshness_check(facts: DataFrame, as_of: datetime, hours: int = rules.FRESHNESS_HOURS) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 CHUNK_BITS = 16  # values whose higher bits agree are ranked together
 
 
-def exact_quantiles(df: DataFrame, value: str, fractions: Sequence[float], groups: Sequence[str] = ()) -> DataFrame:
+def exact_quantiles(df: DataFrame, value: str, fractions: Sequence[float], groups: Sequence[str] = (), weight: str | None = None) -> DataFrame:
     """Per group, the row count ``n`` and the array ``quantiles``, one entry per fraction.
 
     Quantiles interpolate linearly between the two nearest ranks. ``value`` is
@@ -18,10 +18,13 @@ def exact_quantiles(df: DataFrame, value: str, fractions: Sequence[float], group
     Chunks of neighbouring values are ranked by their totals, and only the
     chunks that hold a wanted rank are looked into. The largest window holds
     one row per chunk or one per value of a chunk, however many rows there
-    are. Rows with a NULL value or group are left out.
+    are. Rows with a NULL value or group are left out. With ``weight``, a column
+    of whole numbers above 0, each row counts that many times.
     """
     groups = list(groups)
-    counts = df.dropna(subset=[*groups, value]).groupBy(*groups, F.col(value).cast("long").alias("_value")).agg(F.count(F.lit(1)).alias("_n"))
+    counts = df.dropna(subset=[*groups, value]).groupBy(*groups, F.col(value).cast("long").alias("_value")).agg(
+        (F.sum(weight) if weight else F.count(F.lit(1))).alias("_n")
+    )
     counts = counts.withColumn("_chunk", F.shiftright("_value", CHUNK_BITS))
 
     def position(fraction: float, n: Column) -> Column:

@@ -206,6 +206,14 @@ class TableStore:
         key, alert = self._top_stored(F.col(BATCH_COL) == run)
         self._log_run(run, purpose, True, (max(prior[0], key), max(prior[1], alert)))
 
+    def finished_runs(self) -> list[str]:
+        """All finished runs, those of other processes included.
+
+        Tables are listed anew after this, so a later read holds all rows of these runs.
+        """
+        self._listed.clear()
+        return [row[0] for row in self._read_book("runs", RUNS_SCHEMA).where("finished").select(BATCH_COL).collect()]
+
     def unchecked_runs(self, label: str) -> list[str]:
         """The run itself and those whose facts no other run's alert step has checked, the base included."""
         run = run_of(label)
