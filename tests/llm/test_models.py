@@ -129,6 +129,17 @@ def test_quality_scorer_separates_junk(spark):
     assert quality.score_quality(documents(spark).limit(0)).count() == 0
 
 
+def test_prose_of_many_languages_gets_no_bad_vote(spark):
+    prose = [
+        "Вчера мы долго гуляли у реки, а потом пили чай на веранде. Дети играли в саду, и никто не хотел идти домой до самого вечера.",
+        "昨日は川のそばを長い間散歩しました。その後、家に帰ってお茶を飲みました。子供たちは庭で遊んでいて、夕方まで帰りたがりませんでした。",
+        "Wczoraj długo szliśmy brzegiem rzeki, a potem piliśmy herbatę na tarasie. Dzieci bawiły się w ogrodzie i nikt nie chciał wracać do domu.",
+        "Ontem caminhamos muito tempo perto do rio e depois bebemos chá na varanda. As crianças não queriam voltar para casa antes que a noite chegasse.",
+    ]
+    rows = quality.with_votes(spark.createDataFrame([(text,) for text in prose], "text string")).collect()
+    assert all(0 not in row["pattern"] for row in rows), rows
+
+
 def test_labeller_accuracies_from_votes():
     rng, patterns = random.Random(6), {}
     truth = {}

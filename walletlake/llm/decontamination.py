@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
-from itertools import repeat
+from itertools import islice, repeat
 
 import numpy as np
 import pandas as pd
@@ -12,13 +12,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from walletlake.llm.fm_index import FmIndex
-from walletlake.llm.tables import whole_text
+from walletlake.llm.tables import settled, whole_text
 
 # Words are runs of digits, ASCII letters (in lower case) and all non-ASCII characters.
 WORD_BYTES = bytes(b + 32 if 65 <= b <= 90 else b if 48 <= b <= 57 or 97 <= b <= 122 or b >= 128 else 32 for b in range(256))
 WORD = re.compile("[0-9A-Za-z\x80-\U0010ffff]+")
 SHARD_WORDS = 2_000_000  # words of training text under one index
-BLOCK_WORDS = 200_000  # words of benchmark text searched at once
+BLOCK_WORDS = 200_000  # words of benchmark text in one block
+BLOCKS = 8  # blocks searched in one pass over the training texts
 FOUND = "n_words bigint, words array<struct<start:int,end:int>>, spans array<struct<start:int,end:int>>, items array<string>"
 
 
@@ -129,6 +130,36 @@ def merged(spans: Column) -> Column:
     return F.aggregate(F.array_sort(spans), F.array().cast(kind), step)
 
 
+def phrase_blocks(benchmark: DataFrame, window: int) -> Iterator[Phrases]:
+    """The benchmark in blocks of about ``BLOCK_WORDS`` words, read as they are asked for; at least one."""
+    items, size, blocks = [], 0, 0
+    for item in benchmark.select(F.col("item_id").cast("string"), "text").toLocalIterator():
+        items.append((item[0], item[1]))
+        size += len(words_of(item[1]))
+        if size >= BLOCK_WORDS:
+            yield Phrases(items, window)
+            items, size, blocks = [], 0, blocks + 1
+    if items or not blocks:
+        yield Phrases(items, window)
+
+
+def search_blocks(rows: DataFrame, blocks: list[Phrases]) -> DataFrame:
+    """``row``, ``text`` and ``found``: what these blocks find and, if there was one, the pass before."""
+    names = [f"found{number}" for number in range(len(blocks))]
+    earlier = [name for name in rows.columns if name == "found"]
+    searched = rows.select("*", *[search_column(F.col("text"), phrases).alias(name) for name, phrases in zip(names, blocks, strict=True)])
+    names = earlier + names
+    if len(names) == 1:
+        return searched.select("row", "text", F.col(names[0]).alias("found"))
+
+    def joined(field: str) -> Column:
+        return F.concat(*[F.col(f"{name}.{field}") for name in names])
+
+    items = F.array_sort(F.array_distinct(joined("items")))
+    found = F.struct(F.col(f"{names[0]}.n_words").alias("n_words"), merged(joined("words")).alias("words"), merged(joined("spans")).alias("spans"), items.alias("items"))
+    return searched.select("row", "text", found.alias("found"))
+
+
 def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame, window: int = 10, text_column: str = "text") -> DataFrame:
     """The rows with ``n_words``, ``n_hit``, ``removal_spans`` and ``item_ids``.
 
@@ -139,36 +170,23 @@ def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame, window: int =
     characters, end exclusive). ``item_ids`` are the items with an occurring
     window, sorted as text.
 
-    The benchmark is the query set: it is read in blocks of about
-    ``BLOCK_WORDS`` words, each shipped to the tasks once, so a benchmark of
-    any size fits in memory. Nothing is shuffled. NULL and empty texts have no
+    The benchmark is the query set. It is read in blocks of about
+    ``BLOCK_WORDS`` words, and each pass over the texts searches ``BLOCKS`` of
+    them; what it finds is stored before the next pass. So no machine holds
+    more than one pass of a large benchmark. Nothing is shuffled. NULL and empty texts have no
     words on either side; an item without an id hits words but is not listed.
     Other columns pass through; input columns with the new names are replaced.
     """
     docs = docs.drop("n_words", "n_hit", "removal_spans", "item_ids")
     rows = docs.select(F.struct(*[F.col(f"`{name}`") for name in docs.columns]).alias("row"), whole_text(text_column).alias("text"))
-    blocks, items, size = [], [], 0
-    for item in benchmark.select(F.col("item_id").cast("string"), "text").toLocalIterator():
-        items.append((item[0], item[1]))
-        size += len(words_of(item[1]))
-        if size >= BLOCK_WORDS:
-            blocks.append(Phrases(items, window))
-            items, size = [], 0
-    if items or not blocks:
-        blocks.append(Phrases(items, window))
-    names = [f"found{number}" for number in range(len(blocks))]
-    searched = rows.select("row", *[search_column(F.col("text"), phrases).alias(name) for name, phrases in zip(names, blocks, strict=True)])
-
-    def joined(field: str) -> Column:
-        return F.concat(*[F.col(f"{name}.{field}") for name in names]) if len(names) > 1 else F.col(f"{names[0]}.{field}")
-
-    several = len(names) > 1
-    ranges = merged(joined("words")) if several else joined("words")
-    cut = merged(joined("spans")) if several else joined("spans")
-    return searched.select(
+    blocks = phrase_blocks(benchmark, window)
+    rows = search_blocks(rows, list(islice(blocks, BLOCKS)))
+    while more := list(islice(blocks, BLOCKS)):
+        rows = search_blocks(settled(rows), more)
+    return rows.select(
         "row.*",
-        F.col(f"{names[0]}.n_words").alias("n_words"),
-        F.aggregate(ranges, F.lit(0).cast("bigint"), lambda total, s: total + s["end"] - s["start"]).alias("n_hit"),
-        cut.alias("removal_spans"),
-        F.array_sort(F.array_distinct(joined("items"))).alias("item_ids"),
+        F.col("found.n_words").alias("n_words"),
+        F.aggregate("found.words", F.lit(0).cast("bigint"), lambda total, s: total + s["end"] - s["start"]).alias("n_hit"),
+        F.col("found.spans").alias("removal_spans"),
+        F.col("found.items").alias("item_ids"),
     )

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import logging
+
 import numpy as np
 from pyspark.ml.classification import LogisticRegressionModel
 from pyspark.ml.functions import vector_to_array
@@ -11,6 +13,8 @@ from pyspark.sql import functions as F
 from walletlake.llm.tables import labelled_sample, settled, whole_text
 from walletlake.llm.text_models import hashed, logistic, packed
 
+log = logging.getLogger(__name__)
+
 BUCKETS = 1 << 14
 SAMPLE_ROWS = 10_000  # labelled documents that the classifier is fitted on
 
@@ -71,7 +75,8 @@ def fit_rates(members: DataFrame, weights: list[float], least: float = 0.0, tole
     safe, and each step is one distributed sum over all documents: the driver
     sees a number per domain. The target total is the smallest at which no
     domain has to shrink. Stops when every domain is within ``tolerance`` of
-    its target, when steps no longer help, or after ``most_steps``.
+    its target, when steps no longer help, or after ``most_steps``. A target
+    that is missed by then is logged as a warning.
     """
     size = range(len(weights))
     moments = members.agg(*[F.sum(F.col("tokens") * F.col("posterior")[a] * F.col("posterior")[b]) for a in size for b in size], *[F.sum(F.col("tokens") * F.col("posterior")[a]) for a in size]).first()
@@ -86,10 +91,13 @@ def fit_rates(members: DataFrame, weights: list[float], least: float = 0.0, tole
         sums = members.select("tokens", "posterior", rate(steps, least).alias("rate")).agg(*[F.sum(F.col("rate") * F.col("tokens") * F.col("posterior")[a]) for a in size]).first()
         gap = np.array(sums, dtype=float) - wanted
         worst = np.abs(gap / np.maximum(wanted, 1.0)).max()
-        if worst < tolerance or worst > last * 0.999:
+        if worst < tolerance:
+            return steps
+        if worst > last * 0.999:
             break
         last = worst
         steps.append((whiten @ gap).tolist())
+    log.warning("domain targets missed by up to %.1f %% after %d steps", 100 * min(worst, last), len(steps))
     return steps
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from walletlake.llm.spans import located, matches
+from walletlake.llm.spans import located, matches, part_of, pieces
 from walletlake.llm.tables import whole_text
 
 # kind: (pattern, text that every match holds). Possessive loops and the tests
@@ -74,9 +74,9 @@ def passes_mod97(account: Column) -> Column:
     return F.aggregate(F.split(moved, ""), F.lit(0), step) == 1
 
 
-def whole_account(text: Column, span: Column) -> Column:
+def whole_account(parts: Column, span: Column) -> Column:
     """The span of a beginning, led to the end of its account number; an empty match if there is none."""
-    match = F.regexp_extract(F.substring(text, span["start"] + 1, 70), ACCOUNT, 0)
+    match = F.regexp_extract(part_of(parts, span["start"], 70), ACCOUNT, 0)
     return F.struct(span["start"].alias("start"), (span["start"] + F.length(match)).alias("end"), match.alias("match"))
 
 
@@ -112,13 +112,15 @@ def find_personal_data(docs: DataFrame, text_column: str = "text", context_chars
     docs = docs.drop("personal_spans")
     rows = docs.select(F.struct(*[F.col(f"`{name}`") for name in docs.columns]).alias("row"), whole_text(text_column).alias("text"))
     found = rows.select("*", *[matches(F.col("text"), pattern, needs).alias(kind) for kind, (pattern, needs) in PATTERNS.items()])
-    placed = found.select("row", "text", *[located(F.col("text"), pattern, F.col(kind)).alias(kind) for kind, (pattern, _) in PATTERNS.items()])
-    placed = placed.withColumn("iban", F.transform("iban", lambda s: whole_account(F.col("text"), s)))
+    some = F.greatest(*[F.size(kind) for kind in PATTERNS]) > 0
+    parts = F.when(some, pieces(F.col("text"))).otherwise(F.array().cast("array<string>"))
+    placed = found.select("row", parts.alias("parts"), *[located(F.col("text"), pattern, F.col(kind)).alias(kind) for kind, (pattern, _) in PATTERNS.items()])
+    placed = placed.withColumn("iban", F.transform("iban", lambda s: whole_account(F.col("parts"), s)))
 
     def confirmed(kind: str, rank: int) -> Column:
         def scored(s: Column) -> Column:
             first = F.greatest(s["start"] - context_chars, F.lit(0))
-            around = F.substring(F.col("text"), first + 1, s["end"] - first + context_chars)
+            around = part_of(F.col("parts"), first, s["end"] - first + context_chars)
             score = F.lit(SCORES[kind]) + F.when(around.rlike(CONTEXT[kind]), CONTEXT_BONUS).otherwise(0.0)
             return F.struct(F.lit(rank).alias("rank"), s["start"].alias("start"), s["end"].alias("end"), F.lit(kind).alias("kind"), F.least(F.lit(1.0), score).alias("score"))
 

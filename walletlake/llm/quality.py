@@ -14,7 +14,12 @@ from walletlake.llm.text_models import hashed, logistic, packed, with_probabilit
 BUCKETS = 1 << 12
 SAMPLE_ROWS = 20_000  # documents that the scorer is fitted on
 SYMBOLS = "#$%&*!|^~<>{}[]=@\\/_+"
-FUNCTION_WORDS = r"(?i)(?<!\S)(?:the|and|of|to|in|der|die|und|das|mit|de|la|le|et|que|les|el|los|en|y)(?!\S)"
+# Of English, German, French, Spanish, Portuguese, Italian, Dutch and Polish.
+FUNCTION_WORDS = (
+    r"(?i)(?<!\S)(?:the|and|of|to|in|der|die|und|das|mit|de|la|le|et|que|les|el|los|en|y"
+    r"|os|uma|não|com|para|il|di|che|per|una|het|een|van|w|na|z|się|nie|jest|że)(?!\S)"
+)
+OTHER_SCRIPT = r"[^\x00-\x{24F}\x{1E00}-\x{1EFF}\x{2000}-\x{2BFF}]+"  # not Latin letters, signs or punctuation
 REPEATED_WORD = r"(?<!\S)(\S+) (?=\1(?!\S))"
 
 
@@ -23,7 +28,8 @@ def with_votes(texts: DataFrame) -> DataFrame:
 
     The first four know one kind of junk each and say nothing about other
     texts. The others judge prose in general, once there are enough words
-    that do not just repeat. Each text is measured once, before the votes.
+    that do not just repeat. What they know of words and sentences holds for
+    the Latin script only; on other scripts they have no opinion. Each text is measured once, before the votes.
     """
     text = F.col("text")
     measured = texts.select(
@@ -35,21 +41,24 @@ def with_votes(texts: DataFrame) -> DataFrame:
         F.regexp_count(text, F.lit(REPEATED_WORD)).alias("repeats"),
         F.regexp_count(text, F.lit(FUNCTION_WORDS)).alias("common"),
         F.length(F.translate(text, ".?", "")).alias("unstopped"),
+        F.length(F.regexp_replace(text, OTHER_SCRIPT, "")).alias("latin"),
     )
     chars, words = F.col("chars"), F.col("words")
     repeats, common, stops = F.col("repeats") / words, F.col("common") / words, (chars - F.col("unstopped")) / words
 
+    other_script = F.col("latin") / chars < 0.7
+
     def junk(found: Column) -> Column:
         return F.when(found, 0).otherwise(-1)
 
     def prose(good: Column, bad: Column) -> Column:
-        return F.when((words < 20) | (repeats > 0.15), -1).when(bad, 0).when(good, 1).otherwise(-1)
+        return F.when((words < 20) | (repeats > 0.15) | other_script, -1).when(bad, 0).when(good, 1).otherwise(-1)
 
     votes = F.array(
         junk((chars - F.col("plain")) / chars > 0.03),  # symbols
         junk((F.col("capitals") / chars > 0.2) & (words >= 5)),
         junk(repeats > 0.15),
-        junk(chars / words > 30),  # no real words
+        junk((chars / words > 30) & ~other_script),  # no real words
         prose(common > 0.12, common < 0.04),  # function words
         prose((stops > 0.02) & (stops < 0.4), (stops > 0.8) | (stops < 0.002)),  # sentences
     )

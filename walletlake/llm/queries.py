@@ -99,10 +99,10 @@ def secrets(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
-    """Personal data in each document: counts by kind, a digest of the plain ones and all spans."""
+    """Personal data in each document: counts by kind, a digest of the plain ones, all spans and their scores."""
     found = personal_data.find_personal_data(table(spark, folder, "documents").select("doc_id", "text")).drop("text")
     counts = [count_kind(F.col("personal_spans"), kind).alias(f"n_{kind}") for kind in personal_data.BASE_KINDS]
-    return found.select("doc_id", *counts, span_digest(F.col("personal_spans"), personal_data.BASE_KINDS).alias("base_sha256"), listed(F.col("personal_spans")).alias("spans"))
+    return found.select("doc_id", *counts, span_digest(F.col("personal_spans"), personal_data.BASE_KINDS).alias("base_sha256"), listed(F.col("personal_spans")).alias("spans"), F.transform("personal_spans", lambda s: s["score"]).alias("scores"))
 
 
 def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:

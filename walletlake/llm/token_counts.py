@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 # A space with no white space on either side always begins a new pre-token, so
 # a text can be cut there without changing its tokens.
 CUT = re.compile(r"(?<=\S) (?=\S)")
+ENTRY_BYTES = 70  # a remembered pre-token without its characters
 
 
 @lru_cache(maxsize=1)
@@ -38,13 +39,13 @@ def pre_tokens(text: str) -> Counter:
     return counts
 
 
-def token_count(text: str | Column, vocabulary: str, remembered: int = 400_000) -> Column:
+def token_count(text: str | Column, vocabulary: str, remembered: int = 32_000_000) -> Column:
     """The number of tokens of each whole text, as the tokenizer library counts them.
 
     Each task counts the pieces of a distinct pre-token once, joins those
     counts to the pre-token frequencies of every document and sums them. No
-    token ids are kept. A task remembers at most ``remembered`` pre-tokens
-    between batches; a forgotten one is counted again. NULL and empty texts
+    token ids are kept. A task remembers pre-tokens between texts
+    until they take about ``remembered`` bytes; a forgotten one is counted again. NULL and empty texts
     have 0 tokens. Special strings inside a text are special tokens, the
     library's default. ``vocabulary`` is the path of a tokenizer JSON file
     without a normaliser or template, present on every machine.
@@ -54,6 +55,7 @@ def token_count(text: str | Column, vocabulary: str, remembered: int = 400_000)
     def count(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         tokenizer = load_tokenizer(vocabulary)
         pieces: dict[str, int] = {}
+        held = 0
         for texts in batches:
             totals = []
             for value in texts:
@@ -62,9 +64,11 @@ def token_count(text: str | Column, vocabulary: str, remembered: int = 400_000)
                 if new:
                     encoded = tokenizer.encode_batch_fast(new, add_special_tokens=False)
                     pieces.update(zip(new, map(len, encoded), strict=True))
+                    held += sum(map(len, new)) + ENTRY_BYTES * len(new)
                 totals.append(sum(n * pieces[token] for token, n in frequency.items()))
-                if len(pieces) > remembered:
+                if held > remembered:
                     pieces.clear()
+                    held = 0
             yield pd.Series(totals, dtype="int64")
 
     return count(text)
