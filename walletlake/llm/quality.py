@@ -19,7 +19,7 @@ FUNCTION_WORDS = (
     r"(?i)(?<!\S)(?:the|and|of|to|in|der|die|und|das|mit|de|la|le|et|que|les|el|los|en|y"
     r"|os|uma|não|com|para|il|di|che|per|una|het|een|van|w|na|z|się|nie|jest|że)(?!\S)"
 )
-OTHER_SCRIPT = r"[^\x00-\x{24F}\x{1E00}-\x{1EFF}\x{2000}-\x{2BFF}]+"  # not Latin letters, signs or punctuation
+OTHER_SCRIPT = r"[\x{250}-\x{1DFF}\x{1F00}-\x{1FFF}\x{2C00}-\x{10FFFF}]+"  # not Latin letters, signs or punctuation
 REPEATED_WORD = r"(?<!\S)(\S+) (?=\1(?!\S))"
 
 
