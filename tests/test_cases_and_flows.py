@@ -9,6 +9,7 @@ from walletlake import schemas
 from walletlake.plans.account_flows import pass_through
 from walletlake.plans.backfill import backfill_date, backfill_missed_days
 from walletlake.plans.case_export import export_cases
+from walletlake.plans.repairs import without_repeats
 from walletlake.sources.store import TableStore
 
 from .rows import feed_frame, feed_row
@@ -48,6 +49,19 @@ def test_exported_cases_keep_notes_of_several_lines(spark, scratch):
     assert got == {n: (text, "first" if n % 2 == 0 else None, T) for n, text in enumerate(notes)}
 
 
+def test_only_dates_with_repeated_facts_are_stored_anew(spark, scratch):
+    rows = [(1, "a", 0), (2, "b", 0), (3, "a", 0), (4, "c", 1440), (5, "b", None), (6, "d", None)]
+    facts = _facts(spark, [(key, name, "x", "y", minutes or 0, "1.00", "X") for key, name, minutes in rows])
+    undated = F.col("transaction_key") >= 5
+    facts = facts.withColumn("date_part_date", F.when(~undated, F.to_date("transaction_date"))).select(*schemas.FACT_COLUMNS)
+    repaired, dates = without_repeats(facts, scratch)
+    assert set(dates) == {T.date(), None}
+    assert sorted(row["transaction_key"] for row in repaired.collect()) == [1, 2, 4, 6]
+    assert sorted(row[0] for row in spark.read.parquet(f"{scratch}/facts").select("transaction_key").collect()) == [1, 2, 6]
+    again, dates = without_repeats(repaired, f"{scratch}/again")
+    assert dates == [] and again.count() == 4
+
+
 def test_days_backfilled_together_equal_one_after_another(spark, scratch):
     feed = feed_frame(spark, [
         feed_row(1, "a", ts=T, received=T, amount="10.00"),

@@ -33,19 +33,27 @@ def split_repeated(facts: DataFrame) -> tuple[DataFrame, DataFrame]:
     return kept, surplus
 
 
-def repaired_summaries(kept: DataFrame, surplus: DataFrame, daily: DataFrame) -> DataFrame:
-    """The summary table with the days of removed facts computed anew; other days stay as stored."""
-    affected = surplus.where("date_part_date IS NOT NULL").select("date_part_date").distinct()
-    others = daily.join(affected, daily["summary_date"] == affected["date_part_date"], "left_anti")
-    return others.unionByName(daily_summary(kept, affected))
+def without_repeats(facts: DataFrame, root: str) -> tuple[DataFrame, list]:
+    """The facts without later copies, and the dates that held some.
+
+    Only the facts of those dates are stored anew, under ``root``; all others
+    are read where they are.
+    """
+    kept, surplus = split_repeated(facts)
+    dates = [row[0] for row in surplus.select("date_part_date").distinct().collect()]
+    if not dates:
+        return facts, []
+    on_them = F.when(F.col("date_part_date").isNull(), None in dates).otherwise(F.col("date_part_date").isin([day for day in dates if day]))
+    if not write_table(kept.where(on_them), root, "facts", "fail"):
+        return facts.where(~on_them), dates
+    return facts.where(~on_them).unionByName(facts.sparkSession.read.schema(facts.schema).parquet(f"{root}/facts")), dates
 
 
 def repair_repeated_loads(spark: SparkSession, folder: str) -> DataFrame:
-    """Store the facts without repeated loads and the summaries that they had inflated; returns the summaries."""
+    """Remove repeated loads from the facts and correct the summaries that they had inflated; returns the summaries."""
     tables, root = Folder(spark, folder), scratch_path(spark, "repaired")
-    facts, daily = tables.facts(), tables.daily()
-    kept, surplus = split_repeated(facts)
-    if not write_table(kept, root, "facts", "fail"):
-        return repaired_summaries(kept, surplus, daily)
-    summaries = repaired_summaries(spark.read.schema(facts.schema).parquet(f"{root}/facts"), surplus, daily)
-    return spark.read.schema(daily.schema).parquet(f"{root}/daily") if write_table(summaries, root, "daily", "fail") else summaries
+    facts, dates = without_repeats(tables.facts(), root)
+    affected = [day for day in dates if day]
+    others = tables.daily().where(~F.col("summary_date").isin(affected))
+    summaries = others.unionByName(daily_summary(facts, affected))
+    return spark.read.schema(summaries.schema).parquet(f"{root}/daily") if write_table(summaries, root, "daily", "fail") else summaries
