@@ -86,6 +86,21 @@ def test_the_split_of_an_hour_into_files_changes_nothing(spark, scratch):
     assert amounts == {"a": "10.00", "b": "30.00", "c": "20.00", "d": "50.00", "e": "50.00"}
 
 
+def test_many_files_in_any_order_leave_hours_whole(spark, scratch):
+    # The first hour's row without an amount lies in the last of 50 files, after rows of a later hour.
+    rows = [feed_row(1, "a", ts=H, received=H, amount="10.00")]
+    rows += [feed_row(n, f"t{n}", ts=H, received=H + timedelta(hours=1), amount="70.00") for n in range(2, 50)]
+    rows += [feed_row(50, "z", ts=H, received=H + timedelta(minutes=5), amount=None)]
+    landing = f"{scratch}/landing"
+    feed_frame(spark, rows).coalesce(1).sortWithinPartitions("ingest_seq").write.option("maxRecordsPerFile", 1).parquet(landing)
+    for n, name in enumerate(sorted(name for name in os.listdir(landing) if name.endswith(".parquet"))):
+        os.utime(os.path.join(landing, name), (1_700_000_000 + n, 1_700_000_000 + n))
+    store = TableStore(spark, f"{scratch}/store")
+    run_ingest_stream(spark, landing, store, f"{scratch}/checkpoint")
+    amounts = {row["transaction_id"]: str(row["amount"]) for row in store.read("facts").collect()}
+    assert len(amounts) == 50 and amounts["a"] == amounts["z"] == "10.00"
+
+
 def test_an_open_hour_waits_for_the_rest_of_its_rows(spark, scratch):
     store, landing = TableStore(spark, f"{scratch}/store"), f"{scratch}/landing"
 

@@ -21,7 +21,7 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field
 from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from .. import rules, schemas
@@ -76,54 +76,56 @@ def transform(raw: DataFrame, report_counts: bool = False) -> TransformResult:
     return result
 
 
-def _not_stored(left: DataFrame, stored: DataFrame, id_col: str = "transaction_id") -> DataFrame:
-    """Rows of ``left`` whose id does not occur in ``stored`` (NULL equals NULL).
+def _materialize(df: DataFrame) -> DataFrame:
+    """Checkpoint a frame that is about to be written into a table it was read from."""
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
 
-    The stored history is scanned once, in place; only ids that the run may
-    hold too are shuffled (see ``possibly_in``).
-    """
-    found = possibly_in(stored.select(F.col(id_col).alias("_id")), left.select(F.col(id_col).alias("_id")).distinct())
-    return left.join(found, left[id_col].eqNullSafe(found["_id"]), "left_anti")
 
+def _batch_number() -> Column:
+    """The digits of a row's batch label as a number, which sorts as the labels of one run do."""
+    return F.substring_index(F.col(BATCH), "-", -1).cast("long")
 
-def _first_batch_rows(df: DataFrame, id_col: str = "transaction_id") -> DataFrame:
-    """Rows whose batch is the first batch in which their id occurs (NULL ids as one).
 
-    With a single batch, that is every row.
+def fresh_ids(rows: DataFrame, stored: DataFrame) -> DataFrame:
+    """The ids of ``rows`` that ``stored`` lacks, each with its first batch: (_id, _first).
+
+    NULL counts as an id. The run's ids are found once and kept, so that the
+    rows themselves are joined only once, with the answer. The stored history is
+    scanned in place; only ids that the run may hold too are shuffled (see
+    ``possibly_in``).
     """
-    if df.select(BATCH).distinct().limit(2).count() < 2:
-        return df
-    firsts = df.groupBy(F.col(id_col).alias("_fid")).agg(F.min(BATCH).alias("_fbatch"))
-    cond = df[id_col].eqNullSafe(firsts["_fid"]) & (df[BATCH] == firsts["_fbatch"])
-    return df.join(firsts, cond, "left_semi")
+    firsts = _materialize(rows.groupBy(F.col("transaction_id").alias("_id")).agg(F.min(_batch_number()).alias("_first")))
+    found = possibly_in(stored.select(F.col("transaction_id").alias("_id")), firsts.select("_id")).withColumnRenamed("_id", "_stored")
+    return firsts.join(found, F.col("_id").eqNullSafe(F.col("_stored")), "left_anti")
 
 
-def _materialize(df: DataFrame) -> DataFrame:
-    """Checkpoint a frame that is about to be written into a table it was read from."""
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+def _rows_of(rows: DataFrame, fresh: DataFrame) -> DataFrame:
+    """The rows of each fresh id in its first batch."""
+    return rows.join(fresh, F.col("transaction_id").eqNullSafe(F.col("_id")) & (_batch_number() == F.col("_first")), "left_semi")
 
 
 def audit_rows(store: TableStore, slices: DataFrame, first_batch: str) -> DataFrame:
     """Raw rows to append to the audit table: each id's rows in its first batch,
     unless the audit table held the id before this run."""
     prior = store.read("audit", other_than=first_batch)
-    fresh = _not_stored(_first_batch_rows(slices), prior)
+    fresh = _rows_of(slices, fresh_ids(slices, prior))
     return fresh.select(*schemas.TRANSACTION_COLUMNS, F.col(AS_OF).alias("load_timestamp"), F.col(BATCH).alias(BATCH_COL))
 
 
-def new_fact_rows(store: TableStore, transformed: DataFrame, first_batch: str, top_key: int | None = None) -> DataFrame:
+def new_fact_rows(store: TableStore, transformed: DataFrame, first_batch: str, top_key: int | None = None, fresh: DataFrame | None = None) -> DataFrame:
     """Transformed rows whose id is stored neither before this run nor by an
     earlier batch of it, with surrogate keys above the stored maximum.
+    ``fresh`` holds these ids if they are known already (see ``fresh_ids``).
 
     Keys follow (batch, transaction time, id with NULL last); numbering is
     distributed (see ``with_global_position``).
     """
-    prior = store.read("facts", other_than=first_batch)
+    if fresh is None:
+        fresh = fresh_ids(transformed, store.read("facts", other_than=first_batch))
     top = store.top_ids(first_batch)[0] if top_key is None else top_key
-    fresh = _not_stored(_first_batch_rows(transformed), prior)
     order = [F.col(BATCH).asc(), F.col("transaction_date").asc_nulls_last(), F.col("transaction_id").asc_nulls_last()]
-    keyed = with_global_position(fresh, order, name="transaction_key", start=top + 1)
+    keyed = with_global_position(_rows_of(transformed, fresh), order, name="transaction_key", start=top + 1)
     return keyed.withColumn("load_timestamp", F.col(AS_OF)).withColumn(BATCH_COL, F.col(BATCH))
 
 
@@ -211,18 +213,19 @@ def run_batches(
     if with_report:
         outcome.report = validate(slices.drop(*BATCH_KEYS))
     # 1. Audit trail of the raw slices.
-    store.write_batches("audit", _materialize(audit_rows(store, slices, first)))
+    store.write_batches("audit", audit_rows(store, slices, first))
     done("audit")
     # 2. Transform, batch by batch in one plan.
     transformed = transform_rows(slices, batch_cols=BATCH_KEYS, keep=["ingest_seq", "prev_transaction_time"])
     transformed = _materialize(transformed)
     done("transform")
+    fresh = _materialize(fresh_ids(transformed, store.read("facts", other_than=first)))
     if stored_history_days is not None:
-        transformed = _materialize(with_stored_history_gaps(store, transformed, first, stored_history_days))
+        transformed = _materialize(with_stored_history_gaps(store, transformed, fresh, first, stored_history_days))
     # 3. New facts with keys above the logged maximum.
     top_key, top_alert = store.top_ids(first)
     done("top ids")
-    store.write_batches("facts", new_fact_rows(store, transformed, first, top_key))
+    store.write_batches("facts", new_fact_rows(store, transformed, first, top_key, fresh))
     done("facts")
     # 4. Summaries of every touched day, over all facts now stored.
     store.write_daily(touched_summaries(store, transformed))
@@ -284,7 +287,7 @@ def hourly_batches(arrivals: DataFrame, days: int = rules.RECENT_DAYS, received_
     return tagged.filter(F.col("transaction_date") >= horizon).drop(received_col)
 
 
-def with_stored_history_gaps(store: TableStore, transformed: DataFrame, first_batch: str, days: int) -> DataFrame:
+def with_stored_history_gaps(store: TableStore, transformed: DataFrame, fresh: DataFrame, first_batch: str, days: int) -> DataFrame:
     """Recompute gaps so that a sender's previous transaction may be a stored fact.
 
     For a row of batch b, candidates are the batch's own rows before it and
@@ -306,8 +309,7 @@ def with_stored_history_gaps(store: TableStore, transformed: DataFrame, first_ba
         .join(senders, "sender_phone", "left_semi")
         .select("sender_phone", "transaction_date", F.lit(0).alias("_rank"))
     )
-    inserted = _not_stored(_first_batch_rows(transformed), store.read("facts", other_than=first_batch))
-    inserted = inserted.select("sender_phone", "transaction_date", rank_of[F.col(BATCH)].alias("_rank"))
+    inserted = _rows_of(transformed, fresh).select("sender_phone", "transaction_date", rank_of[F.col(BATCH)].alias("_rank"))
     candidates = prior.unionByName(inserted).filter(F.col("transaction_date").isNotNull())
     queries = transformed.filter(F.col("sender_phone").isNotNull() & F.col("transaction_date").isNotNull()).select(
         F.col("ingest_seq").alias("_qid"), "sender_phone", "transaction_date", rank_of[F.col(BATCH)].alias("_rank")

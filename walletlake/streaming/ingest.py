@@ -53,8 +53,6 @@ def process_arrivals(
     """
     slices = hourly_batches(arrivals.select(*schemas.FEED_COLUMNS), days).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        if slices.isEmpty():
-            return
         run_batches(store, slices, stored_history_days=stored_history_days, with_report=False, after_step=after_step, purpose=purpose)
     finally:
         slices.unpersist()
@@ -93,7 +91,7 @@ def run_ingest_stream(
     landing_path: str,
     store: TableStore,
     checkpoint_path: str,
-    files_per_trigger: int = 48,
+    files_per_trigger: int | None = None,
     days: int = rules.RECENT_DAYS,
     stored_history_days: int | None = None,
     after_step: Callable[[int, str], None] | None = None,
@@ -102,6 +100,10 @@ def run_ingest_stream(
 ) -> None:
     """Process every arrived file under ``landing_path`` and stop.
 
+    All files that have arrived are one micro-batch, so that the stored tables
+    are read once, however many files there are, and no hour is cut where the
+    files are not in order of arrival. ``files_per_trigger`` sets a limit.
+
     The last hour that rows arrived in is applied too if it has ended by
     ``as_of``, or if no ``as_of`` is given: then all its rows are taken to have
     arrived. Its rows stay in the inbox, so that rows that follow after all are
@@ -113,12 +115,10 @@ def run_ingest_stream(
     """
     store.create_tables()
     schema = T.StructType(schemas.FEED_SCHEMA.fields + list(extra_schema_fields))
-    arrivals = (
-        spark.readStream.schema(schema)
-        .option("maxFilesPerTrigger", files_per_trigger)
-        .option("latestFirst", "false")
-        .parquet(landing_path)
-    )
+    reader = spark.readStream.schema(schema).option("latestFirst", "false")
+    if files_per_trigger is not None:
+        reader = reader.option("maxFilesPerTrigger", files_per_trigger)
+    arrivals = reader.parquet(landing_path)
 
     inbox = Inbox(spark, f"{checkpoint_path.rstrip('/')}-inbox", schemas.FEED_SCHEMA)
 
@@ -129,13 +129,12 @@ def run_ingest_stream(
     def handle(batch: DataFrame, epoch_id: int) -> None:
         log.info("micro-batch %s", epoch_id)
         arrived = inbox.waiting(epoch_id).unionByName(batch.select(*schemas.FEED_COLUMNS))
-        arrived = arrived.withColumn("_hour", start_of_hour("received_at")).persist(StorageLevel.MEMORY_AND_DISK)
-        try:
-            open_hour = F.lit(arrived.agg(F.max("_hour")).first()[0])
-            apply(arrived.where(F.col("_hour") < open_hour).drop("_hour"), epoch_id, "micro-batch")
-            inbox.save(arrived.where(F.col("_hour") == open_hour).drop("_hour"), epoch_id)
-        finally:
-            arrived.unpersist()
+        latest = arrived.agg(F.max("received_at")).first()[0]
+        if latest is None:
+            return
+        open_hour = latest.replace(minute=0, second=0, microsecond=0)
+        apply(arrived.where(F.col("received_at") < ntz_literal(open_hour)), epoch_id, "micro-batch")
+        inbox.save(arrived.where(F.col("received_at") >= ntz_literal(open_hour)), epoch_id)
 
     query = (
         arrivals.writeStream.foreachBatch(handle)
