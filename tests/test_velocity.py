@@ -5,6 +5,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from walletlake.operators import velocity
 from walletlake.operators.ordering import _sorted_ranges, latest_of_earlier_rows, with_global_position
 from walletlake.operators.velocity import add_velocity, latest_earlier_of_lower_rank, previous_time, sender_timeline
 
@@ -86,3 +87,26 @@ def test_one_sender_in_one_hour_is_spread_over_tasks(spark):
     assert found.where("earlier IS NULL").count() == 1
     largest = _sorted_ranges(times, [F.col("sender_phone"), F.col("transaction_date")], 8).groupBy("_range").count().agg(F.max("count")).first()[0]
     assert largest < 2000 / 4
+
+
+@pytest.mark.parametrize("partitions", [1, 30])
+def test_each_row_is_sorted_once_however_many_ranks_there_are(spark, monkeypatch, partitions):
+    rnd = random.Random(5)
+
+    def rows(n):
+        return [(rnd.choice(["hot", "hot", "hot", "a"]), T0 + timedelta(minutes=rnd.randint(0, 90)), rnd.randint(0, 700)) for _ in range(n)]
+
+    cands, queries, sorted_rows = rows(300), rows(200), []
+
+    def counted(df, *args):
+        ranges = _sorted_ranges(df, *args)
+        sorted_rows.append(ranges.count())
+        return ranges
+
+    monkeypatch.setattr(velocity, "_sorted_ranges", counted)
+    cdf = spark.createDataFrame(cands, "sender_phone string, transaction_date timestamp_ntz, _rank int")
+    qdf = spark.createDataFrame([(i, *q) for i, q in enumerate(queries)], "_qid long, sender_phone string, transaction_date timestamp_ntz, _rank int")
+    got = dict(map(tuple, latest_earlier_of_lower_rank(cdf, qdf, levels=10, partitions=partitions).collect()))
+    assert sorted_rows == [500]
+    for i, (s, t, r) in enumerate(queries):
+        assert got.get(i) == max((ct for cs, ct, cr in cands if cs == s and ct <= t and cr < r), default=None)

@@ -10,13 +10,16 @@ sender's time before it, and the others follow a row of the same time.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from bisect import bisect_left
+from collections.abc import Iterator, Sequence
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from .. import rules
-from .ordering import latest_of_earlier_rows, with_global_position
+from .ordering import _sorted_ranges, latest_of_earlier_rows, with_global_position
 
 
 def previous_time(
@@ -72,37 +75,91 @@ def sender_timeline(df: DataFrame, sender_col: str = "sender_phone", ts_col: str
     return with_global_position(df.select(seq_col, sender_col, ts_col), order, name="timeline_pos")
 
 
-def latest_earlier_of_lower_rank(candidates: DataFrame, queries: DataFrame, levels: int) -> DataFrame:
+def _put(ranks: list, times: list, rank: int, time: int) -> None:
+    """Add a candidate. Later rows no longer look for those before it of the same or a higher rank."""
+    while ranks and ranks[-1] >= rank:
+        ranks.pop()
+        times.pop()
+    ranks.append(rank)
+    times.append(time)
+
+
+def _columns(batch: pa.RecordBatch) -> list[list]:
+    """Time in microseconds, rank and query id of each row."""
+    return [batch.column("transaction_date").cast(pa.int64()).to_pylist(), batch.column("_rank").to_pylist(), batch.column("_qid").to_pylist()]
+
+
+def _open_candidates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One row per range: the candidates of its last sender that a later range may look for."""
+    place = first = sender = None
+    ranks, times = [], []
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        senders = batch.column("sender_phone")
+        if place is None:
+            place, first = batch.column("_range")[0].as_py(), senders[0].as_py()
+        if senders[-1].as_py() != sender:
+            sender, ranks, times = senders[-1].as_py(), [], []
+        mine = batch.filter(pc.and_(pc.equal(senders, pa.scalar(sender, senders.type)), pc.is_null(batch.column("_qid"))))
+        for time, rank, _ in zip(*_columns(mine)):
+            _put(ranks, times, rank, time)
+    if place is not None:
+        row = {"_range": place, "one_sender": first == sender, "sender": sender, "ranks": ranks, "times": times}
+        yield pa.RecordBatch.from_pylist([row], pa.schema([
+            ("_range", pa.int32()), ("one_sender", pa.bool_()), ("sender", pa.string()), ("ranks", pa.list_(pa.int32())), ("times", pa.list_(pa.int64())),
+        ]))
+
+
+def _carried(ends: list) -> dict[int, tuple]:
+    """For each range, the sender that the range before it ended with and that sender's candidates so far."""
+    carried, sender, ranks, times = {}, None, [], []
+    for end in sorted(ends, key=lambda end: end["_range"]):
+        carried[end["_range"]] = (sender, ranks, times)
+        goes_on = end["one_sender"] and end["sender"] == sender
+        sender, ranks, times = end["sender"], [*ranks] if goes_on else [], [*times] if goes_on else []
+        for rank, time in zip(end["ranks"], end["times"]):
+            _put(ranks, times, rank, time)
+    return carried
+
+
+def latest_earlier_of_lower_rank(candidates: DataFrame, queries: DataFrame, levels: int, partitions: int | None = None) -> DataFrame:
     """For each query, the latest candidate time not after it among candidates
     of the same sender with a lower rank.
 
     ``candidates``: (sender_phone, transaction_date, _rank);
     ``queries``: (_qid, sender_phone, transaction_date, _rank), ranks in
-    [0, 2**levels). Returns (_qid, _latest).
-
-    The rank range [0, r) splits into at most ``levels`` aligned blocks of
-    sizes 2**l, one per set bit l of r. A candidate joins, at every level, the
-    one block holding its rank; a query joins, at each level where its rank
-    has a set bit, the block just below it. The latest earlier time per
-    (sender, level, block) is then found in ranges of equal row counts, so a
-    very active sender is spread over many tasks. Rows grow by the factor
-    ``levels`` (the log of the rank count), not by the number of ranks, and no
-    candidate is paired with a query.
+    [0, 2**levels). Returns (_qid, _latest), without queries that have none.
+
+    All rows are sorted once by sender, time and rank, in ranges of about equal
+    row counts, so a very active sender is spread over many tasks. One pass over
+    a range keeps the candidates that no later one of the same or a lower rank
+    hides: at most one per rank, in which a query finds its own by bisection.
+    Each range gets those of the sender that it continues from the ranges
+    before it; only these, one short list per range, are gathered.
     """
-    lvl = F.explode(F.sequence(F.lit(0), F.lit(levels - 1))).alias("_lvl")
-    cand = candidates.select("sender_phone", "transaction_date", "_rank", lvl).select(
-        "sender_phone", "transaction_date", "_lvl",
-        F.expr("shiftright(_rank, _lvl)").alias("_blk"),
-        F.lit(None).cast("long").alias("_qid"), F.lit(0).alias("_kind"),
-    )
-    qry = queries.select("_qid", "sender_phone", "transaction_date", "_rank", lvl).filter(
-        (F.expr("shiftright(_rank, _lvl)") % 2) == 1
-    ).select(
-        "sender_phone", "transaction_date", "_lvl",
-        (F.expr("shiftright(_rank, _lvl)") - 1).alias("_blk"),
-        F.col("_qid").cast("long"), F.lit(1).alias("_kind"),
-    )
-    rows = cand.unionByName(qry).withColumn("_candidate", F.when(F.col("_kind") == 0, F.col("transaction_date")))
-    order = [F.col("transaction_date"), F.col("_kind")]
-    found = latest_of_earlier_rows(rows, ["sender_phone", "_lvl", "_blk"], order, "_candidate", "_latest")
-    return found.filter(F.col("_kind") == 1).groupBy("_qid").agg(F.max("_latest").alias("_latest"))
+    known = F.col("sender_phone").isNotNull() & F.col("transaction_date").isNotNull()
+    columns = ["sender_phone", "transaction_date", F.col("_rank").cast("int").alias("_rank")]
+    asked = queries.where(known & F.col("_qid").isNotNull()).select(*columns, F.col("_qid").cast("long").alias("_qid"))
+    rows = candidates.where(known).select(*columns, F.lit(None).cast("long").alias("_qid")).unionByName(asked)
+    ranges = _sorted_ranges(rows, [F.col("sender_phone"), F.col("transaction_date"), F.col("_rank")], partitions)
+    ends = ranges.mapInArrow(_open_candidates, "_range int, one_sender boolean, sender string, ranks array<int>, times array<bigint>")
+    carried = _carried(ends.collect())
+
+    def look_back(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sender = ranks = times = None
+        for batch in batches:
+            if ranks is None and batch.num_rows:
+                sender, ranks, times = carried[batch.column("_range")[0].as_py()]
+            asked, found = [], []
+            for of, time, rank, qid in zip(batch.column("sender_phone").to_pylist(), *_columns(batch)):
+                if of != sender:
+                    sender, ranks, times = of, [], []
+                if qid is None:
+                    _put(ranks, times, rank, time)
+                elif lower := bisect_left(ranks, rank):
+                    asked.append(qid)
+                    found.append(times[lower - 1])
+            yield pa.RecordBatch.from_arrays([pa.array(asked, pa.int64()), pa.array(found, pa.int64()).cast(pa.timestamp("us"))], ["_qid", "_latest"])
+
+    return ranges.mapInArrow(look_back, "_qid bigint, _latest timestamp_ntz").groupBy("_qid").agg(F.max("_latest").alias("_latest"))

@@ -113,22 +113,27 @@ def audit_rows(store: TableStore, slices: DataFrame, first_batch: str) -> DataFr
     return fresh.select(*schemas.TRANSACTION_COLUMNS, F.col(AS_OF).alias("load_timestamp"), F.col(BATCH).alias(BATCH_COL))
 
 
-def new_fact_rows(store: TableStore, transformed: DataFrame, first_batch: str, top_key: int | None = None, fresh: DataFrame | None = None) -> DataFrame:
-    """Transformed rows whose id is stored neither before this run nor by an
-    earlier batch of it, with surrogate keys above the stored maximum.
-    ``fresh`` holds these ids if they are known already (see ``fresh_ids``).
+def unstored_rows(store: TableStore, transformed: DataFrame, first_batch: str) -> DataFrame:
+    """Transformed rows whose id is stored neither before this run nor by an earlier batch of it."""
+    return _rows_of(transformed, fresh_ids(transformed, store.read("facts", other_than=first_batch)))
+
+
+def with_keys(rows: DataFrame, top_key: int) -> DataFrame:
+    """New fact rows with surrogate keys above ``top_key``.
 
     Keys follow (batch, transaction time, id with NULL last); numbering is
     distributed (see ``with_global_position``).
     """
-    if fresh is None:
-        fresh = fresh_ids(transformed, store.read("facts", other_than=first_batch))
-    top = store.top_ids(first_batch)[0] if top_key is None else top_key
     order = [F.col(BATCH).asc(), F.col("transaction_date").asc_nulls_last(), F.col("transaction_id").asc_nulls_last()]
-    keyed = with_global_position(_rows_of(transformed, fresh), order, name="transaction_key", start=top + 1)
+    keyed = with_global_position(rows, order, name="transaction_key", start=top_key + 1)
     return keyed.withColumn("load_timestamp", F.col(AS_OF)).withColumn(BATCH_COL, F.col(BATCH))
 
 
+def new_fact_rows(store: TableStore, transformed: DataFrame, first_batch: str) -> DataFrame:
+    """The transformed rows to append to the fact table, with keys above the stored maximum."""
+    return with_keys(unstored_rows(store, transformed, first_batch), store.top_ids(first_batch)[0])
+
+
 def new_alert_rows(store: TableStore, first_batch: str, top_alert: int | None = None, scope: list[str] | None = None) -> DataFrame:
     """One open alert per qualifying transaction id that has none.
 
@@ -219,13 +224,13 @@ def run_batches(
     transformed = transform_rows(slices, batch_cols=BATCH_KEYS, keep=["ingest_seq", "prev_transaction_time"])
     transformed = _materialize(transformed)
     done("transform")
-    fresh = _materialize(fresh_ids(transformed, store.read("facts", other_than=first)))
+    added = unstored_rows(store, transformed, first)
     if stored_history_days is not None:
-        transformed = _materialize(with_stored_history_gaps(store, transformed, fresh, first, stored_history_days))
+        added = with_stored_history_gaps(store, _materialize(added), first, stored_history_days)
     # 3. New facts with keys above the logged maximum.
     top_key, top_alert = store.top_ids(first)
     done("top ids")
-    store.write_batches("facts", new_fact_rows(store, transformed, first, top_key, fresh))
+    store.write_batches("facts", with_keys(added, top_key))
     done("facts")
     # 4. Summaries of every touched day, over all facts now stored.
     store.write_daily(touched_summaries(store, transformed))
@@ -287,35 +292,32 @@ def hourly_batches(arrivals: DataFrame, days: int = rules.RECENT_DAYS, received_
     return tagged.filter(F.col("transaction_date") >= horizon).drop(received_col)
 
 
-def with_stored_history_gaps(store: TableStore, transformed: DataFrame, fresh: DataFrame, first_batch: str, days: int) -> DataFrame:
-    """Recompute gaps so that a sender's previous transaction may be a stored fact.
+def with_stored_history_gaps(store: TableStore, added: DataFrame, first_batch: str, days: int) -> DataFrame:
+    """Recompute the gaps of this run's new facts so that a sender's previous transaction may be a stored fact.
 
-    For a row of batch b, candidates are the batch's own rows before it and
-    the facts stored before b: rows of earlier runs and the new rows of
-    earlier batches of this run, no older than ``days`` before b's run time.
+    For a row of batch b, candidates are the batch's own rows before it, which
+    its gap tells already, and the facts stored before b: rows of earlier runs
+    and the new rows of earlier batches of this run, no older than ``days``
+    before b's run time.
     On equal times stored rows come first, so they only matter through their
     time. Stored rows get rank 0 and this run's batches ranks 1..k; a row of
     a batch of rank r looks for the latest candidate of rank below r (see
     ``latest_earlier_of_lower_rank``).
     """
-    batches = sorted(r[0] for r in transformed.select(BATCH).distinct().collect())
-    rank_of = F.create_map(*[x for i, b in enumerate(batches) for x in (F.lit(b), F.lit(i + 1))])
-    min_as_of = transformed.agg(F.min(AS_OF)).first()[0]
-    lower = min_as_of - timedelta(days=days)
-    senders = transformed.select("sender_phone").filter(F.col("sender_phone").isNotNull()).distinct()
+    batches = [(r[0], r[1]) for r in added.select(BATCH, AS_OF).distinct().orderBy(BATCH).collect()]
+    if not batches:
+        return added
+    ranks = F.create_map(*[x for i, (b, _) in enumerate(batches) for x in (F.lit(b), F.lit(i + 1))])
+    lower = min(as_of for _, as_of in batches) - timedelta(days=days)
+    rows = added.select(F.col("ingest_seq").alias("_qid"), "sender_phone", "transaction_date", ranks[F.col(BATCH)].alias("_rank"))
     prior = (
         store.read("facts", other_than=first_batch)
         .filter(F.col("transaction_date") >= ntz_literal(lower))
-        .join(senders, "sender_phone", "left_semi")
+        .join(rows.select("sender_phone").distinct(), "sender_phone", "left_semi")
         .select("sender_phone", "transaction_date", F.lit(0).alias("_rank"))
     )
-    inserted = _rows_of(transformed, fresh).select("sender_phone", "transaction_date", rank_of[F.col(BATCH)].alias("_rank"))
-    candidates = prior.unionByName(inserted).filter(F.col("transaction_date").isNotNull())
-    queries = transformed.filter(F.col("sender_phone").isNotNull() & F.col("transaction_date").isNotNull()).select(
-        F.col("ingest_seq").alias("_qid"), "sender_phone", "transaction_date", rank_of[F.col(BATCH)].alias("_rank")
-    )
-    stored_prev = latest_earlier_of_lower_rank(candidates, queries, levels=(len(batches) + 1).bit_length())
-    out = transformed.join(stored_prev.withColumnRenamed("_qid", "ingest_seq"), "ingest_seq", "left")
+    stored_prev = latest_earlier_of_lower_rank(prior.unionByName(rows.drop("_qid")), rows, levels=(len(batches) + 1).bit_length())
+    out = added.join(stored_prev.withColumnRenamed("_qid", "ingest_seq"), "ingest_seq", "left")
     horizon = F.col(AS_OF) - F.make_dt_interval(F.lit(days))
     stored_ok = F.when(F.col("_latest") >= horizon, F.col("_latest"))
     prev = F.when(F.col("sender_phone").isNull(), F.lit(None).cast("timestamp_ntz")).otherwise(

@@ -24,7 +24,6 @@ import logging
 from collections.abc import Callable
 from datetime import datetime
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -47,15 +46,11 @@ def process_arrivals(
 ) -> None:
     """Apply one micro-batch of arrived rows to the store, hour by hour.
 
-    The micro-batch is read several times (batch list, audit, transform), so
-    it is persisted for the duration of the run; a lost block is recomputed
-    from the arrived files.
+    The arrived files are read anew by each step, with only the columns that it
+    needs: copies of all rows in memory would take more time than that.
     """
-    slices = hourly_batches(arrivals.select(*schemas.FEED_COLUMNS), days).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        run_batches(store, slices, stored_history_days=stored_history_days, with_report=False, after_step=after_step, purpose=purpose)
-    finally:
-        slices.unpersist()
+    slices = hourly_batches(arrivals.select(*schemas.FEED_COLUMNS), days)
+    run_batches(store, slices, stored_history_days=stored_history_days, with_report=False, after_step=after_step, purpose=purpose)
 
 
 class Inbox:
