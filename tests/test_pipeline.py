@@ -208,3 +208,19 @@ def test_runs_that_start_at_the_same_moment_keep_their_rows(spark, scratch):
         store.write_batches("audit", audit.withColumn("load_batch", F.lit(run)))
     assert _ids(TableStore(spark, scratch), "audit") == ["a", "b"]
     assert TableStore(spark, scratch).begin_run("next").startswith("000000000002")
+
+
+def test_a_run_that_stopped_after_its_facts_does_not_transform_them_again(spark, scratch):
+    rows = P.recent_slice(feed_frame(spark, [feed_row(1, "a", ts=H, received=H, score=90), feed_row(2, "b", ts=H, received=H)]), H)
+    whole, stopped, steps = TableStore(spark, f"{scratch}/whole"), TableStore(spark, f"{scratch}/stopped"), []
+    P.run_batches(whole, rows)
+
+    def stop(step):
+        if step == "facts":
+            raise RuntimeError("stopped")
+
+    with pytest.raises(RuntimeError):
+        P.run_batches(stopped, rows, after_step=stop, purpose="load", same_rows=True)
+    P.run_batches(stopped, rows, after_step=steps.append, purpose="load", same_rows=True)
+    assert steps == ["top ids", "daily", "alert scope", "alerts", "run log"]
+    assert _tables(stopped) == _tables(whole)

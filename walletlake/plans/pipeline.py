@@ -10,8 +10,9 @@ micro-batch holding many arrival hours is the many-batch case.
 
 Steps per run: audit append, fact append with surrogate keys, summary
 upsert of the touched days, alert insert. Each run writes partitions of its
-own. Started again after it stopped halfway, it repairs them; repeated after it
-finished, it is a new run that finds everything stored and adds nothing.
+own. Started again after it stopped halfway, it repairs them, or goes on after its
+fact append if its rows are known to be the same; repeated after it finished, it
+is a new run that finds everything stored and adds nothing.
 """
 
 from __future__ import annotations
@@ -192,6 +193,7 @@ def run_batches(
     with_report: bool = True,
     after_step: Callable[[str], None] | None = None,
     purpose: str | None = None,
+    same_rows: bool = False,
 ) -> RunOutcome:
     """Apply the batches in ``slices`` (raw rows tagged ``_batch``, ``_as_of``) to ``store``.
 
@@ -199,8 +201,11 @@ def run_batches(
     transaction also considers fact rows stored before its batch, back to
     that many days before the batch's run time. ``after_step(name)`` is
     called after each step. ``purpose`` names the run, so that a run which
-    stopped halfway is recognised; by default the batches' labels do. Steps: "audit",
-    "transform", "top ids", "facts", "daily", "alert scope", "alerts", "run log".
+    stopped halfway is recognised; by default the batches' labels do. With
+    ``same_rows`` a purpose always comes with the same rows: if such a run
+    stopped after its fact append, only the steps after it are done, and the
+    outcome has no summary. Steps: "top ids",
+    "audit", "transform", "facts", "daily", "alert scope", "alerts", "run log".
     """
     def done(step: str) -> None:
         if after_step is not None:
@@ -217,23 +222,26 @@ def run_batches(
     first = f"{run}-{batches[0]}"
     if with_report:
         outcome.report = validate(slices.drop(*BATCH_KEYS))
-    # 1. Audit trail of the raw slices.
-    store.write_batches("audit", audit_rows(store, slices, first))
-    done("audit")
-    # 2. Transform, batch by batch in one plan.
-    transformed = transform_rows(slices, batch_cols=BATCH_KEYS, keep=["ingest_seq", "prev_transaction_time"])
-    transformed = _materialize(transformed)
-    done("transform")
-    added = unstored_rows(store, transformed, first)
-    if stored_history_days is not None:
-        added = with_stored_history_gaps(store, _materialize(added), first, stored_history_days)
-    # 3. New facts with keys above the logged maximum.
     top_key, top_alert = store.top_ids(first)
     done("top ids")
-    store.write_batches("facts", with_keys(added, top_key))
-    done("facts")
+    if not same_rows or store.added_days(run).isEmpty():
+        # 1. Audit trail of the raw slices.
+        store.write_batches("audit", audit_rows(store, slices, first))
+        done("audit")
+        # 2. Transform, batch by batch in one plan.
+        transformed = transform_rows(slices, batch_cols=BATCH_KEYS, keep=["ingest_seq", "prev_transaction_time"])
+        transformed = _materialize(transformed)
+        done("transform")
+        added = unstored_rows(store, transformed, first)
+        if stored_history_days is not None:
+            added = with_stored_history_gaps(store, _materialize(added), first, stored_history_days)
+        # 3. New facts with keys above the logged maximum.
+        store.write_batches("facts", with_keys(added, top_key))
+        store.save_added_days(run, transformed)
+        done("facts")
+        outcome.summary = run_summary(transformed)
     # 4. Summaries of every touched day, over all facts now stored.
-    store.write_daily(touched_summaries(store, transformed))
+    store.write_daily(touched_summaries(store, store.added_days(run)))
     done("daily")
     # 5. Alerts for qualifying facts that have none, among those not yet checked.
     scope = store.unchecked_runs(first)
@@ -243,17 +251,16 @@ def run_batches(
     done("alerts")
     store.finish_run(run, purpose, (top_key, top_alert))
     done("run log")
-    outcome.summary = run_summary(transformed)
     return outcome
 
 
-def touched_summaries(store: TableStore, transformed: DataFrame) -> DataFrame:
-    """New summaries of every day that a transformed batch touches, over all stored facts.
+def touched_summaries(store: TableStore, touched: DataFrame) -> DataFrame:
+    """New summaries of every day in ``touched``, the days of a run's transformed rows, over all stored facts.
 
     The range of days is pushed down to the scan, and days inside it that the
-    batch does not touch are left out by a semi join.
+    run does not touch are left out by a semi join.
     """
-    days = transformed.select("date_part_date").distinct()
+    days = touched.select("date_part_date").distinct()
     first, last = days.agg(F.min("date_part_date"), F.max("date_part_date")).first()
     return daily_summary(store.read("facts").filter(F.col("date_part_date").between(F.lit(first), F.lit(last))), days)
 

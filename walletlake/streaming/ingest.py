@@ -14,7 +14,7 @@ as one at a time.
 
 A micro-batch that stopped halfway is replayed with the same files and the same
 waiting rows after a restart, under the same run number, and the replay repairs
-it; replaying a finished one adds nothing. Rows that arrive after their hour was
+it, or goes on after its fact append if that was done; replaying a finished one adds nothing. Rows that arrive after their hour was
 applied are applied at once, on their own.
 """
 
@@ -46,11 +46,13 @@ def process_arrivals(
 ) -> None:
     """Apply one micro-batch of arrived rows to the store, hour by hour.
 
+    ``purpose`` names the micro-batch; whenever it is given again, the rows must be the same.
+
     The arrived files are read anew by each step, with only the columns that it
     needs: copies of all rows in memory would take more time than that.
     """
     slices = hourly_batches(arrivals.select(*schemas.FEED_COLUMNS), days)
-    run_batches(store, slices, stored_history_days=stored_history_days, with_report=False, after_step=after_step, purpose=purpose)
+    run_batches(store, slices, stored_history_days=stored_history_days, with_report=False, after_step=after_step, purpose=purpose, same_rows=purpose is not None)
 
 
 class Inbox:
