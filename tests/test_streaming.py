@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from walletlake.plans import pipeline as P
 from walletlake.sources.store import TableStore
+from walletlake.streaming import ingest
 from walletlake.streaming.ingest import run_ingest_stream
 
 from .rows import feed_frame, feed_row
@@ -112,3 +113,18 @@ def test_an_open_hour_waits_for_the_rest_of_its_rows(spark, scratch):
     assert land(feed_row(1, "a", ts=H, received=H, amount="10.00"), feed_row(2, "b", ts=H, received=H + timedelta(hours=1), amount=None)) == {"a": "10.00"}
     assert land(feed_row(3, "c", ts=H, received=H + timedelta(hours=1, minutes=5), amount="8.00")) == {"a": "10.00"}
     assert land(feed_row(4, "d", ts=H, received=H + timedelta(hours=2), amount="9.00")) == {"a": "10.00", "b": "8.00", "c": "8.00"}
+
+
+def test_steps_of_a_micro_batch_read_only_the_columns_they_need(spark, scratch, monkeypatch, capsys):
+    _feed(spark).write.parquet(f"{scratch}/landing")
+    applied = []
+
+    def explain(rows, *args, **kwargs):
+        rows.select("amount").explain()
+        applied.append(rows.count())
+
+    monkeypatch.setattr(ingest, "process_arrivals", explain)
+    run_ingest_stream(spark, f"{scratch}/landing", _seed(spark, f"{scratch}/store"), f"{scratch}/ck")
+    plans = capsys.readouterr().out
+    assert sum(applied) == _feed(spark).count()
+    assert plans.count("FileScan parquet [amount#") == plans.count("Scan") == len(applied)

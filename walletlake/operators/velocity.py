@@ -35,7 +35,7 @@ def previous_time(
     and for a NULL sender). ``batch_cols`` keep independent batches apart.
 
     ``seq_col`` is unique. Only distinct times are sorted; the rows themselves
-    are shuffled once, by sender and time.
+    are shuffled once, by sender and time, and find theirs by hash.
     """
     keys = [*batch_cols, sender_col]
     times = df.where(F.col(sender_col).isNotNull()).groupBy(*keys, ts_col).agg(F.min(seq_col).alias("_first_seq"))
@@ -45,7 +45,7 @@ def previous_time(
     for key in keys:
         same = same & (F.col(key) == F.col(f"_of_{key}"))
     prev = F.when(F.col(seq_col) == F.col("_first_seq"), F.col("_earlier")).when(F.col("_first_seq").isNotNull(), F.col(ts_col))
-    return df.join(times, same, "left").withColumn(out_col, prev.cast("timestamp_ntz")).drop(*times.columns)
+    return df.join(times.hint("shuffle_hash"), same, "left").withColumn(out_col, prev.cast("timestamp_ntz")).drop(*times.columns)
 
 
 def minutes_between(earlier, later) -> Column:

@@ -43,12 +43,11 @@ def backfill_missed_days(store: TableStore, feed: DataFrame, first_day: date, as
         return []
     purpose = f"backfill of {first_day} to {last_day} at {batch_label(as_of)}"
     run = store.begin_run(purpose)
-    first_batch = f"{run}-{days[0]:%Y%m%d}"
-    batch = F.concat(F.lit(f"{run}-"), F.replace(day.cast("string"), F.lit("-"), F.lit("")))
-    slices = rows.withColumn(P.BATCH, batch).withColumn(P.AS_OF, ntz_literal(as_of))
+    batch = F.year(day) * 10**4 + F.month(day) * 100 + F.dayofmonth(day)
+    slices = rows.withColumn(P.BATCH, batch.cast("long")).withColumn(P.AS_OF, ntz_literal(as_of))
     transformed = P._materialize(P.transform_rows(slices, batch_cols=P.BATCH_KEYS, keep=["ingest_seq"]))
-    top = store.top_ids(first_batch)
-    store.write_batches("facts", P.new_fact_rows(store, transformed, first_batch, top[0]))
+    top = store.top_ids(run)
+    store.write_batches("facts", P.with_keys(P.unstored_rows(store, transformed, run), top[0]), run)
     facts = store.read("facts").where(F.col("date_part_date").between(F.lit(days[0]), F.lit(days[-1])))
     store.write_daily(daily_summary(facts, touched))
     store.finish_run(run, purpose, top)

@@ -39,7 +39,7 @@ from ..sources.store import BATCH_COL, TableStore, batch_label, run_of
 
 log = logging.getLogger(__name__)
 
-# Columns that tag each raw row with its batch: the label and the run time.
+# Columns that tag each raw row with its batch: a number that orders the batches of a run, and the run time.
 BATCH = "_batch"
 AS_OF = "_as_of"
 BATCH_KEYS = [BATCH, AS_OF]
@@ -83,11 +83,6 @@ def _materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def _batch_number() -> Column:
-    """The digits of a row's batch label as a number, which sorts as the labels of one run do."""
-    return F.substring_index(F.col(BATCH), "-", -1).cast("long")
-
-
 def fresh_ids(rows: DataFrame, stored: DataFrame) -> DataFrame:
     """The ids of ``rows`` that ``stored`` lacks, each with its first batch: (_id, _first).
 
@@ -96,14 +91,17 @@ def fresh_ids(rows: DataFrame, stored: DataFrame) -> DataFrame:
     scanned in place; only ids that the run may hold too are shuffled (see
     ``possibly_in``).
     """
-    firsts = _materialize(rows.groupBy(F.col("transaction_id").alias("_id")).agg(F.min(_batch_number()).alias("_first")))
+    firsts = _materialize(rows.groupBy(F.col("transaction_id").alias("_id")).agg(F.min(BATCH).alias("_first")))
     found = possibly_in(stored.select(F.col("transaction_id").alias("_id")), firsts.select("_id")).withColumnRenamed("_id", "_stored")
     return firsts.join(found, F.col("_id").eqNullSafe(F.col("_stored")), "left_anti")
 
 
 def _rows_of(rows: DataFrame, fresh: DataFrame) -> DataFrame:
-    """The rows of each fresh id in its first batch."""
-    return rows.join(fresh, F.col("transaction_id").eqNullSafe(F.col("_id")) & (_batch_number() == F.col("_first")), "left_semi")
+    """The rows of each fresh id in its first batch.
+
+    The ids, one short row each, are hashed, so that the wide rows need not be sorted by text.
+    """
+    return rows.join(fresh.hint("shuffle_hash"), F.col("transaction_id").eqNullSafe(F.col("_id")) & (F.col(BATCH) == F.col("_first")), "left_semi")
 
 
 def audit_rows(store: TableStore, slices: DataFrame, first_batch: str) -> DataFrame:
@@ -111,7 +109,7 @@ def audit_rows(store: TableStore, slices: DataFrame, first_batch: str) -> DataFr
     unless the audit table held the id before this run."""
     prior = store.read("audit", other_than=first_batch)
     fresh = _rows_of(slices, fresh_ids(slices, prior))
-    return fresh.select(*schemas.TRANSACTION_COLUMNS, F.col(AS_OF).alias("load_timestamp"), F.col(BATCH).alias(BATCH_COL))
+    return fresh.select(*schemas.TRANSACTION_COLUMNS, F.col(AS_OF).alias("load_timestamp"), F.col(BATCH).cast("string").alias(BATCH_COL))
 
 
 def unstored_rows(store: TableStore, transformed: DataFrame, first_batch: str) -> DataFrame:
@@ -127,7 +125,7 @@ def with_keys(rows: DataFrame, top_key: int) -> DataFrame:
     """
     order = [F.col(BATCH).asc(), F.col("transaction_date").asc_nulls_last(), F.col("transaction_id").asc_nulls_last()]
     keyed = with_global_position(rows, order, name="transaction_key", start=top_key + 1)
-    return keyed.withColumn("load_timestamp", F.col(AS_OF)).withColumn(BATCH_COL, F.col(BATCH))
+    return keyed.withColumn("load_timestamp", F.col(AS_OF)).withColumn(BATCH_COL, F.col(BATCH).cast("string"))
 
 
 def new_fact_rows(store: TableStore, transformed: DataFrame, first_batch: str) -> DataFrame:
@@ -218,25 +216,23 @@ def run_batches(
         return outcome
     purpose = purpose or f"batches {batches[0]} to {batches[-1]}"
     run = store.begin_run(purpose)
-    slices = slices.withColumn(BATCH, F.concat(F.lit(f"{run}-"), F.col(BATCH)))
-    first = f"{run}-{batches[0]}"
     if with_report:
         outcome.report = validate(slices.drop(*BATCH_KEYS))
-    top_key, top_alert = store.top_ids(first)
+    top_key, top_alert = store.top_ids(run)
     done("top ids")
     if not same_rows or store.added_days(run).isEmpty():
         # 1. Audit trail of the raw slices.
-        store.write_batches("audit", audit_rows(store, slices, first))
+        store.write_batches("audit", audit_rows(store, slices, run), run)
         done("audit")
         # 2. Transform, batch by batch in one plan.
-        transformed = transform_rows(slices, batch_cols=BATCH_KEYS, keep=["ingest_seq", "prev_transaction_time"])
+        transformed = transform_rows(slices, batch_cols=[BATCH], keep=[AS_OF, "ingest_seq", "prev_transaction_time"])
         transformed = _materialize(transformed)
         done("transform")
-        added = unstored_rows(store, transformed, first)
+        added = _materialize(unstored_rows(store, transformed, run))
         if stored_history_days is not None:
-            added = with_stored_history_gaps(store, _materialize(added), first, stored_history_days)
+            added = with_stored_history_gaps(store, added, run, stored_history_days)
         # 3. New facts with keys above the logged maximum.
-        store.write_batches("facts", with_keys(added, top_key))
+        store.write_batches("facts", with_keys(added, top_key), run)
         store.save_added_days(run, transformed)
         done("facts")
         outcome.summary = run_summary(transformed)
@@ -244,10 +240,10 @@ def run_batches(
     store.write_daily(touched_summaries(store, store.added_days(run)))
     done("daily")
     # 5. Alerts for qualifying facts that have none, among those not yet checked.
-    scope = store.unchecked_runs(first)
+    scope = store.unchecked_runs(run)
     done("alert scope")
-    store.write_batches("alerts", new_alert_rows(store, first, top_alert, scope))
-    store.mark_checked(scope, first)
+    store.write_batches("alerts", new_alert_rows(store, run, top_alert, scope))
+    store.mark_checked(scope, run)
     done("alerts")
     store.finish_run(run, purpose, (top_key, top_alert))
     done("run log")
@@ -267,7 +263,7 @@ def touched_summaries(store: TableStore, touched: DataFrame) -> DataFrame:
 
 def recent_slice(feed: DataFrame, as_of: datetime, days: int = rules.RECENT_DAYS) -> DataFrame:
     """The feed rows a run at ``as_of`` processes, tagged as one batch."""
-    return filter_recent(feed, as_of, days).withColumn(BATCH, F.lit(batch_label(as_of))).withColumn(AS_OF, ntz_literal(as_of))
+    return filter_recent(feed, as_of, days).withColumn(BATCH, F.lit(int(batch_label(as_of)))).withColumn(AS_OF, ntz_literal(as_of))
 
 
 def log_report(report: DataFrame) -> None:
@@ -294,7 +290,9 @@ def hourly_batches(arrivals: DataFrame, days: int = rules.RECENT_DAYS, received_
     """Tag arrived rows with their arrival hour's batch; each hour is one run at
     the hour's end and keeps rows no older than ``days`` before it."""
     hour_end = start_of_hour(received_col) + F.expr("INTERVAL 1 HOUR")
-    tagged = arrivals.withColumn(AS_OF, hour_end).withColumn(BATCH, F.date_format(F.col(AS_OF), "yyyyMMddHHmmss"))
+    at = F.col(received_col)
+    number = F.year(at).cast("long") * 10**6 + F.month(at) * 10**4 + F.dayofmonth(at) * 100 + F.hour(at)
+    tagged = arrivals.withColumn(AS_OF, hour_end).withColumn(BATCH, number)
     horizon = F.col(AS_OF) - F.make_dt_interval(F.lit(days))
     return tagged.filter(F.col("transaction_date") >= horizon).drop(received_col)
 

@@ -24,7 +24,7 @@ import logging
 from collections.abc import Callable
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -48,15 +48,19 @@ def process_arrivals(
 
     ``purpose`` names the micro-batch; whenever it is given again, the rows must be the same.
 
-    The arrived files are read anew by each step, with only the columns that it
-    needs: copies of all rows in memory would take more time than that.
+    Each step reads the rows anew, so they should come from a table that it can
+    read in part (see ``Inbox``).
     """
     slices = hourly_batches(arrivals.select(*schemas.FEED_COLUMNS), days)
     run_batches(store, slices, stored_history_days=stored_history_days, with_report=False, after_step=after_step, purpose=purpose, same_rows=purpose is not None)
 
 
 class Inbox:
-    """The arrived rows of the hour that is still open.
+    """The arrived rows of the latest micro-batch, those of the hour that is still open among them.
+
+    Spark decodes every column of a micro-batch each time one of its rows is
+    asked for. Here the rows are saved once, and each step then reads only the
+    columns and row groups that it needs.
 
     Two slots take turns, so a micro-batch never overwrites the rows that its
     own replay would start from.
@@ -71,13 +75,21 @@ class Inbox:
     def path(self, epoch: int) -> str:
         return f"{self.root}/slot{epoch % 2}"
 
+    def arrived(self, epoch: int) -> tuple[DataFrame, Column | None]:
+        """The rows saved for a micro-batch and the start of their last hour, which is still open."""
+        saved = self.spark.read.schema(self.schema).parquet(self.path(epoch)).where(F.col("epoch") == epoch).drop("epoch")
+        latest = saved.agg(F.max("received_at")).first()[0]
+        return saved, None if latest is None else ntz_literal(latest.replace(minute=0, second=0, microsecond=0))
+
     def waiting(self, epoch: int) -> DataFrame:
         """The rows that the micro-batch before this one left."""
-        saved = self.spark.read.schema(self.schema).parquet(self.path(epoch - 1))
-        return saved.where(F.col("epoch") == epoch - 1).drop("epoch")
+        saved, open_hour = self.arrived(epoch - 1)
+        return saved if open_hour is None else saved.where(F.col("received_at") >= open_hour)
 
     def save(self, rows: DataFrame, epoch: int) -> None:
-        rows.withColumn("epoch", F.lit(epoch).cast("bigint")).write.mode("overwrite").parquet(self.path(epoch))
+        """Save the new rows of a micro-batch together with those that were waiting for it."""
+        arrived = self.waiting(epoch).unionByName(rows)
+        arrived.withColumn("epoch", F.lit(epoch).cast("bigint")).write.mode("overwrite").parquet(self.path(epoch))
 
     def last_epoch(self) -> int | None:
         return self.spark.read.schema(self.schema).parquet(self.path(0), self.path(1)).agg(F.max("epoch")).first()[0]
@@ -125,13 +137,10 @@ def run_ingest_stream(
 
     def handle(batch: DataFrame, epoch_id: int) -> None:
         log.info("micro-batch %s", epoch_id)
-        arrived = inbox.waiting(epoch_id).unionByName(batch.select(*schemas.FEED_COLUMNS))
-        latest = arrived.agg(F.max("received_at")).first()[0]
-        if latest is None:
-            return
-        open_hour = latest.replace(minute=0, second=0, microsecond=0)
-        apply(arrived.where(F.col("received_at") < ntz_literal(open_hour)), epoch_id, "micro-batch")
-        inbox.save(arrived.where(F.col("received_at") >= ntz_literal(open_hour)), epoch_id)
+        inbox.save(batch.select(*schemas.FEED_COLUMNS), epoch_id)
+        arrived, open_hour = inbox.arrived(epoch_id)
+        if open_hour is not None:
+            apply(arrived.where(F.col("received_at") < open_hour), epoch_id, "micro-batch")
 
     query = (
         arrivals.writeStream.foreachBatch(handle)
